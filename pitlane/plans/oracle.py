@@ -1,0 +1,9 @@
+"""Reference SQL (DuckDB dialect) stating what each exactly-specified query returns.
+
+Each constant runs over the feed tables registered as views under their own names.
+The test-suite runs them next to the Spark jobs and compares the rows.
+"""
+
+from __future__ import annotations
+
+REFERENCE_SQL: dict[str, str] = {}
