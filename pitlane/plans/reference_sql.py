@@ -488,6 +488,23 @@ SELECT r.entry_id, r.race_id, r.is_test,
        CASE WHEN g.sc > 0 THEN (r.c - g.mc) / g.sc WHEN g.sc = 0 THEN 0.0 END AS z_label_proxy
 FROM r LEFT JOIN g USING (race_id)"""
 
+INGEST_LAPS = f"""WITH {LATEST},
+filled AS (
+  SELECT l.*, coalesce(l.driver, r.driver) AS filled_driver
+  FROM latest l LEFT JOIN results r USING (race_id, driver_number)
+)
+SELECT f.lap_id, f.race_id, s.series, s.season, s.round, f.session_type, f.filled_driver AS driver,
+       f.driver_number, f.lap_number, f.lap_time_ms / 1000.0 AS lap_s, f.sector1_ms / 1000.0 AS sector1_s,
+       f.sector2_ms / 1000.0 AS sector2_s, f.sector3_ms / 1000.0 AS sector3_s, f.pit_in_ms / 1000.0 AS pit_in_s,
+       f.pit_out_ms / 1000.0 AS pit_out_s, f.is_accurate, f.compound, f.recorded_at
+FROM filled f JOIN schedule s USING (race_id)
+WHERE f.filled_driver IS NOT NULL"""
+
+UPSERT_LATE_LAPS = f"""WITH {LATEST},
+d AS (SELECT lap_id, count(*) AS deliveries FROM laps GROUP BY lap_id)
+SELECT l.lap_id, l.race_id, l.driver_number, l.lap_number, l.lap_time_ms, l.recorded_at, d.deliveries
+FROM latest l JOIN d USING (lap_id)"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_air_pace": CLEAN_AIR_PACE,
     "quick_clean_laps": QUICK_CLEAN_LAPS,
@@ -524,4 +541,7 @@ REFERENCE_SQL: dict[str, str] = {
     "pace_vs_prediction": PACE_VS_PREDICTION,
     "qualifying_vs_prediction": QUALIFYING_VS_PREDICTION,
     "standardize_features": STANDARDIZE_FEATURES,
+    "ingest_laps": INGEST_LAPS,
+    "upsert_late_laps": UPSERT_LATE_LAPS,
+    "incremental_pace_refresh": CLEAN_AIR_PACE,
 }
