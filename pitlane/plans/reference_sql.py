@@ -505,6 +505,35 @@ d AS (SELECT lap_id, count(*) AS deliveries FROM laps GROUP BY lap_id)
 SELECT l.lap_id, l.race_id, l.driver_number, l.lap_number, l.lap_time_ms, l.recorded_at, d.deliveries
 FROM latest l JOIN d USING (lap_id)"""
 
+STREAM_LAP_INGEST = f"""WITH ingested AS ({INGEST_LAPS})
+SELECT lap_id, race_id, session_type, driver, driver_number, lap_number, lap_s, is_accurate, compound, recorded_at
+FROM ingested"""
+
+LIVE_DRIVER_PACE = f"""WITH {LATEST}
+SELECT race_id, session_type, driver_number, count(*) AS laps, count(lap_time_ms) AS timed_laps,
+       min(lap_time_ms) / 1000.0 AS best_lap_s, avg(lap_time_ms) / 1000.0 AS mean_lap_s,
+       max(recorded_at) AS last_recorded_at
+FROM latest GROUP BY ALL"""
+
+LIVE_SESSION_FASTEST = f"""WITH {LATEST},
+best AS (
+  SELECT race_id, session_type, lap_time_ms AS fastest_ms, driver_number AS holder FROM latest
+  WHERE lap_time_ms IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY race_id, session_type ORDER BY lap_time_ms, lap_id) = 1
+)
+SELECT b.race_id, b.session_type, b.fastest_ms / 1000.0 AS fastest_s, b.holder,
+       1.07 * (b.fastest_ms / 1000.0) AS cutoff_s,
+       (SELECT count(*) FROM latest l WHERE l.race_id = b.race_id AND l.session_type = b.session_type
+          AND l.lap_time_ms * 100 < b.fastest_ms * 107) AS quick_laps
+FROM best b"""
+
+LIVE_WET_RACE_MONITOR = f"""WITH {LATEST},
+r AS (SELECT *, {WET} AS is_wet FROM latest WHERE session_type = 'R')
+SELECT race_id, count(*) AS laps, count(*) FILTER (WHERE is_wet) AS wet_laps,
+       count(*) FILTER (WHERE is_wet) / count(*) AS wet_share,
+       min(lap_number) FILTER (WHERE is_wet) AS first_wet_lap
+FROM r GROUP BY race_id"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_air_pace": CLEAN_AIR_PACE,
     "quick_clean_laps": QUICK_CLEAN_LAPS,
@@ -544,4 +573,8 @@ REFERENCE_SQL: dict[str, str] = {
     "ingest_laps": INGEST_LAPS,
     "upsert_late_laps": UPSERT_LATE_LAPS,
     "incremental_pace_refresh": CLEAN_AIR_PACE,
+    "stream_lap_ingest": STREAM_LAP_INGEST,
+    "live_driver_pace": LIVE_DRIVER_PACE,
+    "live_session_fastest": LIVE_SESSION_FASTEST,
+    "live_wet_race_monitor": LIVE_WET_RACE_MONITOR,
 }

@@ -8,8 +8,10 @@ is only used when no checkpoint folder is configured and Spark runs in local mod
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -54,3 +56,28 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/pitlane/{job}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per application).
+
+    Jobs that run pandas code on executors (grouped state, per-group model fits) call
+    this; where the package is installed on every node it is harmless.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(pkg_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="pitlane-lib-"), "pitlane.zip")
+    with zipfile.ZipFile(archive, "w") as z:
+        for dirpath, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
