@@ -534,6 +534,33 @@ SELECT race_id, count(*) AS laps, count(*) FILTER (WHERE is_wet) AS wet_laps,
        min(lap_number) FILTER (WHERE is_wet) AS first_wet_lap
 FROM r GROUP BY race_id"""
 
+RIDGE = f"""{STANDIN},
+t AS (SELECT q, CASE WHEN is_dnf THEN 1.0 ELSE 0.0 END AS d, y FROM standin WHERE y IS NOT NULL),
+m AS (SELECT avg(q) AS mq, avg(d) AS md, avg(y) AS my FROM t),
+s AS (
+  SELECT sum((q - mq) * (q - mq)) + 1 AS a11, sum((q - mq) * (d - md)) AS a12, sum((d - md) * (d - md)) + 1 AS a22,
+         sum((q - mq) * (y - my)) AS b1, sum((d - md) * (y - my)) AS b2
+  FROM t, m
+),
+w AS (
+  SELECT (a22 * b1 - a12 * b2) / (a11 * a22 - a12 * a12) AS w1, (a11 * b2 - a12 * b1) / (a11 * a22 - a12 * a12) AS w2
+  FROM s
+)"""
+
+FIT_RIDGE = f"""WITH {RIDGE}
+SELECT 'intercept' AS term, my - w1 * mq - w2 * md AS coefficient FROM w, m
+UNION ALL SELECT 'qualifying_s', w1 FROM w
+UNION ALL SELECT 'is_dnf', w2 FROM w"""
+
+RIDGE_PREDICTIONS = f"""WITH {RIDGE}
+SELECT st.entry_id, st.race_id, st.driver,
+       (my - w1 * mq - w2 * md) + w1 * st.q + w2 * CASE WHEN st.is_dnf THEN 1.0 ELSE 0.0 END AS pred_s
+FROM standin st, w, m"""
+
+COEFFICIENT_IMPORTANCE = f"""WITH {RIDGE},
+c AS (SELECT 'qualifying_s' AS feature, abs(w1) AS importance FROM w UNION ALL SELECT 'is_dnf', abs(w2) FROM w)
+SELECT feature, importance, CAST(row_number() OVER (ORDER BY importance DESC, feature) AS INTEGER) AS rank FROM c"""
+
 REFERENCE_SQL: dict[str, str] = {
     "clean_air_pace": CLEAN_AIR_PACE,
     "quick_clean_laps": QUICK_CLEAN_LAPS,
@@ -577,4 +604,7 @@ REFERENCE_SQL: dict[str, str] = {
     "live_driver_pace": LIVE_DRIVER_PACE,
     "live_session_fastest": LIVE_SESSION_FASTEST,
     "live_wet_race_monitor": LIVE_WET_RACE_MONITOR,
+    "fit_ridge": FIT_RIDGE,
+    "ridge_predictions": RIDGE_PREDICTIONS,
+    "coefficient_importance": COEFFICIENT_IMPORTANCE,
 }
