@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from pitlane.models import small_learners as sl
 from pitlane.operators.features import FEATURES
-from pitlane.runtime import ship_library
+from pitlane.runtime import parallelism, ship_library
 
 DEFAULT_PARAMS = {
     "ridge": {"alpha": 1.0},
@@ -103,7 +103,10 @@ def fit_per_race(features: DataFrame, split: DataFrame, models: list[str], param
     params = {**DEFAULT_PARAMS, **(params or {})}
     cols = feature_cols or FEATURES
     rows = (features.select("race_id", "entry_id", "label_s", *cols)
-            .join(split.select("entry_id", "is_test"), "entry_id", "inner"))
+            .join(split.select("entry_id", "is_test"), "entry_id", "inner")
+            # an explicit partition count keeps adaptive execution from merging the races
+            # into one Python task; the grouping below reuses this partitioning
+            .repartition(parallelism(features.sparkSession), "race_id"))
     return rows.groupBy("race_id").applyInPandas(_race_fn(models, params, repeats, seed, cols), OUT)
 
 

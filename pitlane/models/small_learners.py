@@ -44,17 +44,23 @@ class Tree:
             a.append(-1 if a is not self.value and a is not self.threshold else 0.0)
         return len(self.value) - 1
 
+    def freeze(self) -> "Tree":
+        """Turn the node lists into arrays once growing is done."""
+        self.feature, self.threshold = np.asarray(self.feature, dtype=int), np.asarray(self.threshold, dtype=float)
+        self.left, self.right = np.asarray(self.left, dtype=int), np.asarray(self.right, dtype=int)
+        self.value = np.asarray(self.value, dtype=float)
+        return self
+
     def predict(self, X: np.ndarray) -> np.ndarray:
         node = np.zeros(len(X), dtype=int)
-        for _ in range(64):
-            f = np.asarray(self.feature)[node]
+        rows = np.arange(len(X))
+        while True:
+            f = self.feature[node]
             inner = f >= 0
             if not inner.any():
-                break
-            thr = np.asarray(self.threshold)[node]
-            go_left = np.where(inner, X[np.arange(len(X)), np.maximum(f, 0)] <= thr, False)
-            node = np.where(inner, np.where(go_left, np.asarray(self.left)[node], np.asarray(self.right)[node]), node)
-        return np.asarray(self.value)[node]
+                return self.value[node]
+            go_left = X[rows, np.maximum(f, 0)] <= self.threshold[node]
+            node = np.where(inner, np.where(go_left, self.left[node], self.right[node]), node)
 
 
 def _best_split(X, g, h, l2):
@@ -100,7 +106,7 @@ def fit_tree(X: np.ndarray, g: np.ndarray, h: np.ndarray, depth: int, l2: float,
         return node
 
     grow(np.arange(len(X)), 0)
-    return tree
+    return tree.freeze()
 
 
 @dataclass

@@ -16,7 +16,7 @@ from pitlane.models import per_race
 from pitlane.operators import metrics, ranking, splits
 from pitlane.operators.features import FEATURES, PRESETS, Preset, race_features
 from pitlane.operators.weather import race_weather_nearest
-from pitlane.runtime import run_folder
+from pitlane.runtime import materialize, run_folder
 from pitlane.sources.tables import Tables
 
 COMPARED = ["ridge", "gbt", "regularized_gbt", "svr"]
@@ -37,12 +37,16 @@ def race_features_table(spark: SparkSession, root: str, preset: str = "web") ->
     return features_for(Tables(spark, root), PRESETS[preset])
 
 
-def predictions(t: Tables, preset: Preset, models: list[str]) -> DataFrame:
-    """Per-race fits of ``models`` joined back to the entrants' features and split."""
-    feats = features_for(t, preset)
+def predictions(t: Tables, preset: Preset, models: list[str], repeats: int = 0) -> DataFrame:
+    """Per-race fits of ``models`` joined back to the entrants' features and split.
+
+    The fitted rows are checkpointed: the model stage runs once even when the result
+    feeds several orderings and aggregates, and its lineage stays short.
+    """
+    feats = materialize(features_for(t, preset))
     split = split_for(feats)
-    fits = per_race.fit_per_race(feats, split, models)
-    return (fits.join(feats, ["race_id", "entry_id"], "inner").join(split, "entry_id", "inner"))
+    fits = per_race.fit_per_race(feats, split, models, repeats=repeats)
+    return materialize(fits.join(feats, ["race_id", "entry_id"], "inner").join(split, "entry_id", "inner"))
 
 
 def per_race_models(spark: SparkSession, root: str) -> DataFrame:
@@ -106,7 +110,7 @@ def predict_races_terminal(spark: SparkSession, root: str) -> DataFrame:
 def compare_models(spark: SparkSession, root: str) -> DataFrame:
     """Per race and learner: six test-set error metrics, the podium and feature importances."""
     t = Tables(spark, root)
-    pred = predictions(t, PRESETS["comparison"], COMPARED).cache()
+    pred = predictions(t, PRESETS["comparison"], COMPARED, repeats=10)
     m = metrics.error_metrics(pred.where(F.col("is_test")), ["race_id", "model"], "label_s", "pred_s",
                               with_accuracy=False)
     top = ranking.podium(pred.where(F.col("pred_s").isNotNull()), k=3, exclude_dnf=False,
