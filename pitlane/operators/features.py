@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pitlane.operators import pace as pace_ops
 from pitlane.operators import qualifying as q_ops
 from pitlane.operators import teams, weather
+from pitlane.runtime import materialize
 
 FEATURES = ["qualifying_s", "rain_probability", "temperature_c", "team_score", "clean_air_pace_s"]
 
@@ -62,19 +63,20 @@ def race_features(laps: DataFrame, results: DataFrame, entries: DataFrame, sched
         wx = weather.race_weather_exact(schedule, payloads)
     else:
         wx = weather.race_weather_nearest(schedule, payloads)
-    history = q_ops.history_races(schedule, season_offset)
-    summary = q_ops.sector_summary(laps, "Q").select(
+    hist_races = q_ops.history_races(schedule, season_offset)
+    history = materialize(pace_ops.newest_history_laps(laps))
+    summary = q_ops.sector_summary(history, "Q", deduplicated=True).select(
         F.col("race_id").alias("history_race_id"), "driver", "total_sector_s", F.col("mean_lap_s").alias("label_s"))
     prev = F.col("season") + season_offset
-    pace = pace_ops.clean_air_pace(laps, schedule).select("series", prev.alias("season"), "driver",
+    pace = pace_ops.clean_air_pace(history, schedule, deduplicated=True).select("series", prev.alias("season"), "driver",
                                                           "clean_air_pace_s")
-    wet = pace_ops.wet_pace_factors(laps, results, schedule).select(
+    wet = pace_ops.wet_pace_factors(history, results, schedule, deduplicated=True).select(
         "series", prev.alias("season"), "driver", F.col("wet_factor_adjusted").alias("wet_factor"))
     scores = teams.team_scores(roster, team_points).select("series", "season", "driver", "team", "team_score")
     order = roster.select("series", "season", "driver", "entry_order")
     keys = ["series", "season", "driver"]
     rows = (penalized.join(sched, "race_id", "inner")
-            .join(history, "race_id", "left")
+            .join(hist_races, "race_id", "left")
             .join(summary, ["history_race_id", "driver"], "left")
             .join(wx.select("race_id", "rain_probability", "temperature_c"), "race_id", "left")
             .join(pace, keys, "left").join(wet, keys, "left")

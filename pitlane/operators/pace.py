@@ -14,7 +14,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.functions.columns import is_wet_lap, ms_to_s
-from pitlane.operators.laps import (clean_laps, latest_laps, quick_laps, session_laps)
+from pitlane.operators.laps import clean_laps, latest_laps, quick_laps, session_laps
+
+# Lap columns the season tables and qualifying summaries read.
+HISTORY_COLUMNS = ["race_id", "session_type", "driver", "driver_number", "lap_time_ms", "sector1_ms",
+                   "sector2_ms", "sector3_ms", "pit_in_ms", "pit_out_ms", "is_accurate", "compound"]
 
 SEASON = ["series", "season"]
 SEASON_DRIVER = ["series", "season", "driver"]
@@ -48,22 +52,26 @@ def season_clean_pace(clean: DataFrame, schedule: DataFrame) -> DataFrame:
                                      F.col("pace_rank").cast("int"))
 
 
-def clean_air_pace(laps: DataFrame, schedule: DataFrame) -> DataFrame:
-    """Season leaderboard of clean-air race pace from the raw lap feed."""
-    latest = latest_laps(laps, ["race_id", "session_type", "driver", "lap_time_ms",
-                                "pit_in_ms", "pit_out_ms", "is_accurate"])
+def clean_air_pace(laps: DataFrame, schedule: DataFrame, deduplicated: bool = False) -> DataFrame:
+    """Season leaderboard of clean-air race pace from the lap feed.
+
+    ``deduplicated=True`` means ``laps`` already holds one newest row per lap.
+    """
+    cols = ["race_id", "session_type", "driver", "lap_time_ms", "pit_in_ms", "pit_out_ms", "is_accurate"]
+    latest = laps.select("lap_id", *cols) if deduplicated else latest_laps(laps, cols)
     return season_clean_pace(clean_laps(quick_laps(session_laps(latest, "R"))), schedule)
 
 
 def race_wet_stats(laps: DataFrame, results: DataFrame, slow_s: float | None = 110.0,
-                   finished: tuple[str, ...] = ("Finished",)) -> DataFrame:
+                   finished: tuple[str, ...] = ("Finished",), deduplicated: bool = False) -> DataFrame:
     """Per results row: wet/dry quick-lap counts and mean seconds, and the wet-retirement mark.
 
     A participant with no quick laps gets zero counts and null means. ``dnf`` is 1 when
     the status is not one of ``finished`` (null counts as not finished) and the car ran
     a wet lap.
     """
-    latest = latest_laps(laps, ["race_id", "session_type", "driver_number", "lap_time_ms", "compound"])
+    cols = ["race_id", "session_type", "driver_number", "lap_time_ms", "compound"]
+    latest = laps.select("lap_id", *cols) if deduplicated else latest_laps(laps, cols)
     quick = quick_laps(session_laps(latest, "R"))
     wet = is_wet_lap("compound", "lap_time_ms", slow_s)
     per_car = (quick.groupBy("race_id", "driver_number")
@@ -105,13 +113,14 @@ def wet_scores(totals: DataFrame, dnf_rate: float = 0.02, eps: float = 0.001) ->
 
 
 def wet_pace_factors(laps: DataFrame, results: DataFrame, schedule: DataFrame,
-                     slow_s: float | None = 110.0, dnf_rate: float = 0.02, eps: float = 0.001) -> DataFrame:
+                     slow_s: float | None = 110.0, dnf_rate: float = 0.02, eps: float = 0.001,
+                     deduplicated: bool = False) -> DataFrame:
     """Wet-weather factor per (series, season, driver) from the raw feeds.
 
     Participants are results rows; their driver code is the results driver. Means are
     pooled over laps (count-weighted), null when a side has no laps.
     """
-    stats = race_wet_stats(laps, results, slow_s)
+    stats = race_wet_stats(laps, results, slow_s, deduplicated=deduplicated)
     totals = (with_season(stats, schedule)
               .groupBy(*SEASON_DRIVER)
               .agg(F.sum("n_wet").alias("n_wet"), F.sum("n_dry").alias("_n_dry"),
@@ -138,3 +147,12 @@ def driver_pace_lookup(pace: DataFrame, wet: DataFrame) -> DataFrame:
     return (pace.select(*SEASON_DRIVER, "clean_air_pace_s", "pace_rank")
             .join(wet.select(*SEASON_DRIVER, "n_wet", F.col("wet_factor_adjusted").alias("wet_factor")),
                   SEASON_DRIVER, "full"))
+
+
+def newest_history_laps(laps: DataFrame) -> DataFrame:
+    """Newest version of every lap with the columns pace, wet and qualifying summaries need.
+
+    Jobs that derive several tables from the feed materialize this once (see
+    :func:`pitlane.runtime.materialize`) and pass ``deduplicated=True`` downstream.
+    """
+    return latest_laps(laps, HISTORY_COLUMNS)

@@ -9,14 +9,14 @@ from pitlane.functions.columns import NUMERIC_TIME_PATTERN, strip_ws
 from pitlane.operators.laps import latest_laps, session_laps
 
 
-def sector_summary(laps: DataFrame, session_type: str = "Q") -> DataFrame:
+def sector_summary(laps: DataFrame, session_type: str = "Q", deduplicated: bool = False) -> DataFrame:
     """Per (race_id, driver): mean sector and lap seconds over complete laps of one session.
 
     A complete lap has a driver, a lap time and all three sector times. No quick-lap,
     pit or accuracy filter applies. ``mean_lap_s`` is the training label.
     """
     cols = ["race_id", "session_type", "driver", "lap_time_ms", "sector1_ms", "sector2_ms", "sector3_ms"]
-    latest = session_laps(latest_laps(laps, cols), session_type)
+    latest = session_laps(laps.select("lap_id", *cols) if deduplicated else latest_laps(laps, cols), session_type)
     complete = latest.dropna(subset=["driver", "lap_time_ms", "sector1_ms", "sector2_ms", "sector3_ms"])
     agg = complete.groupBy("race_id", "driver").agg(
         F.sum("sector1_ms").alias("_s1"), F.sum("sector2_ms").alias("_s2"),

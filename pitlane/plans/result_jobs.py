@@ -16,13 +16,17 @@ from pitlane.operators import pace as pace_ops
 from pitlane.operators import qualifying as q_ops
 from pitlane.operators import splits
 from pitlane.plans.entry_jobs import penalized_entries
+from pitlane.runtime import materialize
 from pitlane.sources.tables import Tables
 
 MODELS = ["m1", "m2", "m3", "m4"]
 
 
-def standin(t: Tables) -> DataFrame:
-    return q_ops.standin_predictions(penalized_entries(t), q_ops.sector_summary(t.laps, "Q"))
+def standin(t: Tables, history: DataFrame | None = None) -> DataFrame:
+    """Fixed-formula predictions; ``history`` is the already deduplicated lap feed when at hand."""
+    summary = q_ops.sector_summary(t.laps, "Q") if history is None else \
+        q_ops.sector_summary(history, "Q", deduplicated=True)
+    return q_ops.standin_predictions(penalized_entries(t), summary)
 
 
 def candidate_predictions(rows: DataFrame, label: str = "y") -> DataFrame:
@@ -93,9 +97,10 @@ def podium_by_model(spark: SparkSession, root: str) -> DataFrame:
 def pace_vs_prediction(spark: SparkSession, root: str, season_offset: int = 1) -> DataFrame:
     """Last season's clean-air pace beside each entrant's prediction, ordered by pace."""
     t = Tables(spark, root)
-    pace = pace_ops.clean_air_pace(t.laps, t.schedule).select(
+    history = materialize(pace_ops.newest_history_laps(t.laps))
+    pace = pace_ops.clean_air_pace(history, t.schedule, deduplicated=True).select(
         "series", (F.col("season") + season_offset).alias("season"), "driver", "clean_air_pace_s")
-    rows = (standin(t).join(t.schedule.select("race_id", "series", "season"), "race_id", "left")
+    rows = (standin(t, history).join(t.schedule.select("race_id", "series", "season"), "race_id", "left")
             .join(pace, ["series", "season", "driver"], "left"))
     w = (Window.partitionBy("race_id")
          .orderBy(F.col("clean_air_pace_s").asc_nulls_last(), F.col("driver"), F.col("entry_id")))
