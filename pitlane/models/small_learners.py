@@ -64,45 +64,54 @@ class Tree:
 
 
 def _best_split(X, g, h, l2):
-    """Best (gain, feature, threshold) over all features; feature -1 when no split gains."""
+    """Best (gain, feature, threshold) over all features; feature -1 when no split gains.
+
+    All features are scored at once on column-wise sorted copies; the winner is the
+    first feature, in column order, whose best gain beats the ones before it.
+    """
     G, H = g.sum(), h.sum()
     parent = G * G / (H + l2) if H + l2 > 0 else 0.0
+    order = np.argsort(X, axis=0, kind="stable")
+    xs = np.take_along_axis(X, order, axis=0)
+    gl, hl = np.cumsum(g[order], axis=0)[:-1], np.cumsum(h[order], axis=0)[:-1]
+    valid = xs[:-1] != xs[1:]
+    gr, hr = G - gl, H - hl
+    with np.errstate(divide="ignore", invalid="ignore"):
+        gain = np.where(valid, gl * gl / (hl + l2) + gr * gr / (hr + l2) - parent, -np.inf)
+    ks = np.argmax(gain, axis=0)
     best = (0.0, -1, 0.0)
     for f in range(X.shape[1]):
-        order = np.argsort(X[:, f], kind="stable")
-        xs = X[order, f]
-        gl, hl = np.cumsum(g[order])[:-1], np.cumsum(h[order])[:-1]
-        valid = xs[:-1] != xs[1:]
-        if not valid.any():
-            continue
-        gr, hr = G - gl, H - hl
-        with np.errstate(divide="ignore", invalid="ignore"):
-            gain = np.where(valid, gl * gl / (hl + l2) + gr * gr / (hr + l2) - parent, -np.inf)
-        k = int(np.argmax(gain))
-        if gain[k] > best[0] + 1e-12:
-            best = (float(gain[k]), f, float((xs[k] + xs[k + 1]) / 2))
+        k = int(ks[f])
+        if valid[k, f] and gain[k, f] > best[0] + 1e-12:
+            best = (float(gain[k, f]), f, float((xs[k, f] + xs[k + 1, f]) / 2))
     return best
 
 
 def fit_tree(X: np.ndarray, g: np.ndarray, h: np.ndarray, depth: int, l2: float,
-             importance: np.ndarray) -> Tree:
-    """Grow one regression tree on gradients ``g`` and hessians ``h``; adds split gains to ``importance``."""
+             importance: np.ndarray, leaf_of: np.ndarray | None = None) -> Tree:
+    """Grow one regression tree on gradients ``g`` and hessians ``h``; adds split gains to ``importance``.
+
+    When ``leaf_of`` is given it receives, per row of ``X``, the value of the leaf the
+    row ends in, so boosting needs no separate scoring pass over its training rows.
+    """
     tree = Tree()
 
     def grow(rows: np.ndarray, level: int) -> int:
         node = tree.add()
         G, H = g[rows].sum(), h[rows].sum()
-        tree.value[node] = float(-G / (H + l2)) if H + l2 > 0 else 0.0
-        if level >= depth or len(rows) < 2:
-            return node
-        gain, f, thr = _best_split(X[rows], g[rows], h[rows], l2)
-        if f < 0:
-            return node
-        importance[f] += gain
-        mask = X[rows, f] <= thr
-        tree.feature[node], tree.threshold[node] = f, float(thr)
-        tree.left[node] = grow(rows[mask], level + 1)
-        tree.right[node] = grow(rows[~mask], level + 1)
+        value = float(-G / (H + l2)) if H + l2 > 0 else 0.0
+        tree.value[node] = value
+        if level < depth and len(rows) >= 2:
+            gain, f, thr = _best_split(X[rows], g[rows], h[rows], l2)
+            if f >= 0:
+                importance[f] += gain
+                mask = X[rows, f] <= thr
+                tree.feature[node], tree.threshold[node] = f, float(thr)
+                tree.left[node] = grow(rows[mask], level + 1)
+                tree.right[node] = grow(rows[~mask], level + 1)
+                return node
+        if leaf_of is not None:
+            leaf_of[rows] = value
         return node
 
     grow(np.arange(len(X)), 0)
@@ -130,11 +139,12 @@ def boost_fit(X: np.ndarray, y: np.ndarray, trees: int = 100, rate: float = 0.05
     pred = np.full(len(y), base)
     imp = np.zeros(X.shape[1])
     fitted = []
+    h = np.ones(len(y))
+    leaf = np.empty(len(y))
     for _ in range(trees):
-        g, h = pred - y, np.ones(len(y))
-        t = fit_tree(X, g, h, depth, l2, imp)
+        t = fit_tree(X, pred - y, h, depth, l2, imp, leaf)
         fitted.append(t)
-        pred = pred + rate * t.predict(X)
+        pred = pred + rate * leaf
     total = imp.sum()
     return Boosted(base, rate, fitted, imp / total if total > 0 else imp)
 
