@@ -83,17 +83,17 @@ def ship_library(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` to the shared checkpoint folder, computing it only once.
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Store ``df`` as a Parquet table under the shared checkpoint folder and read it back.
 
-    Persisting first keeps the checkpoint write from re-running the plan; the cache is
-    dropped once the checkpoint files exist.
+    The returned plan starts at the written files, so the work behind ``df`` runs once
+    and its lineage is cut (a lost executor rereads files instead of recomputing), and
+    later reads still prune columns and push filters into the scan. Nothing is cached.
     """
-    checkpoint_root(df.sparkSession)
-    df = df.persist()
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -82,7 +82,10 @@ def merge_laps(batch: DataFrame, results: DataFrame, schedule: DataFrame, path:
         incoming = incoming.unionByName(current)
         # cut lineage to the files about to be replaced before overwriting them
         incoming = latest_laps(incoming).checkpoint(eager=True)
-    (incoming.repartition(*PARTITIONS).write.mode("overwrite")
+    # rebalance rather than repartition: rows of one partition value meet in few tasks, but
+    # adaptive execution splits a session that holds a large share of the batch over
+    # several writers (one file each) instead of one task writing all of it
+    (incoming.hint("rebalance", *PARTITIONS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*PARTITIONS).parquet(path))
 

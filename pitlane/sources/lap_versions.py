@@ -33,7 +33,7 @@ def _bucket(col: str = "lap_id", buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def _collapse(rows: DataFrame) -> DataFrame:
+def _collapse(rows: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """One row per lap: newest version (ties are identical copies) and per-batch counts."""
     entries = rows.select("lap_id", F.explode("batches").alias("b"))
     counts = (entries.groupBy("lap_id", F.col("b.batch").alias("batch")).agg(F.max("b.n").alias("n"))
@@ -41,7 +41,7 @@ def _collapse(rows: DataFrame) -> DataFrame:
     newest = (rows.groupBy("lap_id")
               .agg(F.max(F.struct("recorded_at", *VALUE_COLUMNS)).alias("v"))
               .select("lap_id", "v.*"))
-    return newest.join(counts, "lap_id").withColumn("bucket", _bucket())
+    return newest.join(counts, "lap_id").withColumn("bucket", _bucket(buckets=buckets))
 
 
 def _batch_rows(batch: DataFrame, batch_id: str) -> DataFrame:
@@ -63,13 +63,15 @@ def merge_deliveries(batch: DataFrame, path: str, batch_id: str, buckets: int =
             raise
         existing = None
     if existing is None:
-        merged = _collapse(incoming)
+        merged = _collapse(incoming, buckets)
     else:
-        touched = incoming.select(_bucket().alias("bucket")).distinct()
+        touched = incoming.select(_bucket(buckets=buckets).alias("bucket")).distinct()
         current = existing.join(touched, "bucket", "left_semi").drop("bucket")
         # cut lineage to the files about to be replaced before overwriting them
-        merged = _collapse(incoming.unionByName(current)).checkpoint(eager=True)
-    (merged.repartition("bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        merged = _collapse(incoming.unionByName(current), buckets).checkpoint(eager=True)
+    # one bucket is 1/buckets of the table; rebalancing lets adaptive execution spread a
+    # large bucket over several writers instead of one task per bucket
+    (merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("bucket").parquet(path))
 
 
