@@ -29,29 +29,24 @@ def stream_lap_ingest(spark: SparkSession, root: str) -> DataFrame:
                         ms_to_s("lap_time_ms").alias("lap_s"), "is_accurate", "compound", "recorded_at")
 
 
-def _run_board(spark: SparkSession, root: str, name: str, keys, summarize, schema) -> DataFrame:
-    out = run_folder(spark, name)
-    updates = live.board(lap_stream(spark, root, "laps.parquet", 1), keys, summarize, schema)
-    live.start_board(updates, f"{out}/updates", f"{out}/_checkpoint").awaitTermination()
-    return live.latest_board(spark.read.parquet(f"{out}/updates"), keys)
+def _board(spark: SparkSession, root: str, name: str, keys: list[str], summarize) -> DataFrame:
+    return live.run_board(spark, lap_stream(spark, root, "laps.parquet", 1), name, keys, summarize)
 
 
 def live_driver_pace(spark: SparkSession, root: str) -> DataFrame:
     """Per car and session: lap count, timed laps, best and mean lap, last delivery time."""
-    b = _run_board(spark, root, "live_driver_pace", live.DRIVER_PACE_KEYS, live.summarize_car,
-                   live.DRIVER_PACE_SCHEMA)
-    return b.select(*live.DRIVER_PACE_KEYS, "laps", "timed_laps", "best_lap_s", "mean_lap_s", "last_recorded_at")
+    b = _board(spark, root, "live_driver_pace", live.DRIVER_PACE_KEYS, live.summarize_cars)
+    return b.where(F.col("laps") > 0).select(*live.DRIVER_PACE_KEYS, "laps", "timed_laps", "best_lap_s",
+                                             "mean_lap_s", "last_recorded_at")
 
 
 def live_session_fastest(spark: SparkSession, root: str) -> DataFrame:
     """Per session: fastest lap, its holder, the 107% cutoff and the number of quick laps."""
-    b = _run_board(spark, root, "live_session_fastest", live.SESSION_KEYS, live.summarize_session,
-                   live.SESSION_SCHEMA)
+    b = _board(spark, root, "live_session_fastest", live.SESSION_KEYS, live.summarize_sessions)
     return b.where(F.col("fastest_s").isNotNull())
 
 
 def live_wet_race_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Per race: race laps, wet laps, wet share and the first wet lap number."""
-    b = _run_board(spark, root, "live_wet_race_monitor", live.RACE_KEYS, live.summarize_wet_race,
-                   live.WET_SCHEMA)
+    b = _board(spark, root, "live_wet_race_monitor", live.RACE_KEYS, live.summarize_wet_races)
     return b.where(F.col("laps") > 0)

@@ -1,163 +1,173 @@
 """Live timing boards over the lap stream.
 
-Each board keeps, per group (a car in a session, a session, a race), the newest
-version of every lap it has seen in Spark's checkpointed group state
-(``applyInPandasWithState``), so a correction or a late delivery replaces the old
-version instead of being counted twice, and late rows are never dropped. The group
-state is bounded by the laps of one session or race. After every micro-batch the
-changed groups emit their new summary with a growing ``version``; the board is the
-newest summary per group.
+A board is kept current in three steps per micro-batch:
+
+1. Checkpointed state, keyed by ``lap_id``: a streaming aggregation keeps the newest
+   version of every lap (``max`` of a struct led by ``recorded_at``), so a correction
+   or a late delivery replaces the old version instead of being counted twice, and
+   late rows are never dropped. The state is spread over the high-cardinality lap key
+   and runs JVM-side; no group of laps has to fit in one task.
+2. The laps that changed in the batch are merged into a newest-lap table partitioned
+   by ``race_id``; only the races the batch touches are read and rewritten.
+3. The board rows of the touched races are recomputed from that table with built-in
+   grouped aggregates (partial aggregation before the shuffle, so a race or session
+   that holds a large share of all laps is summed by many tasks) and appended to an
+   update log tagged with the batch id.
+
+The board is the newest update per group. A micro-batch replayed after a restart
+rewrites the same race partitions and appends the same rows under the same batch id,
+so the board does not change.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from pitlane.functions.columns import WET_COMPOUNDS
-from pitlane.runtime import ship_library
-
-# lap fields kept in state, with their Spark types
-STATE_FIELDS = {
-    "lap_id": T.LongType(),
-    "recorded_us": T.LongType(),
-    "session_type": T.StringType(),
-    "driver_number": T.StringType(),
-    "lap_number": T.IntegerType(),
-    "lap_time_ms": T.LongType(),
-    "compound": T.StringType(),
-}
-STATE_SCHEMA = T.StructType([T.StructField(k, T.ArrayType(v)) for k, v in STATE_FIELDS.items()]
-                            + [T.StructField("version", T.LongType())])
-
-
-def _clean(values) -> list:
-    return [None if (v is None or (isinstance(v, float) and v != v)) else v for v in values]
-
-
-def _newest(old: pd.DataFrame | None, batches) -> pd.DataFrame:
-    parts = [] if old is None else [old]
-    for pdf in batches:
-        pdf = pdf.copy()
-        pdf["recorded_us"] = pd.to_datetime(pdf["recorded_at"]).astype("int64") // 1000
-        parts.append(pdf[list(STATE_FIELDS)])
-    laps = pd.concat(parts, ignore_index=True)
-    return laps.sort_values(["lap_id", "recorded_us"], kind="stable").drop_duplicates("lap_id", keep="last")
-
-
-def _stateful(keys: list[str], summarize: Callable[[pd.DataFrame], dict]):
-    def step(key, batches, state):
-        old = None
-        if state.exists:
-            saved = state.get
-            old = pd.DataFrame({k: list(saved[i]) for i, k in enumerate(STATE_FIELDS)})
-            version = saved[len(STATE_FIELDS)]
-        else:
-            version = 0
-        laps = _newest(old, batches)
-        version += 1
-        state.update(tuple(_clean(laps[k].tolist()) for k in STATE_FIELDS) + (version,))
-        row = dict(zip(keys, key))
-        row.update(summarize(laps))
-        row["version"] = version
-        yield pd.DataFrame([row])
-    return step
-
-
-def board(stream: DataFrame, keys: list[str], summarize: Callable[[pd.DataFrame], dict],
-          out_schema: T.StructType) -> DataFrame:
-    """Streaming frame of summary updates per group; ``out_schema`` lists keys, values and ``version``."""
-    ship_library(stream.sparkSession)
-    cols = ["lap_id", "recorded_at"] + [c for c in STATE_FIELDS if c not in ("lap_id", "recorded_us")]
-    src = stream.select(*dict.fromkeys(keys + cols))
-    return src.groupBy(*keys).applyInPandasWithState(
-        _stateful(keys, summarize), out_schema, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
-
-
-def start_board(updates: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                processing_time: str | None = None) -> StreamingQuery:
-    """Append every emitted update to a Parquet table at ``path``."""
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(path)
-
-    w = updates.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).outputMode("update")
+
+from pitlane.functions.columns import QUICK_RATIO_DEN, QUICK_RATIO_NUM, is_wet_lap
+from pitlane.runtime import materialize, run_folder
+
+# lap fields carried with the newest version of each lap
+LAP_FIELDS = ["race_id", "session_type", "driver_number", "lap_number", "lap_time_ms", "compound"]
+PARTITION = "race_id"
+
+
+def newest_lap_updates(stream: DataFrame) -> DataFrame:
+    """Streaming aggregation: per ``lap_id``, its newest version (checkpointed state).
+
+    In update mode each micro-batch emits the laps that received deliveries in it.
+    Versions tied on ``recorded_at`` are identical copies, so the struct maximum is
+    the newest version.
+    """
+    newest = F.max(F.struct("recorded_at", *LAP_FIELDS)).alias("v")
+    return stream.groupBy("lap_id").agg(newest).select("lap_id", "v.*")
+
+
+def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(path)
+    except Exception as err:  # the first batch finds no table yet
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+
+
+def merge_newest(changed: DataFrame, path: str) -> DataFrame:
+    """Merge changed laps into the newest-lap table at ``path``.
+
+    Returns every stored and changed version of the touched races' laps with
+    ``_newest`` marking the one version that counts per lap; older versions stay in
+    the result so a group that lost all its laps to corrections still gets an update.
+    """
+    spark = changed.sparkSession
+    cols = ["lap_id", "recorded_at", *LAP_FIELDS]
+    touched = changed.select(PARTITION).distinct()
+    existing = _read_or_none(spark, path)
+    rows = changed.select(*cols)
+    if existing is not None:
+        rows = rows.unionByName(existing.join(touched, PARTITION, "left_semi").select(*cols))
+    newest_first = Window.partitionBy("lap_id").orderBy(F.col("recorded_at").desc())
+    # stored before the overwrite, which replaces the files this plan reads
+    versions = materialize(rows.withColumn("_newest", F.row_number().over(newest_first) == 1), "live-merge")
+    (versions.where("_newest").drop("_newest").hint("rebalance", PARTITION).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
+    return versions
+
+
+def board_stream(stream: DataFrame, folder: str, summarize: Callable[[DataFrame], DataFrame],
+                 available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start a board: state and progress in ``folder/_checkpoint``, updates in ``folder/updates``.
+
+    ``summarize`` turns the touched races' lap versions (with ``_newest``) into board rows.
+    """
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        # the batch's state update runs once, into files the merge then reads twice
+        changed = materialize(batch, "live-batch")
+        if changed.isEmpty():
+            return
+        versions = merge_newest(changed, f"{folder}/laps")
+        (summarize(versions).withColumn("batch_id", F.lit(batch_id).cast("long"))
+         .write.mode("append").parquet(f"{folder}/updates"))
+
+    w = (newest_lap_updates(stream).writeStream.outputMode("update").foreachBatch(refresh)
+         .option("checkpointLocation", f"{folder}/_checkpoint"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "5 seconds")
     return w.start()
 
 
 def latest_board(updates: DataFrame, keys: list[str]) -> DataFrame:
     """The newest emitted summary per group."""
-    values = [c for c in updates.columns if c not in keys and c not in ("version", "batch_id")]
-    return (updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("version")).alias("_v"))
+    values = [c for c in updates.columns if c not in keys and c != "batch_id"]
+    return (updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
             .select(*keys, "_v.*"))
 
 
+def run_board(spark: SparkSession, stream: DataFrame, name: str, keys: list[str],
+              summarize: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run a board over everything delivered so far and return its newest rows."""
+    folder = run_folder(spark, name)
+    board_stream(stream, folder, summarize).awaitTermination()
+    return latest_board(spark.read.parquet(f"{folder}/updates"), keys)
+
+
 # --- per-car timing board -------------------------------------------------------
 
 DRIVER_PACE_KEYS = ["race_id", "session_type", "driver_number"]
-DRIVER_PACE_SCHEMA = T.StructType([
-    T.StructField("race_id", T.LongType()), T.StructField("session_type", T.StringType()),
-    T.StructField("driver_number", T.StringType()), T.StructField("laps", T.LongType()),
-    T.StructField("timed_laps", T.LongType()), T.StructField("best_lap_s", T.DoubleType()),
-    T.StructField("mean_lap_s", T.DoubleType()), T.StructField("last_recorded_at", T.TimestampNTZType()),
-    T.StructField("version", T.LongType()),
-])
-
-
-def summarize_car(laps: pd.DataFrame) -> dict:
-    timed = laps["lap_time_ms"].dropna()
-    return {
-        "laps": int(len(laps)),
-        "timed_laps": int(len(timed)),
-        "best_lap_s": float(timed.min()) / 1000.0 if len(timed) else None,
-        "mean_lap_s": float(timed.sum()) / len(timed) / 1000.0 if len(timed) else None,
-        "last_recorded_at": pd.Timestamp(int(laps["recorded_us"].max()), unit="us"),
-    }
+
+
+def _counted(col: str) -> Column:
+    return F.when(F.col("_newest"), F.col(col))
+
+
+def summarize_cars(versions: DataFrame) -> DataFrame:
+    """Per car and session: laps, timed laps, best and mean lap, newest delivery time."""
+    return versions.groupBy(*DRIVER_PACE_KEYS).agg(
+        F.count_if("_newest").alias("laps"),
+        F.count(_counted("lap_time_ms")).alias("timed_laps"),
+        (F.min(_counted("lap_time_ms")) / 1000.0).alias("best_lap_s"),
+        (F.avg(_counted("lap_time_ms")) / 1000.0).alias("mean_lap_s"),
+        F.max(_counted("recorded_at")).alias("last_recorded_at"))
 
 
 # --- per-session fastest lap ------------------------------------------------------
 
 SESSION_KEYS = ["race_id", "session_type"]
-SESSION_SCHEMA = T.StructType([
-    T.StructField("race_id", T.LongType()), T.StructField("session_type", T.StringType()),
-    T.StructField("fastest_s", T.DoubleType()), T.StructField("holder", T.StringType()),
-    T.StructField("cutoff_s", T.DoubleType()), T.StructField("quick_laps", T.LongType()),
-    T.StructField("version", T.LongType()),
-])
 
 
-def summarize_session(laps: pd.DataFrame, ratio_num: int = 107, ratio_den: int = 100) -> dict:
-    timed = laps.dropna(subset=["lap_time_ms"])
-    if timed.empty:
-        return {"fastest_s": None, "holder": None, "cutoff_s": None, "quick_laps": 0}
-    best = timed.sort_values(["lap_time_ms", "lap_id"], kind="stable").iloc[0]
-    fastest = int(best["lap_time_ms"])
-    quick = int((timed["lap_time_ms"].astype("int64") * ratio_den < fastest * ratio_num).sum())
-    return {"fastest_s": fastest / 1000.0, "holder": best["driver_number"],
-            "cutoff_s": ratio_num / ratio_den * (fastest / 1000.0), "quick_laps": quick}
+def summarize_sessions(versions: DataFrame) -> DataFrame:
+    """Per session: fastest lap, its holder (smaller lap id on ties), 107% cutoff and quick laps.
+
+    A session without a timed lap gets a row with null fastest lap.
+    """
+    counted = F.col("_newest") & F.col("lap_time_ms").isNotNull()
+    best = versions.groupBy(*SESSION_KEYS).agg(
+        F.min(F.when(counted, F.struct("lap_time_ms", "lap_id", "driver_number"))).alias("b"))
+    fastest = best.select(*SESSION_KEYS, F.col("b.lap_time_ms").alias("fastest_ms"),
+                          F.col("b.driver_number").alias("holder"))
+    is_quick = counted & (F.col("lap_time_ms") * QUICK_RATIO_DEN < F.col("fastest_ms") * QUICK_RATIO_NUM)
+    quick = (versions.join(fastest.select(*SESSION_KEYS, "fastest_ms"), SESSION_KEYS)
+             .groupBy(*SESSION_KEYS).agg(F.count_if(F.coalesce(is_quick, F.lit(False))).alias("quick_laps")))
+    fastest_s = F.col("fastest_ms") / 1000.0
+    return fastest.join(quick, SESSION_KEYS).select(
+        *SESSION_KEYS, fastest_s.alias("fastest_s"), "holder",
+        (F.lit(QUICK_RATIO_NUM / QUICK_RATIO_DEN) * fastest_s).alias("cutoff_s"), "quick_laps")
 
 
 # --- per-race wet monitor ---------------------------------------------------------
 
 RACE_KEYS = ["race_id"]
-WET_SCHEMA = T.StructType([
-    T.StructField("race_id", T.LongType()), T.StructField("laps", T.LongType()),
-    T.StructField("wet_laps", T.LongType()), T.StructField("wet_share", T.DoubleType()),
-    T.StructField("first_wet_lap", T.IntegerType()), T.StructField("version", T.LongType()),
-])
-
-
-def summarize_wet_race(laps: pd.DataFrame, slow_ms: int = 110000) -> dict:
-    race = laps[laps["session_type"] == "R"]
-    wet = race["compound"].isin(list(WET_COMPOUNDS)) | (race["lap_time_ms"].fillna(0) > slow_ms)
-    n, n_wet = int(len(race)), int(wet.sum())
-    first = race.loc[wet, "lap_number"].dropna()
-    return {"laps": n, "wet_laps": n_wet, "wet_share": n_wet / n if n else None,
-            "first_wet_lap": int(first.min()) if len(first) else None}
+
+
+def summarize_wet_races(versions: DataFrame, slow_s: float = 110.0) -> DataFrame:
+    """Per race: race-session laps, wet laps, wet share and the first wet lap number."""
+    race = F.col("_newest") & (F.col("session_type") == F.lit("R"))
+    wet = race & is_wet_lap("compound", "lap_time_ms", slow_s)
+    return versions.groupBy(*RACE_KEYS).agg(
+        F.count_if(race).alias("laps"),
+        F.count_if(wet).alias("wet_laps"),
+        F.try_divide(F.count_if(wet), F.count_if(race)).cast("double").alias("wet_share"),
+        F.min(F.when(wet, F.col("lap_number"))).alias("first_wet_lap"))
