@@ -20,6 +20,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # reliable checkpoints (iterative learners, lap-store merges) are removed once unused
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -83,16 +85,22 @@ def ship_library(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
-    """Store ``df`` as a Parquet table under the shared checkpoint folder and read it back.
+def materialize(df: DataFrame, name: str = "stage", path: str | None = None) -> DataFrame:
+    """Store ``df`` as a Parquet table and read it back.
 
-    The returned plan starts at the written files, so the work behind ``df`` runs once
-    and its lineage is cut (a lost executor rereads files instead of recomputing), and
-    later reads still prune columns and push filters into the scan. Nothing is cached.
+    The table goes to a new folder under the shared checkpoint folder, or replaces the
+    stage table at ``path`` (for a step that reruns often, such as a stream's
+    micro-batch, so old stages do not pile up). The returned plan starts at the written
+    files, so the work behind ``df`` runs once and its lineage is cut (a lost executor
+    rereads files instead of recomputing), and later reads still prune columns and push
+    filters into the scan. Nothing is cached.
     """
     spark = df.sparkSession
-    path = run_folder(spark, name)
-    df.write.parquet(path)
+    if path is None:
+        path = run_folder(spark, name)
+        df.write.parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -55,7 +55,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def merge_newest(changed: DataFrame, path: str) -> DataFrame:
+def merge_newest(changed: DataFrame, path: str, stage: str) -> DataFrame:
     """Merge changed laps into the newest-lap table at ``path``.
 
     Returns every stored and changed version of the touched races' laps with
@@ -71,7 +71,7 @@ def merge_newest(changed: DataFrame, path: str) -> DataFrame:
         rows = rows.unionByName(existing.join(touched, PARTITION, "left_semi").select(*cols))
     newest_first = Window.partitionBy("lap_id").orderBy(F.col("recorded_at").desc())
     # stored before the overwrite, which replaces the files this plan reads
-    versions = materialize(rows.withColumn("_newest", F.row_number().over(newest_first) == 1), "live-merge")
+    versions = materialize(rows.withColumn("_newest", F.row_number().over(newest_first) == 1), path=stage)
     (versions.where("_newest").drop("_newest").hint("rebalance", PARTITION).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
     return versions
@@ -81,15 +81,18 @@ def board_stream(stream: DataFrame, folder: str, summarize: Callable[[DataFrame]
                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start a board: state and progress in ``folder/_checkpoint``, updates in ``folder/updates``.
 
+    The newest-lap table lives in ``folder/laps``; each micro-batch replaces its two
+    stage tables under ``folder/_stage``.
+
     ``summarize`` turns the touched races' lap versions (with ``_newest``) into board rows.
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
         # the batch's state update runs once, into files the merge then reads twice
-        changed = materialize(batch, "live-batch")
+        changed = materialize(batch, path=f"{folder}/_stage/changed")
         if changed.isEmpty():
             return
-        versions = merge_newest(changed, f"{folder}/laps")
+        versions = merge_newest(changed, f"{folder}/laps", f"{folder}/_stage/versions")
         (summarize(versions).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("append").parquet(f"{folder}/updates"))
 
