@@ -54,19 +54,25 @@ def _fit(model: str, params: dict, Xtr: np.ndarray, ytr: np.ndarray):
 
 
 def _permutation(predict, X: np.ndarray, y: np.ndarray, repeats: int, rng: np.random.Generator) -> list | None:
+    """Mean drop in R² per feature over ``repeats`` seeded shuffles of that feature's column.
+
+    All shuffled copies are scored in one call, so a boosted model walks its trees once
+    per race instead of once per shuffle.
+    """
+    if repeats <= 0:
+        return None
     base = sl.r2_score(y, predict(X))
     if base is None:
         return None
-    drops = []
+    copies = []
     for f in range(X.shape[1]):
-        d = []
         for _ in range(repeats):
             Xp = X.copy()
             Xp[:, f] = X[rng.permutation(len(X)), f]
-            r2 = sl.r2_score(y, predict(Xp))
-            d.append(base - r2)
-        drops.append(float(np.mean(d)))
-    return drops
+            copies.append(Xp)
+    scored = predict(np.vstack(copies)).reshape(len(copies), len(X))
+    drops = [base - sl.r2_score(y, p) for p in scored]
+    return [float(np.mean(drops[f * repeats:(f + 1) * repeats])) for f in range(X.shape[1])]
 
 
 def _race_fn(models: list[str], params: dict, repeats: int, seed: int, features: list[str]):
