@@ -7,6 +7,7 @@ and pins the types (timestamps are wall-clock values without a time zone).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LAPS = T.StructType([
@@ -108,19 +109,58 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one feed table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, skip_unreadable: bool = False) -> DataFrame:
+    """Read one feed table with its declared schema.
+
+    ``skip_unreadable`` skips files that cannot be read (a truncated delivery for one
+    round) instead of failing the whole job; the round then shows as skipped in the
+    round coverage report.
+    """
+    reader = spark.read.schema(SCHEMAS[name])
+    if skip_unreadable:
+        reader = reader.option("ignoreCorruptFiles", "true")
+    return reader.parquet(table_path(root, name))
+
+
+def select_races(schedule: DataFrame, names: list[str] | None = None, rounds: list[int] | None = None,
+                 series: str | None = None, season: int | None = None) -> DataFrame:
+    """Schedule rows picked by event name or round number (either list may be given), optionally in one series season.
+
+    Facts are restricted to the picked races with :func:`for_races`, a semi-join, so
+    the lap scan is never multiplied and Parquet still pushes the other filters down.
+    """
+    picked = schedule
+    if series is not None:
+        picked = picked.where(F.col("series") == F.lit(series))
+    if season is not None:
+        picked = picked.where(F.col("season") == F.lit(season))
+    conds = []
+    if names:
+        conds.append(F.col("event_name").isin(*names))
+    if rounds:
+        conds.append(F.col("round").isin(*rounds))
+    if conds:
+        cond = conds[0]
+        for c in conds[1:]:
+            cond = cond | c
+        picked = picked.where(cond)
+    return picked
+
+
+def for_races(facts: DataFrame, races: DataFrame) -> DataFrame:
+    """Rows of a fact table (laps, results, entries, payloads) that belong to ``races``."""
+    return facts.join(races.select("race_id"), "race_id", "left_semi")
 
 
 class Tables:
     """Lazy accessor for the feed tables under one folder: ``Tables(spark, root).laps``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, skip_unreadable: bool = False):
         self.spark = spark
         self.root = root
+        self.skip_unreadable = skip_unreadable
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return read_table(self.spark, self.root, name, self.skip_unreadable)
