@@ -83,14 +83,12 @@ def training_labels(parsed: DataFrame, schedule: DataFrame, summary: DataFrame,
             .select("entry_id", "race_id", "driver", "history_race_id", "label_s"))
 
 
-def standin_predictions(penalized: DataFrame, summary: DataFrame) -> DataFrame:
-    """Fixed-formula predictions for checking the result operators without a model.
+def entrant_rows(penalized: DataFrame, summary: DataFrame) -> DataFrame:
+    """Valid entries with a qualifying time ``q`` and their label ``y``.
 
-    Rows of penalized entries with a time ``q``; ``y`` is the entrant's mean complete
-    qualifying lap of the same race (null if none); ``pred_s = (q + coalesce(y, q)) / 2``.
+    ``y`` is the entrant's mean complete qualifying lap of the same race (null if none).
     """
     y = summary.select("race_id", "driver", F.col("mean_lap_s").alias("y"))
     return (penalized.where(F.col("qualifying_s").isNotNull())
             .withColumnRenamed("qualifying_s", "q")
-            .join(y, ["race_id", "driver"], "left")
-            .withColumn("pred_s", (F.col("q") + F.coalesce(F.col("y"), F.col("q"))) / 2))
+            .join(y, ["race_id", "driver"], "left"))

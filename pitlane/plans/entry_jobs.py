@@ -15,6 +15,16 @@ def penalized_entries(t: Tables) -> DataFrame:
     return q_ops.dnf_penalty(q_ops.parse_entries(t.entries))
 
 
+def entrant_rows(t: Tables, history: DataFrame | None = None) -> DataFrame:
+    """Valid entries with penalized qualifying time ``q`` and label ``y`` (mean complete qualifying lap).
+
+    ``history`` is the already deduplicated lap feed when at hand.
+    """
+    summary = q_ops.sector_summary(t.laps, "Q") if history is None else \
+        q_ops.sector_summary(history, "Q", deduplicated=True)
+    return q_ops.entrant_rows(penalized_entries(t), summary)
+
+
 def parse_qualifying_entries(spark: SparkSession, root: str) -> DataFrame:
     """Typed qualifying entries as seconds, a DNF mark or an invalid mark."""
     return q_ops.parse_entries(Tables(spark, root).entries)
@@ -89,3 +99,13 @@ def rain_adjusted_qualifying(spark: SparkSession, root: str) -> DataFrame:
     wet = pace_ops.wet_pace_factors(t.laps, t.results, t.schedule)
     return (rain_adjust(penalized_entries(t), rain, wet, t.schedule)
             .select("entry_id", "race_id", "driver", "rain_probability", "wet_factor", "adjusted_s"))
+
+
+def standardize_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per race z-scores of qualifying time and label proxy from training rows only."""
+    t = Tables(spark, root)
+    split = splits.split_train_test(penalized_entries(t)).select("entry_id", "is_test")
+    rows = (entrant_rows(t).join(split, "entry_id", "inner")
+            .withColumn("c", F.coalesce(F.col("y"), F.col("q"))))
+    z = splits.standardize(rows, {"q": "z_qualifying", "c": "z_label_proxy"})
+    return z.select("entry_id", "race_id", "is_test", "z_qualifying", "z_label_proxy")

@@ -165,28 +165,16 @@ summary AS (
   FROM q_laps GROUP BY ALL
 )"""
 
-STANDIN = f"""{LATEST},
+# Valid entries with penalized qualifying time q and label y (mean complete qualifying lap).
+ENTRANTS = f"""{LATEST},
 {SUMMARY},
 {PENALIZED},
-standin AS (
-  SELECT p.entry_id, p.race_id, p.driver, p.is_dnf, p.qualifying_s AS q, s.mean_lap_s AS y,
-         (p.qualifying_s + coalesce(s.mean_lap_s, p.qualifying_s)) / 2 AS pred_s
+entrants AS (
+  SELECT p.entry_id, p.race_id, p.driver, p.is_dnf, p.qualifying_s AS q, s.mean_lap_s AS y
   FROM penalized p LEFT JOIN summary s USING (race_id, driver)
   WHERE p.qualifying_s IS NOT NULL
 )"""
 
-CANDIDATES = """candidates AS (
-  SELECT s.*, 'm' || CAST(k AS VARCHAR) AS model, q + k * (coalesce(y, q) - q) / 5 AS pred
-  FROM standin s, range(1, 5) r(k)
-)"""
-
-METRICS = """SELECT {by}, {n}
-       avg(abs(y - {p})) AS mae, avg((y - {p}) * (y - {p})) AS mse, sqrt(avg((y - {p}) * (y - {p}))) AS rmse,
-       CASE WHEN var_pop(y) > 0 THEN 1 - avg((y - {p}) * (y - {p})) / var_pop(y) END AS r2,
-       median(abs(y - {p})) AS medae,
-       100 * avg(abs((y - {p}) / y)) FILTER (WHERE y <> 0) AS mape {acc}
-FROM {src} WHERE y IS NOT NULL AND {p} IS NOT NULL GROUP BY {by}"""
-
 SPLIT = """split AS (
   SELECT entry_id, race_id, count(*) OVER (PARTITION BY race_id) AS race_rows,
          CAST(ceil(count(*) OVER (PARTITION BY race_id) * 0.2) AS BIGINT) AS race_test_rows,
@@ -390,94 +378,11 @@ FROM penalized p JOIN schedule s USING (race_id)
 LEFT JOIN nearest n USING (race_id)
 LEFT JOIN wet w ON w.series = s.series AND w.season = s.season - 1 AND w.driver = p.driver"""
 
-FINISHING_ORDER_TERMINAL = f"""WITH {STANDIN}
-SELECT entry_id, race_id, driver, is_dnf, pred_s,
-       CAST(row_number() OVER (PARTITION BY race_id ORDER BY pred_s, driver, entry_id) AS INTEGER) AS position
-FROM standin"""
-
-DNF_MASKED_RESULTS = f"""WITH {STANDIN}
-SELECT race_id, entry_id, driver,
-       CAST(row_number() OVER (PARTITION BY race_id ORDER BY is_dnf, CASE WHEN NOT is_dnf THEN pred_s END,
-                                driver, entry_id) AS INTEGER) AS position,
-       CASE WHEN is_dnf THEN 'DNF' ELSE CAST(round_even(q * 100, 0) / 100 AS VARCHAR) END AS qualifying_display,
-       CASE WHEN NOT is_dnf THEN round_even(pred_s * 100, 0) / 100 END AS predicted_s
-FROM standin"""
-
-PODIUM_WEB = f"""WITH {STANDIN}
-SELECT race_id, CAST(row_number() OVER (PARTITION BY race_id ORDER BY pred_s, driver, entry_id) AS INTEGER) AS place,
-       entry_id, driver, round_even(pred_s * 100, 0) / 100 AS predicted_s
-FROM standin WHERE NOT is_dnf
-QUALIFY place <= 3"""
-
-PREDICTION_ERROR_METRICS = f"""WITH {STANDIN}
-""" + METRICS.format(by="race_id", n="count(*) AS n,", p="pred_s", src="standin",
-                     acc=", 100 * (1 - avg(abs(y - pred_s)) / avg(y)) AS accuracy")
-
-MATRIX = f"""{STANDIN},
-{CANDIDATES},
-matrix AS (
-""" + METRICS.format(by="race_id, model", n="", p="pred", src="candidates", acc="") + """
-)"""
-
-MODEL_METRICS_MATRIX = f"""WITH {MATRIX}
-SELECT * FROM matrix"""
-
-MODEL_METRICS_LONG = f"""WITH {MATRIX}
-SELECT race_id, model, metric, round_even(value, 3) AS value
-FROM (UNPIVOT matrix ON mae, mse, rmse, r2, medae, mape INTO NAME metric VALUE value)
-UNION ALL
-SELECT race_id, model, metric, NULL FROM (
-  SELECT race_id, model, unnest(['r2', 'mape']) AS metric, unnest([r2, mape]) AS v FROM matrix
-) WHERE v IS NULL"""
-
-MODEL_METRICS_MINMAX = f"""WITH {MATRIX},
-long AS (
-  SELECT race_id, model, metric, v AS value FROM (
-    SELECT race_id, model, unnest(['mae', 'mse', 'rmse', 'r2', 'medae', 'mape']) AS metric,
-           unnest([mae, mse, rmse, r2, medae, mape]) AS v FROM matrix)
-)
-SELECT race_id, model, metric,
-       CASE WHEN max(value) OVER w > min(value) OVER w
-            THEN (value - min(value) OVER w) / (max(value) OVER w - min(value) OVER w) END AS scaled
-FROM long WINDOW w AS (PARTITION BY race_id, metric)"""
-
-PREDICTIONS_WIDE = f"""WITH {STANDIN}
-SELECT entry_id, race_id, driver,
-       q + 1 * (coalesce(y, q) - q) / 5 AS m1, q + 2 * (coalesce(y, q) - q) / 5 AS m2,
-       q + 3 * (coalesce(y, q) - q) / 5 AS m3, q + 4 * (coalesce(y, q) - q) / 5 AS m4
-FROM standin"""
-
-PODIUM_BY_MODEL = f"""WITH {STANDIN},
-{CANDIDATES}
-SELECT race_id, model,
-       CAST(row_number() OVER (PARTITION BY race_id, model ORDER BY pred, driver, entry_id) AS INTEGER) AS place,
-       entry_id, driver, pred AS predicted_s
-FROM candidates
-QUALIFY place <= 3"""
-
-PACE_VS_PREDICTION = f"""WITH {STANDIN},
-{QUICK},
-{PACE}
-SELECT st.entry_id, st.race_id, st.driver, p.clean_air_pace_s, st.pred_s,
-       CAST(row_number() OVER (PARTITION BY st.race_id ORDER BY p.clean_air_pace_s NULLS LAST, st.driver,
-                               st.entry_id) AS INTEGER) AS pace_order
-FROM standin st JOIN schedule s USING (race_id)
-LEFT JOIN pace p ON p.series = s.series AND p.season = s.season - 1 AND p.driver = st.driver"""
-
-QUALIFYING_VS_PREDICTION = f"""WITH {STANDIN},
-rows AS (
-  SELECT st.*, r.entry_order FROM standin st JOIN schedule s USING (race_id)
-  LEFT JOIN roster r ON r.series = s.series AND r.season = s.season AND r.driver = st.driver
-)
-SELECT entry_id, race_id, driver, entry_order, 'qualifying' AS series_name, q AS value FROM rows
-UNION ALL
-SELECT entry_id, race_id, driver, entry_order, 'predicted', pred_s FROM rows"""
-
-STANDARDIZE_FEATURES = f"""WITH {STANDIN},
+STANDARDIZE_FEATURES = f"""WITH {ENTRANTS},
 {SPLIT},
 r AS (
   SELECT st.*, sp.split_rank <= sp.race_test_rows AS is_test, coalesce(st.y, st.q) AS c
-  FROM standin st JOIN split sp USING (entry_id)
+  FROM entrants st JOIN split sp USING (entry_id)
 ),
 g AS (
   SELECT race_id, avg(q) AS mq, stddev_pop(q) AS sq, avg(c) AS mc, stddev_pop(c) AS sc
@@ -534,8 +439,8 @@ SELECT race_id, count(*) AS laps, count(*) FILTER (WHERE is_wet) AS wet_laps,
        min(lap_number) FILTER (WHERE is_wet) AS first_wet_lap
 FROM r GROUP BY race_id"""
 
-RIDGE = f"""{STANDIN},
-t AS (SELECT q, CASE WHEN is_dnf THEN 1.0 ELSE 0.0 END AS d, y FROM standin WHERE y IS NOT NULL),
+RIDGE = f"""{ENTRANTS},
+t AS (SELECT q, CASE WHEN is_dnf THEN 1.0 ELSE 0.0 END AS d, y FROM entrants WHERE y IS NOT NULL),
 m AS (SELECT avg(q) AS mq, avg(d) AS md, avg(y) AS my FROM t),
 s AS (
   SELECT sum((q - mq) * (q - mq)) + 1 AS a11, sum((q - mq) * (d - md)) AS a12, sum((d - md) * (d - md)) + 1 AS a22,
@@ -555,7 +460,7 @@ UNION ALL SELECT 'is_dnf', w2 FROM w"""
 RIDGE_PREDICTIONS = f"""WITH {RIDGE}
 SELECT st.entry_id, st.race_id, st.driver,
        (my - w1 * mq - w2 * md) + w1 * st.q + w2 * CASE WHEN st.is_dnf THEN 1.0 ELSE 0.0 END AS pred_s
-FROM standin st, w, m"""
+FROM entrants st, w, m"""
 
 COEFFICIENT_IMPORTANCE = f"""WITH {RIDGE},
 c AS (SELECT 'qualifying_s' AS feature, abs(w1) AS importance FROM w UNION ALL SELECT 'is_dnf', abs(w2) FROM w)
@@ -585,17 +490,6 @@ REFERENCE_SQL: dict[str, str] = {
     "unmatched_entrants": UNMATCHED_ENTRANTS,
     "entrant_weather": ENTRANT_WEATHER,
     "rain_adjusted_qualifying": RAIN_ADJUSTED_QUALIFYING,
-    "finishing_order_terminal": FINISHING_ORDER_TERMINAL,
-    "dnf_masked_results": DNF_MASKED_RESULTS,
-    "podium_web": PODIUM_WEB,
-    "prediction_error_metrics": PREDICTION_ERROR_METRICS,
-    "model_metrics_matrix": MODEL_METRICS_MATRIX,
-    "model_metrics_long": MODEL_METRICS_LONG,
-    "model_metrics_minmax": MODEL_METRICS_MINMAX,
-    "predictions_wide": PREDICTIONS_WIDE,
-    "podium_by_model": PODIUM_BY_MODEL,
-    "pace_vs_prediction": PACE_VS_PREDICTION,
-    "qualifying_vs_prediction": QUALIFYING_VS_PREDICTION,
     "standardize_features": STANDARDIZE_FEATURES,
     "ingest_laps": INGEST_LAPS,
     "upsert_late_laps": UPSERT_LATE_LAPS,

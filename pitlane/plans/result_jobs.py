@@ -1,128 +1,90 @@
-"""Result-table jobs driven by fixed-formula predictions.
-
-These jobs exercise the ordering, masking, podium, metric and chart operators with
-predictions that need no model: ``pred_s = (q + coalesce(y, q)) / 2`` from the
-penalized qualifying time ``q`` and the entrant's mean complete qualifying lap ``y``
-of the same race. Four candidate "models" blend ``q`` toward the label by k/5.
+"""Result tables from per-entrant predictions: order, display, podium, metrics, charts.
+
+Every function takes a predictions DataFrame, one row per entrant of any number of
+races, with ``entry_id, race_id, driver, is_dnf``, the penalized qualifying time
+``q``, the label ``y`` (null when unknown) and the prediction ``pred_s``. Candidate
+comparisons take the same rows in long form, one row per entrant and ``model`` with
+the prediction in ``pred``. The per-race model jobs produce such rows; any other
+predictor can be plugged in the same way.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitlane.functions.columns import round_half_even
 from pitlane.operators import metrics, ranking
-from pitlane.operators import pace as pace_ops
-from pitlane.operators import qualifying as q_ops
-from pitlane.operators import splits
-from pitlane.plans.entry_jobs import penalized_entries
-from pitlane.runtime import materialize
-from pitlane.sources.tables import Tables
-
-MODELS = ["m1", "m2", "m3", "m4"]
-
-
-def standin(t: Tables, history: DataFrame | None = None) -> DataFrame:
-    """Fixed-formula predictions; ``history`` is the already deduplicated lap feed when at hand."""
-    summary = q_ops.sector_summary(t.laps, "Q") if history is None else \
-        q_ops.sector_summary(history, "Q", deduplicated=True)
-    return q_ops.standin_predictions(penalized_entries(t), summary)
-
-
-def candidate_predictions(rows: DataFrame, label: str = "y") -> DataFrame:
-    """One row per entrant and candidate model: ``q + k * (label - q) / 5`` for k = 1..4."""
-    c = F.coalesce(F.col(label), F.col("q"))
-    preds = F.array(*[F.struct(F.lit(m).alias("model"), (F.col("q") + (k + 1) * (c - F.col("q")) / 5).alias("pred"))
-                      for k, m in enumerate(MODELS)])
-    return rows.select("*", F.inline(preds))
 
 
-def finishing_order_terminal(spark: SparkSession, root: str) -> DataFrame:
+def finishing_order_table(pred: DataFrame) -> DataFrame:
     """Predicted order per race with DNFs ranked by their penalized time like everyone else."""
-    p = ranking.finishing_order(standin(Tables(spark, root)))
+    p = ranking.finishing_order(pred)
     return p.select("entry_id", "race_id", "driver", "is_dnf", "pred_s", "position")
 
 
-def dnf_masked_results(spark: SparkSession, root: str) -> DataFrame:
+def dnf_masked_table(pred: DataFrame) -> DataFrame:
     """Display results per race with DNFs shown as DNF, after all finishers."""
-    return ranking.dnf_masked_results(standin(Tables(spark, root)))
+    return ranking.dnf_masked_results(pred)
 
 
-def podium_web(spark: SparkSession, root: str) -> DataFrame:
+def podium_table(pred: DataFrame) -> DataFrame:
     """Top three non-DNF predicted finishers per race."""
-    p = ranking.podium(standin(Tables(spark, root)), k=3, exclude_dnf=True)
-    return p.select("race_id", "place", "entry_id", "driver",
-                    ranking.round_half_even("pred_s", 2).alias("predicted_s"))
+    p = ranking.podium(pred, k=3, exclude_dnf=True)
+    return p.select("race_id", "place", "entry_id", "driver", round_half_even("pred_s", 2).alias("predicted_s"))
 
 
-def prediction_error_metrics(spark: SparkSession, root: str) -> DataFrame:
+def race_error_metrics(pred: DataFrame) -> DataFrame:
     """Per race MAE, MSE, RMSE, R², median error, MAPE and accuracy of the predictions."""
-    return metrics.error_metrics(standin(Tables(spark, root)), ["race_id"], "y", "pred_s")
+    return metrics.error_metrics(pred, ["race_id"], "y", "pred_s")
 
 
-def model_metrics_matrix_frame(t: Tables) -> DataFrame:
-    rows = candidate_predictions(standin(t).where(F.col("y").isNotNull()))
+def metrics_matrix(candidates: DataFrame) -> DataFrame:
+    """Per race, the model-by-metric table of candidate models over labeled entrants."""
+    rows = candidates.where(F.col("y").isNotNull())
     return metrics.error_metrics(rows, ["race_id", "model"], "y", "pred", with_accuracy=False).drop("n")
 
 
-def model_metrics_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Per race, the model-by-metric table of four candidate models."""
-    return model_metrics_matrix_frame(Tables(spark, root))
-
-
-def model_metrics_long(spark: SparkSession, root: str) -> DataFrame:
+def metrics_long_table(matrix: DataFrame) -> DataFrame:
     """The metric matrix melted to one row per race, model and metric, rounded to 3 places."""
-    return metrics.metrics_long(model_metrics_matrix_frame(Tables(spark, root)), ["race_id", "model"])
+    return metrics.metrics_long(matrix, ["race_id", "model"])
 
 
-def model_metrics_minmax(spark: SparkSession, root: str) -> DataFrame:
-    """Each metric scaled to 0..1 across the four models of a race."""
-    return metrics.metrics_minmax(model_metrics_matrix_frame(Tables(spark, root)), ["race_id"], "model")
+def metrics_minmax_table(matrix: DataFrame) -> DataFrame:
+    """Each metric scaled to 0..1 across the candidate models of a race."""
+    return metrics.metrics_minmax(matrix, ["race_id"], "model")
 
 
-def predictions_wide(spark: SparkSession, root: str) -> DataFrame:
-    """One row per entrant with one prediction column per candidate model."""
-    long = candidate_predictions(standin(Tables(spark, root)))
-    return (long.groupBy("entry_id", "race_id", "driver").pivot("model", MODELS).agg(F.first("pred"))
-            .select("entry_id", "race_id", "driver", *MODELS))
+def predictions_wide(candidates: DataFrame, models: list[str]) -> DataFrame:
+    """One row per entrant with one prediction column per candidate model, in ``models`` order."""
+    return (candidates.groupBy("entry_id", "race_id", "driver").pivot("model", models).agg(F.first("pred"))
+            .select("entry_id", "race_id", "driver", *models))
 
 
-def podium_by_model(spark: SparkSession, root: str) -> DataFrame:
+def podium_by_model(candidates: DataFrame) -> DataFrame:
     """Best three predicted finishers per race and candidate model, DNFs included."""
-    long = candidate_predictions(standin(Tables(spark, root)))
-    p = ranking.podium(long, k=3, exclude_dnf=False, by=["race_id", "model"], value="pred")
+    p = ranking.podium(candidates, k=3, exclude_dnf=False, by=["race_id", "model"], value="pred")
     return p.select("race_id", "model", "place", "entry_id", "driver", F.col("pred").alias("predicted_s"))
 
 
-def pace_vs_prediction(spark: SparkSession, root: str, season_offset: int = 1) -> DataFrame:
-    """Last season's clean-air pace beside each entrant's prediction, ordered by pace."""
-    t = Tables(spark, root)
-    history = materialize(pace_ops.newest_history_laps(t.laps))
-    pace = pace_ops.clean_air_pace(history, t.schedule, deduplicated=True).select(
-        "series", (F.col("season") + season_offset).alias("season"), "driver", "clean_air_pace_s")
-    rows = (standin(t, history).join(t.schedule.select("race_id", "series", "season"), "race_id", "left")
-            .join(pace, ["series", "season", "driver"], "left"))
+def pace_vs_prediction(pred: DataFrame, pace: DataFrame, schedule: DataFrame, season_offset: int = 1) -> DataFrame:
+    """Chart data: last season's clean-air pace beside each entrant's prediction, ordered by pace.
+
+    ``pace`` is the season pace table (``series, season, driver, clean_air_pace_s``).
+    """
+    last = pace.select("series", (F.col("season") + season_offset).alias("season"), "driver", "clean_air_pace_s")
+    rows = (pred.join(schedule.select("race_id", "series", "season"), "race_id", "left")
+            .join(last, ["series", "season", "driver"], "left"))
     w = (Window.partitionBy("race_id")
          .orderBy(F.col("clean_air_pace_s").asc_nulls_last(), F.col("driver"), F.col("entry_id")))
     ordered = rows.withColumn("pace_order", F.row_number().over(w).cast("int"))
     return ordered.select("entry_id", "race_id", "driver", "clean_air_pace_s", "pred_s", "pace_order")
 
 
-def qualifying_vs_prediction(spark: SparkSession, root: str) -> DataFrame:
-    """Two chart series per entrant, qualifying time and prediction, with roster order."""
-    t = Tables(spark, root)
-    rows = (standin(t).join(t.schedule.select("race_id", "series", "season"), "race_id", "left")
-            .join(t.roster.select("series", "season", "driver", "entry_order"), ["series", "season", "driver"], "left"))
+def qualifying_vs_prediction(pred: DataFrame, schedule: DataFrame, roster: DataFrame) -> DataFrame:
+    """Chart data: two series per entrant, qualifying time and prediction, with roster order."""
+    rows = (pred.join(schedule.select("race_id", "series", "season"), "race_id", "left")
+            .join(roster.select("series", "season", "driver", "entry_order"), ["series", "season", "driver"], "left"))
     long = rows.unpivot(["entry_id", "race_id", "driver", "entry_order"], ["q", "pred_s"], "series_name", "value")
     return long.withColumn("series_name", F.when(F.col("series_name") == "q", F.lit("qualifying"))
                            .otherwise(F.lit("predicted")))
-
-
-def standardize_features(spark: SparkSession, root: str) -> DataFrame:
-    """Per race z-scores of qualifying time and label proxy from training rows only."""
-    t = Tables(spark, root)
-    split = splits.split_train_test(penalized_entries(t)).select("entry_id", "is_test")
-    rows = (standin(t).join(split, "entry_id", "inner")
-            .withColumn("c", F.coalesce(F.col("y"), F.col("q"))))
-    z = splits.standardize(rows, {"q": "z_qualifying", "c": "z_label_proxy"})
-    return z.select("entry_id", "race_id", "is_test", "z_qualifying", "z_label_proxy")
