@@ -22,6 +22,11 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     # reliable checkpoints (iterative learners, lap-store merges) are removed once unused
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # streaming state (newest version per lap) lives in RocksDB on local disk with its
+    # changes checkpointed, not in executor heap, so it can grow with the archive
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
