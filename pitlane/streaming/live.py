@@ -46,9 +46,9 @@ def newest_lap_updates(stream: DataFrame) -> DataFrame:
     return stream.groupBy("lap_id").agg(newest).select("lap_id", "v.*")
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:  # the first batch finds no table yet
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
@@ -65,8 +65,9 @@ def merge_newest(changed: DataFrame, path: str, stage: str) -> DataFrame:
     spark = changed.sparkSession
     cols = ["lap_id", "recorded_at", *LAP_FIELDS]
     touched = changed.select(PARTITION).distinct()
-    existing = _read_or_none(spark, path)
     rows = changed.select(*cols)
+    # the stored table is read with the batch's types, partition column included
+    existing = _read_or_none(spark, path, rows.schema)
     if existing is not None:
         rows = rows.unionByName(existing.join(touched, PARTITION, "left_semi").select(*cols))
     newest_first = Window.partitionBy("lap_id").orderBy(F.col("recorded_at").desc())
