@@ -8,6 +8,12 @@ failure or restart leaves the same table. Rejected laps (no driver after filling
 from results, or a race missing from the schedule) are stored with a reason and
 served by :func:`read_quarantine`; the newest version decides, so a later clean
 version of a rejected lap replaces it.
+
+A merge reads every session partition of the rounds its batch touches, so a
+correction that moves a lap to the other session of its race removes the old
+version: the partition it left is rewritten, keeping a ``superseded`` marker row if
+nothing else remains there. Readers skip marker rows. A correction that moves a lap
+to another race is not traced back (that would need a lookup over the whole table).
 """
 
 from __future__ import annotations
@@ -21,6 +27,8 @@ from pitlane.operators.laps import latest_laps
 from pitlane.sources.tables import LAPS
 
 PARTITIONS = ["series", "season", "round", "session_type"]
+ROUND = ["series", "season", "round"]
+SUPERSEDED = "superseded"
 
 STORE = T.StructType([
     T.StructField("lap_id", T.LongType()),
@@ -75,13 +83,22 @@ def merge_laps(batch: DataFrame, results: DataFrame, schedule: DataFrame, path:
     incoming = _prepare(batch, results, schedule)
     existing = _stored(spark, path)
     if existing is not None:
-        touched = incoming.select(*PARTITIONS).distinct()
+        touched = incoming.select(*ROUND).distinct()
         # null-safe semi-join so the partition of unscheduled races is found too
-        cond = [existing[c].eqNullSafe(touched[c]) for c in PARTITIONS]
-        current = existing.join(touched, cond, "left_semi")
-        incoming = incoming.unionByName(current)
+        cond = [existing[c].eqNullSafe(touched[c]) for c in ROUND]
+        current = (existing.join(touched, cond, "left_semi")
+                   .where(~F.col("reject_reason").eqNullSafe(F.lit(SUPERSEDED))))
+        newest = latest_laps(incoming.unionByName(current))
+        # older versions stored in another partition than the newest: mark them so the
+        # partition they sit in is rewritten without them
+        placed = newest.select("lap_id", *[F.col(c).alias(f"_new_{c}") for c in PARTITIONS])
+        moved = ~F.expr(" AND ".join(f"{c} <=> _new_{c}" for c in PARTITIONS))
+        markers = (current.join(placed, "lap_id").where(moved)
+                   .select(*[F.lit(SUPERSEDED).alias(c) if c == "reject_reason" else F.col(c)
+                             for c in [f.name for f in STORE.fields]])
+                   .dropDuplicates(["lap_id", *PARTITIONS]))
         # cut lineage to the files about to be replaced before overwriting them
-        incoming = latest_laps(incoming).checkpoint(eager=True)
+        incoming = newest.unionByName(markers).checkpoint(eager=True)
     # rebalance rather than repartition: rows of one partition value meet in few tasks, but
     # adaptive execution splits a session that holds a large share of the batch over
     # several writers (one file each) instead of one task writing all of it
@@ -102,4 +119,5 @@ def read_clean_laps(spark: SparkSession, path: str) -> DataFrame:
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Rejected laps with their reason."""
-    return spark.read.schema(STORE).parquet(path).where(F.col("reject_reason").isNotNull())
+    return (spark.read.schema(STORE).parquet(path)
+            .where(F.col("reject_reason").isNotNull() & (F.col("reject_reason") != F.lit(SUPERSEDED))))

@@ -48,3 +48,28 @@ def test_upsert_rerun_leaves_table_unchanged_and_cut_does_not_matter(spark):
     once = _rows(lap_versions.read_lap_versions(spark, store))
     lap_versions.merge_deliveries(late, store, "b")
     assert _rows(lap_versions.read_lap_versions(spark, store)) == once == first
+
+
+def test_lap_moved_to_other_session_keeps_one_row(spark):
+    from pitlane.sources.tables import LAPS, RESULTS, SCHEDULE
+    t0 = datetime(2024, 5, 4, 14, 0)
+
+    def lap(lap_id, session, ms, minute):
+        return (lap_id, 10, session, "AAA", "1", 1, ms, 30000, 30000, 30000, None, None, True, "SOFT",
+                t0.replace(minute=minute))
+
+    # made up for the test: lap 1 is the only qualifying lap, then a correction files it under the race
+    first = spark.createDataFrame([lap(1, "Q", 90000, 1), lap(2, "R", 95000, 2)], LAPS)
+    later = spark.createDataFrame([lap(1, "R", 91000, 9)], LAPS)
+    schedule = spark.createDataFrame([(10, "F1", 2024, 5, 1, "Test GP", "May 4", "14:00", 0.0, 0.0)], SCHEDULE)
+    results = spark.createDataFrame([], RESULTS)
+    store = tempfile.mkdtemp(prefix="ingest-moved-")
+    lap_store.merge_laps(first, results, schedule, store)
+    lap_store.merge_laps(later, results, schedule, store)
+    clean = lap_store.read_clean_laps(spark, store).collect()
+    assert sorted((r.lap_id, r.session_type, r.lap_s) for r in clean) == [(1, "R", 91.0), (2, "R", 95.0)]
+    assert lap_store.read_quarantine(spark, store).count() == 0
+    # replaying the correction changes nothing
+    lap_store.merge_laps(later, results, schedule, store)
+    assert sorted((r.lap_id, r.session_type) for r in lap_store.read_clean_laps(spark, store).collect()) == \
+        [(1, "R"), (2, "R")]
