@@ -143,8 +143,8 @@ def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", int
     @F.pandas_udf("lang string, score double, languages array<string>")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            parts = [_predict(part.tolist(), shared.value) for part in slices(batch, limit)]
-            yield pd.concat(parts, ignore_index=True) if parts else _predict([], shared.value)
+            for part in slices(batch, limit):
+                yield _predict(part.tolist(), shared.value)
 
     return docs.withColumn(into, predict(F.col(text)))
 

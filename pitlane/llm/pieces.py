@@ -26,7 +26,8 @@ from pitlane.runtime import ship_library
 
 SPACE = "▁"
 NO_PAIR = np.iinfo(np.int64).max
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
+SLOTS = 1 << 20
 
 codecs.register_error("piece_bytes", lambda e: ("�", e.start + 1))
 
@@ -63,10 +64,7 @@ class PieceVocabulary:
                 if left is not None and right is not None:
                     keys.append(left * self.stride + right)
                     merged.append(i)
-        order = np.argsort(keys)
-        self.keys = np.array(keys, dtype=np.int64)[order]
-        self.merged = np.array(merged, dtype=np.int64)[order]
-        self.ranks = rank[self.merged].astype(np.int64)
+        self._index(np.array(keys, np.int64), np.array(merged, np.int64), rank)
         inner = any(SPACE in p.lstrip(SPACE) for p in symbols)
         # among spaces alone the leftmost pair grows to the longest piece before the next pair starts
         longest = max(len(p) for p in symbols if not p.strip(SPACE)) if SPACE in symbols else 1
@@ -79,24 +77,44 @@ class PieceVocabulary:
         self.met: dict[str, int] = {}
         self.start, self.size, self.ids = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.int32)
 
+    def _index(self, keys: np.ndarray, merged: np.ndarray, rank: np.ndarray) -> None:
+        """Put each pair into the first free slot at or after its hash, and note how far any had to go."""
+        self.keys, self.merged, self.ranks = np.full(SLOTS, -2), np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int64)
+        self.steps, left, home = 0, np.arange(len(keys)), self._slot(keys)
+        while len(left):
+            slot, first = np.unique((home[left] + self.steps) % SLOTS, return_index=True)
+            free = self.keys[slot] == -2
+            slot, own = slot[free], left[first[free]]
+            self.keys[slot], self.merged[slot], self.ranks[slot] = keys[own], merged[own], rank[merged[own]]
+            left = np.setdiff1d(left, own)
+            self.steps += 1
+
+    @staticmethod
+    def _slot(key: np.ndarray) -> np.ndarray:
+        return (key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(44)).astype(np.int64)
+
     def _pairs(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged piece of symbol pairs; a negative symbol has no pair."""
         key = np.where((left < 0) | (right < 0), -1, left * self.stride + right)
-        at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
-        found = self.keys[at] == key
-        return np.where(found, self.ranks[at], NO_PAIR), self.merged[at]
+        at = self._slot(key)
+        for _ in range(self.steps - 1):
+            other = np.flatnonzero((self.keys[at] != key) & (self.keys[at] != -2))
+            if not len(other):
+                break
+            at[other] = (at[other] + 1) % SLOTS
+        return np.where(self.keys[at] == key, self.ranks[at], NO_PAIR), self.merged[at]
 
     def _merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Piece ids of the words, end to end, and how many each word has."""
         size = np.fromiter(map(len, words), np.int64, len(words))
         symbol = self.symbol_of[np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)]
         word = np.repeat(np.arange(len(words)), size)
+        after = self._next(word, symbol)
+        rank, merged = self._pairs(symbol, after)
         done: list[tuple[np.ndarray, np.ndarray]] = [(word[:0], symbol[:0])]
         while len(word):
             first = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             length = np.diff(np.r_[first, len(word)])
-            after = np.r_[np.where(word[1:] == word[:-1], symbol[1:], -1), -1]
-            rank, merged = self._pairs(symbol, after)
             best = np.repeat(np.minimum.reduceat(rank, first), length)
             over = best == NO_PAIR
             done.append((word[over], symbol[over]))
@@ -106,14 +124,22 @@ class PieceVocabulary:
             run = np.maximum.accumulate(np.where(hit & ~np.r_[False, hit[:-1]], index, 0))
             hit &= (index - run) % 2 == 0
             at = np.flatnonzero(hit)
-            stay = ~over
+            stay, new = ~over, np.zeros(len(word), bool)
             if len(at):
                 at = at[self._undisturbed(at, hit, symbol, after, rank, merged, word, first, length)]
                 symbol[at] = merged[at]
                 stay[at + 1] = False
-            symbol, word = symbol[stay], word[stay]
+                new[at] = new[np.maximum(at - 1, 0)] = True
+            symbol, word, rank, merged, new = (x[stay] for x in (symbol, word, rank, merged, new))
+            after = self._next(word, symbol)
+            rank[new], merged[new] = self._pairs(symbol[new], after[new])
         return self._ids(np.concatenate([w for w, _ in done]), np.concatenate([s for _, s in done]), len(words))
 
+    @staticmethod
+    def _next(word: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """Each symbol's right neighbour in its word, or -1."""
+        return np.r_[np.where(word[1:] == word[:-1], symbol[1:], -1), np.full(min(len(word), 1), -1)]
+
     def _undisturbed(self, at, hit, symbol, after, rank, merged, word, first, length) -> np.ndarray:
         """Which merges come before any that makes a pair of equal or better rank in its word.
 
@@ -187,11 +213,9 @@ def with_pieces(docs: DataFrame, model: bytes, text: str = "text", into: str = "
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         vocabulary = PieceVocabulary(shared.value)
         for batch in batches:
-            parts = []
             for part in slices(batch):
                 ids = vocabulary.encode(part.tolist())
-                parts.append(pd.DataFrame({"ids": ids, "decoded": list(map(vocabulary.decode, ids))}))
-            yield pd.concat(parts, ignore_index=True) if parts else pd.DataFrame({"ids": [], "decoded": []})
+                yield pd.DataFrame({"ids": ids, "decoded": list(map(vocabulary.decode, ids))})
 
     return docs.withColumn(into, encode(F.col(text)))
 

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 1_000_000
 
 
 def read(spark: SparkSession, root: str, table: str) -> DataFrame:
