@@ -42,8 +42,8 @@ def lap_quality_report(laps: DataFrame, late_after_hours: float = 6.0) -> DataFr
             .agg(F.count_if(F.col("recorded_at") > F.col("_first") + limit).alias("late_rows")))
     return (counts.join(missing, session, "left").join(late, session, "left")
             .select(*session, "rows", "laps", (F.col("rows") - F.col("_distinct")).alias("exact_repeats"),
-                    "corrected_laps", "null_lap_time", "null_sector", "null_driver", "inaccurate",
-                    "null_compound", "late_rows"))
+                    "corrected_laps", *[F.coalesce(c, F.lit(0)).alias(c) for c in missing.columns if c not in session],
+                    "late_rows"))
 
 
 def round_coverage(schedule: DataFrame, laps: DataFrame) -> DataFrame:
@@ -87,8 +87,8 @@ def dimension_key_check(schedule: DataFrame, roster: DataFrame, team_points: Dat
 def assert_unique_keys(report: DataFrame) -> DataFrame:
     """Fail the job with a message if the key report has any row; otherwise return it.
 
-    The check runs inside the plan (``raise_error``), so no key list is collected.
+    The check is a filter (``raise_error``), so no key list is collected and no action skips it.
     """
     msg = F.concat(F.lit("duplicate dimension key: "), F.col("table_name"), F.lit(" "),
                    F.col("key_name"), F.lit("="), F.col("key_value"))
-    return report.withColumn("rows", F.when(F.col("rows") > 1, F.raise_error(msg)).otherwise(F.col("rows")))
+    return report.where(F.when(F.col("rows") > 1, F.raise_error(msg).cast("boolean")).otherwise(True))

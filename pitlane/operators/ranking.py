@@ -49,8 +49,12 @@ def dnf_masked_results(pred: DataFrame, value: str = "pred_s", q: str = "q") ->
 
 def podium(pred: DataFrame, k: int = 3, exclude_dnf: bool = True, by: list[str] | None = None,
            value: str = "pred_s") -> DataFrame:
-    """Best ``k`` predicted finishers per race (and model), optionally leaving DNFs out."""
+    """Best ``k`` predicted finishers per race (and model), optionally leaving DNFs out.
+
+    An entrant without a prediction gets no place.
+    """
     by = ["race_id"] if by is None else by
-    rows = pred.where(~F.col("is_dnf")) if exclude_dnf else pred
+    rows = pred.where(F.col(value).isNotNull())
+    rows = rows.where(~F.col("is_dnf")) if exclude_dnf else rows
     w = _order(by, F.col(value).asc_nulls_last(), F.col("driver").asc(), F.col("entry_id").asc())
     return rows.withColumn("place", F.row_number().over(w).cast("int")).where(F.col("place") <= k)

@@ -18,6 +18,21 @@ def race_start_times(schedule: DataFrame, default_time: str = "06:00") -> DataFr
                            race_start_ts("season", "date_text", "time_text", default_time).alias("race_start"))
 
 
+def race_start_times_local(schedule: DataFrame, venue_zones: DataFrame) -> DataFrame:
+    """Start of every race in UTC and on the clock of its venue, with that clock's offset in minutes.
+
+    The calendar's times are UTC. A zone counts if Java knows its name; without one, or without
+    a date, the local time is null.
+    """
+    known = list(schedule.sparkSession._jvm.java.time.ZoneId.getAvailableZoneIds())
+    name = F.regexp_replace("time_zone", r"^\s+|\s+$", "")
+    zones = venue_zones.select("venue_id", F.when(name.isin(known), name).alias("time_zone"))
+    starts = schedule.join(zones, "venue_id", "left").select(
+        "race_id", "time_zone", race_start_ts("season", "date_text", "time_text", "06:00").alias("start_utc"))
+    return starts.withColumn("start_local", F.convert_timezone(F.lit("UTC"), F.col("time_zone"), F.col("start_utc"))).withColumn(
+        "utc_offset_min", F.expr("CAST(CAST(start_local - start_utc AS INTERVAL MINUTE) AS INT)"))
+
+
 def latest_payloads(payloads: DataFrame) -> DataFrame:
     """The reply with the latest ``fetched_at`` per race (ties: highest ``payload_id``)."""
     best = (payloads.groupBy("race_id")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators import pace as pace_ops
-from pitlane.plans.pace_jobs import read_season_table, write_season_partitions
+from pitlane.plans.pace_jobs import PACE_COLUMNS, read_season_table, write_season_partitions
 from pitlane.runtime import run_folder
 from pitlane.sources import lap_store, lap_versions, pace_files
 from pitlane.sources.tables import Tables
@@ -61,7 +61,9 @@ def refresh_pace(laps: DataFrame, schedule: DataFrame, store: str, upto: datetim
     if touched_rows:
         season_races = races.join(touched, ["series", "season"], "left_semi").select("race_id")
         scope = delivered.join(season_races, "race_id", "left_semi")
-        write_season_partitions(pace_ops.clean_air_pace(scope, schedule), f"{store}/pace")
+        # a season left without clean laps gets a row without a driver, which replaces its old rows
+        fresh = touched.join(pace_ops.clean_air_pace(scope, schedule), ["series", "season"], "left")
+        write_season_partitions(fresh.select(*PACE_COLUMNS), f"{store}/pace")
     mark = delivered.agg(F.max("recorded_at").alias("upto")) if upto is None else \
         spark.createDataFrame([(upto,)], "upto timestamp_ntz")
     mark.write.mode("append").parquet(progress_path)
@@ -83,4 +85,18 @@ def incremental_pace_refresh(spark: SparkSession, root: str, runs: int = 4) -> D
     cutoffs = [epoch + timedelta(microseconds=int(c)) for c in sorted(set(cuts))] + [None]
     for upto in cutoffs:
         refresh_pace(t.laps, t.schedule, store, upto)
-    return read_season_table(spark, f"{store}/pace", pace_files.PACE)
+    return read_season_table(spark, f"{store}/pace", pace_files.PACE).where(F.col("driver").isNotNull())
+
+
+def pace_from_lap_table(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Season clean-air pace from the ingested lap table: drivers recovered, rejected laps left out.
+
+    With ``store``, the table of an earlier :func:`ingest_laps` is read as it is, and no lap is
+    deduplicated again.
+    """
+    t = Tables(spark, root)
+    if store is None:
+        store = f"{run_folder(spark, 'pace_from_lap_table')}/laps"
+        lap_store.merge_laps(t.laps, t.results, t.schedule, store)
+    laps = spark.read.schema(lap_store.STORE).parquet(store).where(F.col("reject_reason").isNull())
+    return pace_ops.clean_air_pace(laps, t.schedule, deduplicated=True)

@@ -80,6 +80,7 @@ def predict_races(t: Tables, preset: Preset) -> tuple[DataFrame, DataFrame]:
     model = "regularized_gbt" if preset.learner == "regularized_gbt" else "gbt"
     pred = predictions(t, preset, [model]).withColumn("q", F.col("qualifying_s"))
     ordered = ranking.dnf_last_order(pred) if preset.dnf_last else ranking.finishing_order(pred)
+    ordered = ordered.withColumn("position", F.when(F.col("pred_s").isNotNull(), F.col("position")))
     err = metrics.error_metrics(_scoped(pred, preset.error_scope), ["race_id"], "label_s", "pred_s")
     return ordered, err
 
@@ -153,12 +154,12 @@ def race_reports(spark: SparkSession, root: str) -> DataFrame:
     params = per_race.DEFAULT_PARAMS["regularized_gbt"]
     doc = (t.schedule.select("race_id", "event_name")
            .join(wx.select("race_id", "race_start", "rain_probability", "temperature_c"), "race_id", "left")
-           .join(podium, "race_id", "inner").join(results, "race_id", "inner")
+           .join(podium, "race_id", "left").join(results, "race_id", "inner")
            .join(err.select("race_id", "mae", "accuracy"), "race_id", "left")
            .select("race_id", "event_name",
                    F.struct(F.col("event_name").alias("race"), F.col("race_start").cast("string").alias("date"),
                             F.struct("rain_probability", "temperature_c").alias("weather"),
-                            "podium", "results",
+                            F.coalesce("podium", F.array()).alias("podium"), "results",
                             round_half_even("mae", 3).alias("mae"), round_half_even("accuracy", 2).alias("accuracy"),
                             F.lit(params["trees"]).alias("trees"),
                             F.lit(params["rate"]).alias("learning_rate")).alias("report")))

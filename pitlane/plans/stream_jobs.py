@@ -16,12 +16,20 @@ from pitlane.sources.tables import Tables
 from pitlane.streaming import live
 from pitlane.streaming.ingest import lap_stream, start_lap_ingest
 
+FILES_PER_BATCH = 64
+
+
+def delivered_laps(spark: SparkSession, root: str) -> DataFrame:
+    """The lap feed as a stream, whether its table is one file or a folder of part files."""
+    # a stream reads a single file only through a pattern
+    return lap_stream(spark, f"{root.rstrip('/')}/[l]aps.parquet", max_files_per_trigger=FILES_PER_BATCH)
+
 
 def stream_lap_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Ingest lap deliveries as a stream into the clean lap table and return the table."""
     t = Tables(spark, root)
     out = run_folder(spark, "stream_lap_ingest")
-    q = start_lap_ingest(lap_stream(spark, root, "laps.parquet", 1), t.results, t.schedule,
+    q = start_lap_ingest(delivered_laps(spark, root), t.results, t.schedule,
                          f"{out}/laps", f"{out}/_checkpoint")
     q.awaitTermination()
     clean = spark.read.schema(lap_store.STORE).parquet(f"{out}/laps").where(F.col("reject_reason").isNull())
@@ -30,7 +38,7 @@ def stream_lap_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _board(spark: SparkSession, root: str, name: str, keys: list[str], summarize) -> DataFrame:
-    return live.run_board(spark, lap_stream(spark, root, "laps.parquet", 1), name, keys, summarize)
+    return live.run_board(spark, delivered_laps(spark, root), name, keys, summarize)
 
 
 def live_driver_pace(spark: SparkSession, root: str) -> DataFrame:

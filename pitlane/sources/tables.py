@@ -92,6 +92,11 @@ VENUES = T.StructType([
     T.StructField("length_km", T.DoubleType()),
 ])
 
+VENUE_ZONES = T.StructType([
+    T.StructField("venue_id", T.LongType()),
+    T.StructField("time_zone", T.StringType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "laps": LAPS,
     "results": RESULTS,
@@ -101,6 +106,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "team_points": TEAM_POINTS,
     "forecast_payloads": FORECAST_PAYLOADS,
     "venues": VENUES,
+    "venue_zones": VENUE_ZONES,
 }
 
 
