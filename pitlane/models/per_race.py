@@ -7,14 +7,15 @@ prediction plus the race's model importances (normalized split gains for boosted
 trees, absolute coefficients for ridge) and permutation importances (mean drop in R²
 over seeded shuffles of one feature among all labeled entrants).
 
-A race without labeled training rows gets null predictions instead of failing the batch.
+A race without labeled training rows, or without any qualifying time, gets null
+predictions instead of failing the batch.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,20 +37,22 @@ OUT = T.StructType([
     T.StructField("pred_s", T.DoubleType()),
     T.StructField("importance", T.ArrayType(T.DoubleType())),
     T.StructField("perm_importance", T.ArrayType(T.DoubleType())),
+    T.StructField("gains", T.ArrayType(T.DoubleType())),
+    T.StructField("splits", T.ArrayType(T.LongType())),
 ])
 
 
 def _fit(model: str, params: dict, Xtr: np.ndarray, ytr: np.ndarray):
-    """Fitted predictor and its importances for one learner."""
+    """Fitted predictor, its importances, and the gains and numbers of a boosted model's splits."""
     if model == "ridge":
         b, w = sl.ridge_fit(Xtr, ytr, params["alpha"])
-        return (lambda X: b + X @ w), np.abs(w)
+        return (lambda X: b + X @ w), np.abs(w), None, None
     if model in ("gbt", "regularized_gbt"):
         m = sl.boost_fit(Xtr, ytr, params["trees"], params["rate"], params["depth"], params["l2"])
-        return m.predict, m.importance
+        return m.predict, m.importance, m.gains, m.splits
     if model == "svr":
         m = sl.svr_fit(sl.standardize_from(Xtr, Xtr), ytr, params["C"], params["gamma"], params["eps"])
-        return (lambda X: m.predict(sl.standardize_from(Xtr, X))), None
+        return (lambda X: m.predict(sl.standardize_from(Xtr, X))), None, None, None
     raise ValueError(f"unknown learner {model}")
 
 
@@ -85,10 +88,10 @@ def _race_fn(models: list[str], params: dict, repeats: int, seed: int, features:
         train = labeled & ~pdf["is_test"].to_numpy(dtype=bool)
         out = []
         for model in models:
-            if train.sum() == 0:
-                preds, imp, perm = np.full(len(pdf), np.nan), None, None
+            if not train.any() or np.isnan(X).any():
+                preds, imp, perm, gains, splits = np.full(len(pdf), np.nan), None, None, None, None
             else:
-                predict, imp = _fit(model, params[model], X[train], y[train])
+                predict, imp, gains, splits = _fit(model, params[model], X[train], y[train])
                 preds = predict(X)
                 rng = np.random.default_rng([seed, race])
                 perm = _permutation(predict, X[labeled], y[labeled], repeats, rng)
@@ -97,6 +100,7 @@ def _race_fn(models: list[str], params: dict, repeats: int, seed: int, features:
                 "pred_s": preds,
                 "importance": [None if imp is None else [float(v) for v in imp]] * len(pdf),
                 "perm_importance": [perm] * len(pdf),
+                "gains": [gains] * len(pdf), "splits": [splits] * len(pdf),
             }))
         return pd.concat(out, ignore_index=True)
     return fit_race
@@ -123,3 +127,19 @@ def importance_table(fits: DataFrame, column: str = "importance", feature_cols:
                 .groupBy("race_id", "model").agg(F.first(column).alias("_imp")))
     return per_race.select("race_id", "model",
                            F.inline(F.arrays_zip(names.alias("feature"), F.col("_imp").alias("importance"))))
+
+
+def mean_gain_table(fits: DataFrame, feature_cols: list[str] | None = None) -> DataFrame:
+    """One row per race, boosted model and feature: splits, their total gain, and the share of mean gains.
+
+    A feature's importance is its gain per split, scaled so that a race's importances sum
+    to 1; a feature that no tree splits on has 0.
+    """
+    names = F.array(*[F.lit(c) for c in (feature_cols or FEATURES)])
+    one = (fits.where(F.col("gains").isNotNull()).groupBy("race_id", "model")
+           .agg(F.first(F.struct("gains", "splits")).alias("_m")))
+    rows = one.select("race_id", "model", F.inline(F.arrays_zip(
+        names.alias("feature"), F.col("_m.splits").alias("splits"), F.col("_m.gains").alias("total_gain"))))
+    mean = F.coalesce(F.try_divide("total_gain", "splits"), F.lit(0.0))
+    total = F.sum(mean).over(Window.partitionBy("race_id", "model"))  # as many rows as there are features
+    return rows.withColumn("importance", F.coalesce(F.try_divide(mean, total), F.lit(0.0)))

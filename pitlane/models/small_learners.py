@@ -88,8 +88,10 @@ def _best_split(X, g, h, l2):
 
 
 def fit_tree(X: np.ndarray, g: np.ndarray, h: np.ndarray, depth: int, l2: float,
-             importance: np.ndarray, leaf_of: np.ndarray | None = None) -> Tree:
-    """Grow one regression tree on gradients ``g`` and hessians ``h``; adds split gains to ``importance``.
+             gains: np.ndarray, splits: np.ndarray, leaf_of: np.ndarray | None = None) -> Tree:
+    """Grow one regression tree on gradients ``g`` and hessians ``h``.
+
+    Each split adds its gain to ``gains`` and one to ``splits`` at its feature.
 
     When ``leaf_of`` is given it receives, per row of ``X``, the value of the leaf the
     row ends in, so boosting needs no separate scoring pass over its training rows.
@@ -104,7 +106,8 @@ def fit_tree(X: np.ndarray, g: np.ndarray, h: np.ndarray, depth: int, l2: float,
         if level < depth and len(rows) >= 2:
             gain, f, thr = _best_split(X[rows], g[rows], h[rows], l2)
             if f >= 0:
-                importance[f] += gain
+                gains[f] += gain
+                splits[f] += 1
                 mask = X[rows, f] <= thr
                 tree.feature[node], tree.threshold[node] = f, float(thr)
                 tree.left[node] = grow(rows[mask], level + 1)
@@ -123,7 +126,14 @@ class Boosted:
     base: float
     rate: float
     trees: list
-    importance: np.ndarray
+    gains: np.ndarray
+    splits: np.ndarray
+
+    @property
+    def importance(self) -> np.ndarray:
+        """Each feature's share of all split gains (zeros without a split)."""
+        total = self.gains.sum()
+        return self.gains / total if total > 0 else self.gains
 
     def predict(self, X: np.ndarray) -> np.ndarray:
         out = np.full(len(X), self.base)
@@ -134,19 +144,18 @@ class Boosted:
 
 def boost_fit(X: np.ndarray, y: np.ndarray, trees: int = 100, rate: float = 0.05, depth: int = 3,
               l2: float = 0.0) -> Boosted:
-    """Squared-error boosting from the label mean; importances are normalized split gains."""
+    """Squared-error boosting from the label mean."""
     base = float(y.mean())
     pred = np.full(len(y), base)
-    imp = np.zeros(X.shape[1])
+    gains, splits = np.zeros(X.shape[1]), np.zeros(X.shape[1], dtype=int)
     fitted = []
     h = np.ones(len(y))
     leaf = np.empty(len(y))
     for _ in range(trees):
-        t = fit_tree(X, pred - y, h, depth, l2, imp, leaf)
+        t = fit_tree(X, pred - y, h, depth, l2, gains, splits, leaf)
         fitted.append(t)
         pred = pred + rate * leaf
-    total = imp.sum()
-    return Boosted(base, rate, fitted, imp / total if total > 0 else imp)
+    return Boosted(base, rate, fitted, gains, splits)
 
 
 # ---------------------------------------------------------------- support-vector regression

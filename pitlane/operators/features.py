@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pitlane.operators import pace as pace_ops
 from pitlane.operators import qualifying as q_ops
 from pitlane.operators import teams, weather
-from pitlane.runtime import materialize
 
 FEATURES = ["qualifying_s", "rain_probability", "temperature_c", "team_score", "clean_air_pace_s"]
 
@@ -43,20 +42,28 @@ PRESETS = {
 }
 
 
-def impute_median(df: DataFrame, cols: list[str], by: str = "race_id", approximate: bool = False) -> DataFrame:
-    """Fill nulls with the group's median (exact, or a sketch for very large groups); all-null gives 0."""
+def impute_median(df: DataFrame, cols: list[str], by: str = "race_id", approximate: bool = False,
+                  keep_empty: tuple[str, ...] = ()) -> DataFrame:
+    """Fill nulls with the group's median (exact, or a sketch for very large groups).
+
+    A group without any value gets 0, or stays null in the columns of ``keep_empty``.
+    """
     med = (lambda c: F.percentile_approx(c, 0.5, 10000)) if approximate else F.median
     stats = df.groupBy(by).agg(*[med(c).alias(f"_med_{c}") for c in cols])
     out = df.join(stats, by, "left")
     for c in cols:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_med_{c}"), F.lit(0.0)))
+        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_med_{c}"), F.lit(None if c in keep_empty else 0.0)))
     return out.drop(*[f"_med_{c}" for c in cols])
 
 
-def race_features(laps: DataFrame, results: DataFrame, entries: DataFrame, schedule: DataFrame,
+def race_features(history: DataFrame, results: DataFrame, entries: DataFrame, schedule: DataFrame,
                   roster: DataFrame, team_points: DataFrame, payloads: DataFrame, preset: Preset,
                   season_offset: int = 1, rain_threshold: float = 0.75) -> DataFrame:
-    """Feature and label table: one row per valid entry of every race."""
+    """Feature and label table: one row per valid entry of every race.
+
+    ``history`` holds the newest row of every lap. In a race that timed nobody in
+    qualifying, ``qualifying_s`` stays null, so that no model takes it for a time.
+    """
     sched = schedule.select("race_id", "series", "season", "round", "event_name")
     penalized = q_ops.dnf_penalty(q_ops.parse_entries(entries))
     if preset.forecast == "exact":
@@ -64,7 +71,6 @@ def race_features(laps: DataFrame, results: DataFrame, entries: DataFrame, sched
     else:
         wx = weather.race_weather_nearest(schedule, payloads)
     hist_races = q_ops.history_races(schedule, season_offset)
-    history = materialize(pace_ops.newest_history_laps(laps))
     summary = q_ops.sector_summary(history, "Q", deduplicated=True).select(
         F.col("race_id").alias("history_race_id"), "driver", "total_sector_s", F.col("mean_lap_s").alias("label_s"))
     prev = F.col("season") + season_offset
@@ -86,6 +92,6 @@ def race_features(laps: DataFrame, results: DataFrame, entries: DataFrame, sched
     rows = rows.withColumn("qualifying_s", F.when(F.col("rain_probability") >= rain_threshold,
                                                   F.col("qualifying_s") * factor)
                            .otherwise(F.col("qualifying_s")))
-    return impute_median(rows, FEATURES).select(
+    return impute_median(rows, FEATURES, keep_empty=("qualifying_s",)).select(
         "race_id", "series", "season", "round", "event_name", "entry_id", "driver", "team", "entry_order",
         "is_dnf", *FEATURES, "total_sector_s", "label_s")

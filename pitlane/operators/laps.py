@@ -61,13 +61,15 @@ def clean_laps(quick: DataFrame) -> DataFrame:
                        & F.col("is_accurate"))
 
 
-def quick_clean_race_laps(laps: DataFrame) -> DataFrame:
+def quick_clean_race_laps(laps: DataFrame, deduplicated: bool = False) -> DataFrame:
     """Race laps that count toward clean-air pace, with lap and fastest-lap seconds.
 
-    Null drivers are kept here; pace tables drop them.
+    Null drivers are kept here; pace tables drop them. ``deduplicated=True`` means that
+    ``laps`` already holds one newest row per lap.
     """
-    latest = latest_laps(laps, ["race_id", "session_type", "driver", "driver_number", "lap_number",
-                                "lap_time_ms", "pit_in_ms", "pit_out_ms", "is_accurate"])
+    latest = laps if deduplicated else latest_laps(
+        laps, ["race_id", "session_type", "driver", "driver_number", "lap_number", "lap_time_ms", "pit_in_ms",
+               "pit_out_ms", "is_accurate"])
     quick = quick_laps(session_laps(latest, "R"))
     return (clean_laps(quick)
             .select("lap_id", "race_id", "driver", "driver_number", "lap_number",
@@ -82,16 +84,10 @@ def flag_wet_laps(quick: DataFrame, slow_s: float | None = 110.0) -> DataFrame:
     })
 
 
-def quick_race_laps(laps: DataFrame, columns: list[str]) -> DataFrame:
-    """Latest-version quick race laps carrying ``columns`` (plus the ones quick needs)."""
-    need = ["race_id", "session_type", "lap_time_ms"] + [c for c in columns
-                                                         if c not in ("race_id", "session_type", "lap_time_ms")]
-    return quick_laps(session_laps(latest_laps(laps, need), "R"))
-
-
-def wet_lap_flags(laps: DataFrame, slow_s: float | None = 110.0) -> DataFrame:
+def wet_lap_flags(laps: DataFrame, slow_s: float | None = 110.0, deduplicated: bool = False) -> DataFrame:
     """Every quick race lap marked wet or dry, with the reason."""
-    quick = quick_race_laps(laps, ["driver_number", "compound"])
-    return (flag_wet_laps(quick, slow_s)
+    latest = laps if deduplicated else latest_laps(
+        laps, ["race_id", "session_type", "lap_time_ms", "driver_number", "compound"])
+    return (flag_wet_laps(quick_laps(session_laps(latest, "R")), slow_s)
             .select("lap_id", "race_id", "driver_number", "compound",
                     ms_to_s("lap_time_ms").alias("lap_s"), "is_wet", "reason"))

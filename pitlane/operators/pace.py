@@ -17,7 +17,7 @@ from pitlane.functions.columns import is_wet_lap, ms_to_s
 from pitlane.operators.laps import clean_laps, latest_laps, quick_laps, session_laps
 
 # Lap columns the season tables and qualifying summaries read.
-HISTORY_COLUMNS = ["race_id", "session_type", "driver", "driver_number", "lap_time_ms", "sector1_ms",
+HISTORY_COLUMNS = ["race_id", "session_type", "driver", "driver_number", "lap_number", "lap_time_ms", "sector1_ms",
                    "sector2_ms", "sector3_ms", "pit_in_ms", "pit_out_ms", "is_accurate", "compound"]
 
 SEASON = ["series", "season"]
@@ -45,11 +45,14 @@ def season_clean_pace(clean: DataFrame, schedule: DataFrame) -> DataFrame:
     pooled = (with_season(clean.where(F.col("driver").isNotNull())
                           .select("race_id", "driver", "lap_time_ms"), schedule)
               .groupBy(*SEASON_DRIVER)
-              .agg(F.sum("lap_time_ms").alias("_sum_ms"), F.count("lap_time_ms").alias("laps")))
-    pace = pooled.select(*SEASON_DRIVER, (F.col("_sum_ms") / F.col("laps") / 1000.0).alias("clean_air_pace_s"),
-                         "laps")
-    return rank_by_pace(pace).select(*SEASON_DRIVER, "clean_air_pace_s", "laps",
-                                     F.col("pace_rank").cast("int"))
+              .agg(F.sum("lap_time_ms").alias("sum_ms"), F.count("lap_time_ms").alias("laps")))
+    return mean_pace(pooled, SEASON)
+
+
+def mean_pace(totals: DataFrame, by: list[str]) -> DataFrame:
+    """Mean lap and pace rank per driver within each ``by`` group, from ``sum_ms`` over ``laps``."""
+    pace = totals.select(*by, "driver", (F.col("sum_ms") / F.col("laps") / 1000.0).alias("clean_air_pace_s"), "laps")
+    return rank_by_pace(pace, by=by).withColumn("pace_rank", F.col("pace_rank").cast("int"))
 
 
 def clean_air_pace(laps: DataFrame, schedule: DataFrame, deduplicated: bool = False) -> DataFrame:
@@ -92,20 +95,22 @@ def race_wet_stats(laps: DataFrame, results: DataFrame, slow_s: float | None = 1
         F.col("wet_ms"), F.col("dry_ms"))
 
 
-def wet_scores(totals: DataFrame, dnf_rate: float = 0.02, eps: float = 0.001) -> DataFrame:
+def wet_scores(totals: DataFrame, dnf_rate: float = 0.02, eps: float = 0.001,
+               by: list[str] | None = None) -> DataFrame:
     """Experience, performance and normalized wet factor from season totals.
 
     ``exp_score = 1 + log10(1 + n_wet)``, ``perf_score = mean_wet / mean_dry``,
     ``raw = exp_score * perf_score * (1 + dnf_rate * dnf_count)``; the factor is
     ``raw / (M + eps)`` with ``M`` the season's largest raw score when ``M > 0``,
-    else ``raw``. Null propagates.
+    else ``raw``. Null propagates. ``by`` names the columns of a season.
     """
+    by = SEASON if by is None else by
     scored = totals.withColumns({
         "exp_score": 1 + F.log10(1 + F.col("n_wet")),
         "perf_score": F.try_divide(F.col("mean_wet"), F.col("mean_dry")),
     }).withColumn("_raw", F.col("exp_score") * F.col("perf_score") * (1 + dnf_rate * F.col("dnf_count")))
-    season_max = scored.groupBy(*SEASON).agg(F.max("_raw").alias("_max_raw"))
-    return (scored.join(season_max, SEASON, "left")
+    season_max = scored.groupBy(*by).agg(F.max("_raw").alias("_max_raw"))
+    return (scored.join(season_max, by, "left")
             .withColumn("wet_factor_adjusted",
                         F.when(F.col("_max_raw") > 0, F.col("_raw") / (F.col("_max_raw") + eps))
                         .otherwise(F.col("_raw")))
@@ -121,18 +126,21 @@ def wet_pace_factors(laps: DataFrame, results: DataFrame, schedule: DataFrame,
     pooled over laps (count-weighted), null when a side has no laps.
     """
     stats = race_wet_stats(laps, results, slow_s, deduplicated=deduplicated)
-    totals = (with_season(stats, schedule)
-              .groupBy(*SEASON_DRIVER)
-              .agg(F.sum("n_wet").alias("n_wet"), F.sum("n_dry").alias("_n_dry"),
-                   F.sum("wet_ms").alias("_wet_ms"), F.sum("dry_ms").alias("_dry_ms"),
-                   F.sum("dnf").alias("dnf_count"))
-              .select(*SEASON_DRIVER, F.col("n_wet").cast("bigint").alias("n_wet"),
-                      F.try_divide(F.col("_wet_ms"), F.col("n_wet") * 1000.0).alias("mean_wet"),
-                      F.try_divide(F.col("_dry_ms"), F.col("_n_dry") * 1000.0).alias("mean_dry"),
-                      F.col("dnf_count").cast("bigint").alias("dnf_count")))
-    return wet_scores(totals, dnf_rate, eps).select(
-        *SEASON_DRIVER, "n_wet", "mean_wet", "mean_dry", "dnf_count",
-        "exp_score", "perf_score", "wet_factor_adjusted")
+    return wet_factors(with_season(stats, schedule), SEASON, dnf_rate, eps)
+
+
+WET_SUMS = ["n_wet", "n_dry", "wet_ms", "dry_ms", "dnf"]
+
+
+def wet_factors(stats: DataFrame, by: list[str], dnf_rate: float = 0.02, eps: float = 0.001) -> DataFrame:
+    """Wet factor per driver within each ``by`` group, from rows that hold the ``WET_SUMS``."""
+    totals = (stats.groupBy(*by, "driver").agg(*[F.sum(c).alias(c) for c in WET_SUMS])
+              .select(*by, "driver", F.col("n_wet").cast("bigint").alias("n_wet"),
+                      F.try_divide(F.col("wet_ms"), F.col("n_wet") * 1000.0).alias("mean_wet"),
+                      F.try_divide(F.col("dry_ms"), F.col("n_dry") * 1000.0).alias("mean_dry"),
+                      F.col("dnf").cast("bigint").alias("dnf_count")))
+    return wet_scores(totals, dnf_rate, eps, by).select(
+        *by, "driver", "n_wet", "mean_wet", "mean_dry", "dnf_count", "exp_score", "perf_score", "wet_factor_adjusted")
 
 
 def wet_pace_preview(wet_pace: DataFrame, n: int = 5) -> DataFrame:
@@ -142,17 +150,39 @@ def wet_pace_preview(wet_pace: DataFrame, n: int = 5) -> DataFrame:
             .select(*SEASON_DRIVER, "n_wet", "exp_score", "perf_score", "wet_factor_adjusted"))
 
 
-def driver_pace_lookup(pace: DataFrame, wet: DataFrame) -> DataFrame:
-    """One row per (series, season, driver) in either table: pace, rank, wet laps, wet factor."""
-    return (pace.select(*SEASON_DRIVER, "clean_air_pace_s", "pace_rank")
-            .join(wet.select(*SEASON_DRIVER, "n_wet", F.col("wet_factor_adjusted").alias("wet_factor")),
-                  SEASON_DRIVER, "full"))
+def driver_pace_lookup(pace: DataFrame, wet: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """One row per season (or other ``by`` group) and driver in either table: pace, rank, wet laps, wet factor."""
+    keys = SEASON_DRIVER if by is None else [*by, "driver"]
+    return (pace.select(*keys, "clean_air_pace_s", "pace_rank")
+            .join(wet.select(*keys, "n_wet", F.col("wet_factor_adjusted").alias("wet_factor")), keys, "full"))
+
+
+def pace_through_round(history: DataFrame, results: DataFrame, schedule: DataFrame) -> DataFrame:
+    """The pace lookup as it stood after every scheduled round, from newest laps (``history``).
+
+    Laps are summed per round first, so that only a driver's few rows per round, not
+    laps, are carried on to the season's later rounds.
+    """
+    by = [*SEASON, "through_round"]
+    rounds = schedule.select(*SEASON, F.col("round").alias("through_round")).distinct()
+
+    def so_far(per_round: DataFrame) -> DataFrame:
+        return per_round.join(rounds, SEASON).where(F.col("round") <= F.col("through_round"))
+
+    clean = clean_laps(quick_laps(session_laps(history, "R"))).where(F.col("driver").isNotNull())
+    laps = (with_season(clean.select("race_id", "driver", "lap_time_ms"), schedule).groupBy(*SEASON_DRIVER, "round")
+            .agg(F.sum("lap_time_ms").alias("sum_ms"), F.count("lap_time_ms").alias("laps")))
+    pace = mean_pace(so_far(laps).groupBy(*by, "driver").agg(F.sum("sum_ms").alias("sum_ms"),
+                                                             F.sum("laps").alias("laps")), by)
+    wet = (with_season(race_wet_stats(history, results, deduplicated=True), schedule)
+           .groupBy(*SEASON_DRIVER, "round").agg(*[F.sum(c).alias(c) for c in WET_SUMS]))
+    return driver_pace_lookup(pace, wet_factors(so_far(wet), by), by)
 
 
 def newest_history_laps(laps: DataFrame) -> DataFrame:
     """Newest version of every lap with the columns pace, wet and qualifying summaries need.
 
-    Jobs that derive several tables from the feed materialize this once (see
-    :func:`pitlane.runtime.materialize`) and pass ``deduplicated=True`` downstream.
+    Jobs store this once (see :func:`pitlane.plans.history.newest_laps`) and pass
+    ``deduplicated=True`` downstream.
     """
     return latest_laps(laps, HISTORY_COLUMNS)

@@ -2,48 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitlane.functions.columns import key_text
-from pitlane.operators.laps import latest_laps
 
 
 def lap_quality_report(laps: DataFrame, late_after_hours: float = 6.0) -> DataFrame:
     """Per (race_id, session_type): deliveries, repeats, corrections, missing values, late rows.
 
-    Built from three partial aggregations (per full row, per lap, per session) that each
-    shrink the data before the next shuffle, so hot sessions or heavily repeated laps
-    only cost one partial row per task.
+    Rows equal in ``lap_id`` and ``recorded_at`` are copies of one version. They are counted
+    before the shuffle, and all figures come from the versions; only the first delivery of
+    each session needs a second, narrow scan.
     """
     session = ["race_id", "session_type"]
-    cols = laps.columns
-    # distinct full rows, with their multiplicity
-    distinct_rows = laps.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_lap = (distinct_rows.groupBy("lap_id", *session)
-               .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_distinct_rows"),
-                    F.count_distinct("recorded_at").alias("_versions")))
-    counts = (per_lap.groupBy(*session)
-              .agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("laps"),
-                   F.sum("_distinct_rows").alias("_distinct"),
-                   F.count_if(F.col("_versions") > 1).alias("corrected_laps")))
-    latest = latest_laps(laps)
-    missing = (latest.groupBy(*session)
-               .agg(F.count_if(F.col("lap_time_ms").isNull()).alias("null_lap_time"),
-                    F.count_if(F.col("sector1_ms").isNull() | F.col("sector2_ms").isNull()
-                               | F.col("sector3_ms").isNull()).alias("null_sector"),
-                    F.count_if(F.col("driver").isNull()).alias("null_driver"),
-                    F.count_if(~F.col("is_accurate")).alias("inaccurate"),
-                    F.count_if(F.col("compound").isNull()).alias("null_compound")))
+    flags = {
+        "null_lap_time": F.col("lap_time_ms").isNull(),
+        "null_sector": F.col("sector1_ms").isNull() | F.col("sector2_ms").isNull() | F.col("sector3_ms").isNull(),
+        "null_driver": F.col("driver").isNull(),
+        "inaccurate": ~F.col("is_accurate"),
+        "null_compound": F.col("compound").isNull(),
+    }
+    versions = (laps.select("lap_id", *session, "recorded_at", *[f.alias(name) for name, f in flags.items()])
+                .groupBy("lap_id", *session, "recorded_at")
+                .agg(F.count(F.lit(1)).alias("_copies"), *[F.max(name).alias(name) for name in flags]))
+    newest = F.max("recorded_at").over(Window.partitionBy("lap_id"))  # a lap has few versions
     first_seen = laps.groupBy(*session).agg(F.min("recorded_at").alias("_first"))
     limit = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(late_after_hours * 3600.0))
-    late = (laps.select(*session, "recorded_at").join(first_seen, session, "inner")
-            .groupBy(*session)
-            .agg(F.count_if(F.col("recorded_at") > F.col("_first") + limit).alias("late_rows")))
-    return (counts.join(missing, session, "left").join(late, session, "left")
-            .select(*session, "rows", "laps", (F.col("rows") - F.col("_distinct")).alias("exact_repeats"),
-                    "corrected_laps", *[F.coalesce(c, F.lit(0)).alias(c) for c in missing.columns if c not in session],
-                    "late_rows"))
+    late = F.col("recorded_at") > F.col("_first") + limit
+    per_lap = (versions.withColumn("_newest", F.col("recorded_at") == newest).join(first_seen, session)
+               .groupBy("lap_id", *session)
+               .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions"),
+                    F.sum(F.when(late, F.col("_copies")).otherwise(0)).alias("_late"),
+                    *[F.max(F.col("_newest") & F.col(name)).alias(name) for name in flags]))
+    return (per_lap.groupBy(*session)
+            .agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("laps"),
+                 F.sum(F.col("_rows") - F.col("_versions")).alias("exact_repeats"),
+                 F.count_if(F.col("_versions") > 1).alias("corrected_laps"),
+                 *[F.count_if(name).alias(name) for name in flags], F.sum("_late").alias("late_rows")))
 
 
 def round_coverage(schedule: DataFrame, laps: DataFrame) -> DataFrame:

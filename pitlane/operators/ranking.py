@@ -32,6 +32,12 @@ def dnf_last_order(pred: DataFrame, value: str = "pred_s") -> DataFrame:
     return pred.withColumn("position", F.row_number().over(w).cast("int"))
 
 
+def predicted_order(pred: DataFrame, value: str = "pred_s") -> DataFrame:
+    """Position 1.. per race by prediction, DNF rows after all others; null without a prediction."""
+    w = _order(["race_id"], F.col(value).isNull(), F.col("is_dnf"), F.col(value), F.col("driver"), F.col("entry_id"))
+    return pred.withColumn("position", F.when(F.col(value).isNotNull(), F.row_number().over(w)).cast("int"))
+
+
 def format_time(col: str | Column, places: int = 2) -> Column:
     """Seconds rounded half-to-even to ``places`` decimals, shown as the shortest decimal text."""
     return round_half_even(col, places).cast("string")

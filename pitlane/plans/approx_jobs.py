@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from pitlane.operators import approx, teams
 from pitlane.operators.laps import quick_clean_race_laps
 from pitlane.plans.entry_jobs import penalized_entries
+from pitlane.plans.history import newest_laps
 from pitlane.sources.tables import Tables
 
 
 def approx_lap_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile of clean race laps per venue."""
     t = Tables(spark, root)
-    laps = quick_clean_race_laps(t.laps).join(t.schedule.select("race_id", "venue_id"), "race_id", "inner")
+    laps = quick_clean_race_laps(newest_laps(t), deduplicated=True).join(t.schedule.select("race_id", "venue_id"), "race_id", "inner")
     return approx.quantiles_by(laps, ["venue_id"], "lap_s", [0.05, 0.5, 0.95], ["p05", "p50", "p95"])
 
 
@@ -27,7 +28,7 @@ def approx_distinct_drivers(spark: SparkSession, root: str) -> DataFrame:
 def approx_driver_median_lap(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median clean-air lap per driver and series season."""
     t = Tables(spark, root)
-    laps = (quick_clean_race_laps(t.laps).where(F.col("driver").isNotNull())
+    laps = (quick_clean_race_laps(newest_laps(t), deduplicated=True).where(F.col("driver").isNotNull())
             .join(t.schedule.select("race_id", "series", "season"), "race_id", "inner"))
     return approx.quantiles_by(laps, ["series", "season", "driver"], "lap_s", [0.5], ["median_s"])
 

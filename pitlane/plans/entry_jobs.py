@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitlane.operators import pace as pace_ops
 from pitlane.operators import qualifying as q_ops
 from pitlane.operators import splits, teams, weather
+from pitlane.plans.history import newest_laps
 from pitlane.sources.tables import Tables
 
 
@@ -15,14 +16,13 @@ def penalized_entries(t: Tables) -> DataFrame:
     return q_ops.dnf_penalty(q_ops.parse_entries(t.entries))
 
 
-def entrant_rows(t: Tables, history: DataFrame | None = None) -> DataFrame:
-    """Valid entries with penalized qualifying time ``q`` and label ``y`` (mean complete qualifying lap).
+def qualifying_summary(t: Tables) -> DataFrame:
+    return q_ops.sector_summary(newest_laps(t), "Q", deduplicated=True)
 
-    ``history`` is the already deduplicated lap feed when at hand.
-    """
-    summary = q_ops.sector_summary(t.laps, "Q") if history is None else \
-        q_ops.sector_summary(history, "Q", deduplicated=True)
-    return q_ops.entrant_rows(penalized_entries(t), summary)
+
+def entrant_rows(t: Tables) -> DataFrame:
+    """Valid entries with penalized qualifying time ``q`` and label ``y`` (mean complete qualifying lap)."""
+    return q_ops.entrant_rows(penalized_entries(t), qualifying_summary(t))
 
 
 def parse_qualifying_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -37,13 +37,13 @@ def qualifying_dnf_penalty(spark: SparkSession, root: str) -> DataFrame:
 
 def qualifying_sector_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per race and driver: mean sectors, total sector time and mean lap of complete qualifying laps."""
-    return q_ops.sector_summary(Tables(spark, root).laps, "Q")
+    return qualifying_summary(Tables(spark, root))
 
 
 def training_labels(spark: SparkSession, root: str) -> DataFrame:
     """Label per valid entrant from their qualifying laps at the same round a season earlier."""
     t = Tables(spark, root)
-    return q_ops.training_labels(q_ops.parse_entries(t.entries), t.schedule, q_ops.sector_summary(t.laps, "Q"))
+    return q_ops.training_labels(q_ops.parse_entries(t.entries), t.schedule, qualifying_summary(t))
 
 
 def split_train_test(spark: SparkSession, root: str) -> DataFrame:
@@ -96,7 +96,7 @@ def rain_adjusted_qualifying(spark: SparkSession, root: str) -> DataFrame:
     """Qualifying time scaled by last season's wet factor when rain is likely."""
     t = Tables(spark, root)
     rain = weather.race_weather_nearest(t.schedule, t.forecast_payloads)
-    wet = pace_ops.wet_pace_factors(t.laps, t.results, t.schedule)
+    wet = pace_ops.wet_pace_factors(newest_laps(t), t.results, t.schedule, deduplicated=True)
     return (rain_adjust(penalized_entries(t), rain, wet, t.schedule)
             .select("entry_id", "race_id", "driver", "rain_probability", "wet_factor", "adjusted_s"))
 

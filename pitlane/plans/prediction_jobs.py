@@ -16,6 +16,7 @@ from pitlane.models import per_race
 from pitlane.operators import metrics, ranking, splits
 from pitlane.operators.features import FEATURES, PRESETS, Preset, race_features
 from pitlane.operators.weather import race_weather_nearest
+from pitlane.plans.history import newest_laps
 from pitlane.runtime import materialize, run_folder
 from pitlane.sources.tables import Tables
 
@@ -23,7 +24,7 @@ COMPARED = ["ridge", "gbt", "regularized_gbt", "svr"]
 
 
 def features_for(t: Tables, preset: Preset) -> DataFrame:
-    return race_features(t.laps, t.results, t.entries, t.schedule, t.roster, t.team_points,
+    return race_features(newest_laps(t), t.results, t.entries, t.schedule, t.roster, t.team_points,
                          t.forecast_payloads, preset)
 
 

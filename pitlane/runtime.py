@@ -109,6 +109,34 @@ def materialize(df: DataFrame, name: str = "stage", path: str | None = None) ->
     return spark.read.schema(df.schema).parquet(path)
 
 
+def table_state(spark: SparkSession, path: str) -> tuple | None:
+    """Size, file count and change times of a stored table; None where there is none."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(where):
+        return None
+    total = fs.getContentSummary(where)
+    return total.getLength(), total.getFileCount(), tuple(f.getModificationTime() for f in fs.listStatus(where))
+
+
+_STORED: dict[tuple, str] = {}
+
+
+def materialize_once(df: DataFrame, name: str, source: str) -> DataFrame:
+    """Like :func:`materialize`, but one application stores ``df`` once for each state of its ``source`` table.
+
+    ``name`` tells apart the tables made from one source. A stored table that has been
+    removed, or whose source has changed since, is made anew.
+    """
+    spark = df.sparkSession
+    key = (spark.sparkContext.applicationId, name, source, table_state(spark, source))
+    if key not in _STORED or table_state(spark, f"{_STORED[key]}/_SUCCESS") is None:
+        path = run_folder(spark, name)
+        df.write.parquet(path)
+        _STORED[key] = path
+    return spark.read.schema(df.schema).parquet(_STORED[key])
+
+
 def parallelism(spark: SparkSession) -> int:
     """Partition count for stages that must not be coalesced (Python group work)."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

@@ -24,7 +24,7 @@ def test_core_plans_have_no_python_or_cartesian(spark):
     t = Tables(spark, data_dir("sf0.001"))
     plans = [pace.clean_air_pace(t.laps, t.schedule),
              pace.wet_pace_factors(t.laps, t.results, t.schedule),
-             race_features(t.laps, t.results, t.entries, t.schedule, t.roster, t.team_points,
+             race_features(pace.newest_history_laps(t.laps), t.results, t.entries, t.schedule, t.roster, t.team_points,
                            t.forecast_payloads, PRESETS["web"])]
     for df in plans:
         text = _plan(df)
