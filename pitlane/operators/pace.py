@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitlane.functions.columns import is_wet_lap, ms_to_s
+from pitlane.functions.columns import is_wet_lap
 from pitlane.operators.laps import clean_laps, latest_laps, quick_laps, session_laps
 
 # Lap columns the season tables and qualifying summaries read.
