@@ -1,14 +1,17 @@
 """Quality scores that weigh a document's own text with the record of its host and section.
 
-A logistic model on the text gives each document's log-odds of being fit for training. The
-labelled documents of its host and path then shift them, as far as their number allows:
-hosts shrink toward the rate of all documents, paths toward their host, each with a strength
-that the data give (empirical Bayes, method of moments). A site with few labels changes
-little; one without labels changes nothing.
+Labels name one or more tests that a document fit for training passes, such as good writing
+and no abuse. A logistic model for each test judges the text, and their product is its
+probability of being fit. The labelled documents of its host and path then shift it, as far as
+their number allows: hosts shrink toward the rate of all documents, paths toward their host,
+each with a strength that the data give (empirical Bayes, method of moments). A site with few
+labels changes little; one without labels changes nothing.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import mul
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -22,39 +25,55 @@ from pitlane.llm.texts import read
 from pitlane.runtime import materialize
 
 LABELLED_AT_MOST = 50_000
-TELLING_WORDS = 4_000
+TELLING_WORDS = 1_500
+WORDS = r"split(lower(text), '[^\\p{L}]+')"
+#: words and how they begin, as rare words often share a stem
+WITH_STEMS = "concat({0}, transform({0}, w -> left(w, 4)), transform({0}, w -> left(w, 6)))"
 
 
 class QualityModel(NamedTuple):
-    """The text model, the posterior rate of each site, and the rate of all labelled documents."""
+    """The text model with the names of its tests, the posterior rate of each site, and that of all labelled documents."""
 
     text_model: PipelineModel
+    tests: list[str]
     sites: DataFrame
     rate: float
 
 
-def _telling_words(rows: DataFrame) -> list[str]:
-    """The words whose documents differ most from the others in their rate of good ones, by z-score."""
-    n, rate = rows.agg(F.count("*"), F.avg("good")).first()
-    word = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")))
-    z = F.abs(F.avg("good") - rate) * F.sqrt(F.count("*") * n / (n - F.count("*") + 1))
-    return [w for w, _ in rows.select(word.alias("word"), "good").groupBy("word").agg(z.alias("z"))
-            .orderBy(F.desc("z"), "word").limit(TELLING_WORDS).collect()]
+def _telling_words(rows: DataFrame, test: str) -> list[str]:
+    """The words and stems whose documents differ most from the others in how many pass, by z-score."""
+    n, rate = rows.agg(F.count("*"), F.avg(test)).first()
+    word = F.explode(F.array_distinct(F.expr(WITH_STEMS.format("words"))))
+    z = F.abs(F.avg(test) - rate) * F.sqrt(F.count("*") * n / (n - F.count("*") + 1))
+    words = rows.select(test, F.array_distinct(F.expr(WORDS)).alias("words"))
+    return [w for w, _ in words.select(word.alias("word"), test).groupBy("word").agg(z.alias("z")).orderBy(F.desc("z"), "word").limit(TELLING_WORDS).collect()]
 
 
-def _text_pipeline(words: list[str]) -> Pipeline:
-    """Which telling words occur, and the shares of capitals, of unusual signs and of repeated words."""
+def _fit_text_model(rows: DataFrame, tests: list[str]) -> PipelineModel:
+    """Learn each test from the telling words and stems in a text and its shares of capitals, unusual signs and repeated words.
+
+    Where few documents fail (or pass) a test, each of them counts more: by the root of how much rarer they are.
+    """
     signs = r"[\\p{L}\\p{N}\\s.,]"
-    shares = SQLTransformer(statement=f"""
+    features = SQLTransformer(statement=f"""
         SELECT *, 4D * length(regexp_replace(text, '[^\\\\p{{Lu}}]', '')) / greatest(length(text), 1) AS capitals,
                10D * length(regexp_replace(text, '{signs}', '')) / greatest(length(text), 1) AS signs,
-               4D - 4D * size(array_distinct(words)) / size(words) AS repeats
-        FROM (SELECT *, split(lower(text), '[^\\\\p{{L}}]+') AS words FROM __THIS__)""")
+               4D - 4D * size(words) / n_words AS repeats, {WITH_STEMS.format("words")} AS stems
+        FROM (SELECT * EXCEPT (all_words), size(all_words) AS n_words, array_distinct(all_words) AS words
+              FROM (SELECT *, {WORDS} AS all_words FROM __THIS__))""")
+    telling = sorted({w for test in tests for w in _telling_words(rows, test)})
+    rates = rows.agg(*[F.avg(test) for test in tests]).first()
+    for test, rate in zip(tests, rates):
+        rarer = F.when(F.col(test) == 1, 1 - rate).otherwise(rate)
+        rows = rows.withColumn(f"weight_{test}", F.sqrt(F.greatest(rarer, F.lit(1e-6))))
     return Pipeline(stages=[
-        shares,
-        CountVectorizerModel.from_vocabulary(words, inputCol="words", outputCol="telling", binary=True),
+        features,
+        CountVectorizerModel.from_vocabulary(telling, inputCol="stems", outputCol="telling", binary=True),
         VectorAssembler(inputCols=["telling", "capitals", "signs", "repeats"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="good", regParam=0.001, standardization=False, maxIter=60)])
+        *[LogisticRegression(featuresCol="features", labelCol=test, weightCol=f"weight_{test}", regParam=1e-4,
+                             standardization=False, maxIter=60, probabilityCol=f"passes_{test}",
+                             rawPredictionCol=f"raw_{test}", predictionCol=f"likelier_{test}") for test in tests],
+    ]).fit(rows)
 
 
 def _logit(rate: Column) -> Column:
@@ -74,14 +93,16 @@ def _strength(groups: DataFrame, parent: Column) -> float:
 
 def fit_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
                 labelled_at_most: int = LABELLED_AT_MOST) -> QualityModel:
-    """Learn from ``labels(doc_id, good)``; ``good`` is 1 or 0, and rows with a null are left out.
+    """Learn from ``labels``: a ``doc_id`` and one column for each test, 1 if passed, else 0; rows with a null are left out.
 
     The text model sees at most about ``labelled_at_most`` labelled documents, picked by a hash
     of their id; the site records count all of them. Without documents of both kinds
     the text model can't be learnt, and a ``ValueError`` says so.
     """
-    labels = labels.dropna().groupBy("doc_id").agg(F.max("good").cast("double").alias("good"))
-    sites = docs.select("doc_id", host.alias("host"), path.alias("path")).join(labels, "doc_id", "left")
+    tests = [c for c in labels.columns if c != "doc_id"]
+    labels = labels.dropna().groupBy("doc_id").agg(*[F.max(test).cast("double").alias(test) for test in tests])
+    fit = labels.select("doc_id", F.least(*tests, F.lit(1.0)).alias("good"))
+    sites = docs.select("doc_id", host.alias("host"), path.alias("path")).join(fit, "doc_id", "left")
     paths = materialize(sites.groupBy("host", "path").agg(F.count("good").alias("labelled"),
                                                           F.coalesce(F.sum("good"), F.lit(0.0)).alias("good")), "sites")
     n, good = paths.agg(F.sum("labelled"), F.sum("good")).first()
@@ -96,11 +117,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
     prior = _strength(paths, F.col("host_rate"))
     posterior = (F.col("good") + prior * F.col("host_rate")) / (F.col("labelled") + prior)
     known = materialize(paths.select("host", "path", posterior.alias("site_rate")), "site-rates")
-    # bounded by labelled_at_most rows of two numbers
+    # bounded by labelled_at_most rows of a few numbers
     sample = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * min(1, labelled_at_most / n)))
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
-    rows = materialize(rows.select("text", "good"), "labelled-texts")
-    return QualityModel(_text_pipeline(_telling_words(rows)).fit(rows), known, rate)
+    rows = materialize(rows.select("text", *tests), "labelled-texts")
+    return QualityModel(_fit_text_model(rows, tests), tests, known, rate)
 
 
 def with_quality(docs: DataFrame, model: QualityModel, host: Column, path: Column, into: str = "quality") -> DataFrame:
@@ -111,7 +132,9 @@ def with_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colum
     """
     whole = docs.drop(into).select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"),
                                    host.alias("of_host"), path.alias("of_path"))
-    scored = model.text_model.transform(whole).withColumn("odds", vector_to_array("rawPrediction")[1])
+    passes = reduce(mul, [vector_to_array(f"passes_{test}")[1] for test in model.tests])
+    likely = F.least(F.greatest(passes, F.lit(1e-12)), F.lit(1 - 1e-12))
+    scored = model.text_model.transform(whole).withColumn("odds", _logit(likely))
     near = F.col("of_host").eqNullSafe(F.col("host")) & F.col("of_path").eqNullSafe(F.col("path"))
     site = F.coalesce("site_rate", F.lit(model.rate))
     joint = 1 / (1 + F.exp(-(F.col("odds") + _logit(site) - _logit(F.lit(model.rate)))))
@@ -121,8 +144,9 @@ def with_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colum
 
 
 def fit_labels(labels: DataFrame) -> DataFrame:
-    """``good`` is 1 for documents of good quality that are not toxic."""
-    return labels.select("doc_id", ((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)).cast("int").alias("good"))
+    """Two tests: good quality, and no toxic content (a null counts as none)."""
+    return labels.select("doc_id", (F.col("quality") == 1).cast("int").alias("good"),
+                         (F.coalesce("toxic", F.lit(0)) == 0).cast("int").alias("civil"))
 
 
 def scored_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -214,3 +214,16 @@ def test_quality_on_held_out_texts(docs, empty, spark):
     assert site_quality.with_quality(docs, model, *site).count() == 11
     with pytest.raises(ValueError, match="both kinds"):
         site_quality.fit_quality(empty, labels, *site)
+
+
+def test_quality_tests_are_judged_apart(spark):
+    # invented texts: every fifth holds an abusive word made for this test, with changing endings
+    r = random.Random(6)
+    word = lambda: "".join(r.choices(["ba", "du", "fi", "gol", "ken", "mar"], k=3))
+    texts = [" ".join([word() for _ in range(30)] + ([f"zorgu{word()}" for _ in range(4)] if i % 5 == 0 else [])) for i in range(600)]
+    rows = [(i, t if i % 3 else "%% ".join(t.split()), "h", "p") for i, t in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, host string, path string")
+    labels = table.where("doc_id < 400").selectExpr("doc_id", "int(doc_id % 3 > 0) AS good", "int(doc_id % 5 > 0) AS civil")
+    site = F.col("host"), F.col("path")
+    scored = site_quality.with_quality(table, site_quality.fit_quality(table, labels, *site), *site).where("doc_id >= 400")
+    assert scored.where("quality.keep = (doc_id % 3 > 0 AND doc_id % 5 > 0)").count() >= 196
