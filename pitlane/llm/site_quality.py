@@ -14,7 +14,7 @@ from functools import reduce
 from operator import mul
 from typing import NamedTuple
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -40,13 +40,16 @@ class QualityModel(NamedTuple):
     rate: float
 
 
-def _telling_words(rows: DataFrame, test: str) -> list[str]:
-    """The words and stems whose documents differ most from the others in how many pass, by z-score."""
-    n, rate = rows.agg(F.count("*"), F.avg(test)).first()
-    word = F.explode(F.array_distinct(F.expr(WITH_STEMS.format("words"))))
-    z = F.abs(F.avg(test) - rate) * F.sqrt(F.count("*") * n / (n - F.count("*") + 1))
-    words = rows.select(test, F.array_distinct(F.expr(WORDS)).alias("words"))
-    return [w for w, _ in words.select(word.alias("word"), test).groupBy("word").agg(z.alias("z")).orderBy(F.desc("z"), "word").limit(TELLING_WORDS).collect()]
+def _telling_words(rows: DataFrame, tests: list[str]) -> list[str]:
+    """For each test, the words and stems whose documents differ most from the others in how many pass, by z-score."""
+    n, *rates = rows.agg(F.count("*"), *[F.avg(test) for test in tests]).first()
+    words = rows.select(*tests, F.array_distinct(F.expr(WORDS)).alias("words"))
+    words = words.select(*tests, F.explode(F.array_distinct(F.expr(WITH_STEMS.format("words")))).alias("word"))
+    weight = F.sqrt(F.count("*") * n / (n - F.count("*") + 1))
+    scores = materialize(words.groupBy("word").agg(*[(F.abs(F.avg(test) - rate) * weight).alias(test)
+                                                     for test, rate in zip(tests, rates)]), "telling-words")
+    return sorted({w for test in tests
+                   for w, in scores.orderBy(F.desc(test), "word").limit(TELLING_WORDS).select("word").collect()})
 
 
 def _fit_text_model(rows: DataFrame, tests: list[str]) -> PipelineModel:
@@ -55,25 +58,26 @@ def _fit_text_model(rows: DataFrame, tests: list[str]) -> PipelineModel:
     Where few documents fail (or pass) a test, each of them counts more: by the root of how much rarer they are.
     """
     signs = r"[\\p{L}\\p{N}\\s.,]"
-    features = SQLTransformer(statement=f"""
+    shares = SQLTransformer(statement=f"""
         SELECT *, 4D * length(regexp_replace(text, '[^\\\\p{{Lu}}]', '')) / greatest(length(text), 1) AS capitals,
                10D * length(regexp_replace(text, '{signs}', '')) / greatest(length(text), 1) AS signs,
                4D - 4D * size(words) / n_words AS repeats, {WITH_STEMS.format("words")} AS stems
         FROM (SELECT * EXCEPT (all_words), size(all_words) AS n_words, array_distinct(all_words) AS words
               FROM (SELECT *, {WORDS} AS all_words FROM __THIS__))""")
-    telling = sorted({w for test in tests for w in _telling_words(rows, test)})
     rates = rows.agg(*[F.avg(test) for test in tests]).first()
     for test, rate in zip(tests, rates):
         rarer = F.when(F.col(test) == 1, 1 - rate).otherwise(rate)
         rows = rows.withColumn(f"weight_{test}", F.sqrt(F.greatest(rarer, F.lit(1e-6))))
-    return Pipeline(stages=[
-        features,
-        CountVectorizerModel.from_vocabulary(telling, inputCol="stems", outputCol="telling", binary=True),
-        VectorAssembler(inputCols=["telling", "capitals", "signs", "repeats"], outputCol="features"),
-        *[LogisticRegression(featuresCol="features", labelCol=test, weightCol=f"weight_{test}", regParam=1e-4,
-                             standardization=False, maxIter=60, probabilityCol=f"passes_{test}",
-                             rawPredictionCol=f"raw_{test}", predictionCol=f"likelier_{test}") for test in tests],
-    ]).fit(rows)
+    features = PipelineModel([
+        shares,
+        CountVectorizerModel.from_vocabulary(_telling_words(rows, tests), inputCol="stems", outputCol="telling", binary=True),
+        VectorAssembler(inputCols=["telling", "capitals", "signs", "repeats"], outputCol="features")])
+    weights = [f"weight_{test}" for test in tests]
+    rows = materialize(features.transform(rows).select("features", *tests, *weights), "labelled-features")
+    return PipelineModel([features, *[
+        LogisticRegression(featuresCol="features", labelCol=test, weightCol=weight, regParam=1e-4, standardization=False,
+                           maxIter=60, probabilityCol=f"passes_{test}", rawPredictionCol=f"raw_{test}",
+                           predictionCol=f"likelier_{test}").fit(rows) for test, weight in zip(tests, weights)]])
 
 
 def _logit(rate: Column) -> Column:
