@@ -43,16 +43,17 @@ def lexicon(docs: DataFrame, text: str = "text", least: float = 0.002, most: flo
 def fingerprints(docs: DataFrame, words: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """``keys`` and ``parts``, an array of ints, of each text; null where a text has no term of a subset.
 
-    A text without any lexicon term (null and empty texts too) gets the hash of the whole text in
-    all parts. ``keys`` must name a row; rows with equal keys and texts become one.
+    A text without a term of any subset (null and empty texts too) gets the hash of the whole text in
+    all parts, so that only equal ones agree. ``keys`` must name a row; rows with equal keys and texts
+    become one.
     """
     whole = F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("whole")
     rows = docs.select(*keys, whole, F.explode_outer(terms(F.col(text))).alias("term"))
     found = rows.join(F.broadcast(words), "term", "left")  # bounded, see lexicon()
     part = [F.bit_xor(F.when(F.col("subsets").bitwiseAND(F.lit(1 << i)) != 0, F.col("code"))).alias(f"part{i}")
             for i in range(PARTS)]
-    sums = found.groupBy(*keys, "whole").agg(F.count("code").alias("known"), *part)
-    code = [F.shiftright(F.when(F.col("known") == 0, F.col("whole")).otherwise(F.col(f"part{i}")), 32).cast("int")
+    sums = found.groupBy(*keys, "whole").agg(F.bit_or("subsets").alias("met"), *part)
+    code = [F.shiftright(F.when(F.coalesce("met", F.lit(0)) == 0, F.col("whole")).otherwise(F.col(f"part{i}")), 32).cast("int")
             for i in range(PARTS)]
     return sums.select(*keys, F.array(*code).alias("parts"))
 
