@@ -14,9 +14,9 @@ from pitlane.runtime import materialize, parallelism
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Leave out documents without letters and those where no language makes up half of the text."""
+    """Leave out documents without letters, in none of the labelled languages, or where none makes up half of the text."""
     found = languages.with_language(docs, languages.learn_languages(docs), into="_language")
-    return found.where(f"_language.lang != '{languages.UNKNOWN}' AND _language.score >= 0.5").drop("_language")
+    return found.where("_language.familiar AND _language.score >= 0.5").drop("_language")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

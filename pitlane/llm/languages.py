@@ -4,6 +4,9 @@ Every letter gives one n-gram, with its neighbours in the word. A language's mod
 smoothed log share of each hashed n-gram in its texts; a word's likelihood is the product
 over its n-grams. Expectation-maximisation then estimates each text's language proportions
 from its words, and a penalised likelihood picks the set of languages that the text needs.
+
+Shares only compare the learnt languages with each other. Whether a text is in any of them shows in
+how common its n-grams are there, compared with those of the texts that the language was learnt from.
 """
 
 from __future__ import annotations
@@ -22,13 +25,21 @@ from pitlane.runtime import ship_library
 
 GRAM_BITS = 15
 UNKNOWN = "und"
+#: A text is foreign if it is nearer to random n-grams than to learnt texts; chance moves short texts further.
+FOREIGN, CHANCE = 0.5, 0.5
 
 
 class LanguageModel(NamedTuple):
-    """``log_share[gram, language]``; its size is bound by the n-gram table and the number of languages."""
+    """``log_share[gram, language]``; its size is bound by the n-gram table and the number of languages.
+
+    ``usual[language]`` is the mean log share of the n-grams in a language's texts, and ``random[language]``
+    that of n-grams drawn at random.
+    """
 
     languages: list[str]
     log_share: np.ndarray
+    usual: np.ndarray
+    random: np.ndarray
 
 
 @cache
@@ -78,7 +89,9 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     names = sorted(rows["lang"].unique())
     counts = np.full((1 << GRAM_BITS, len(names)), 0.05)
     counts[rows["gram"], np.searchsorted(names, rows["lang"])] += rows["n"]
-    return LanguageModel(names, np.log(counts / counts.sum(0)).astype(np.float32))
+    share = counts / counts.sum(0)
+    logs = np.log(share)
+    return LanguageModel(names, logs.astype(np.float32), (share * logs).sum(0), logs.mean(0))
 
 
 def proportions(words: np.ndarray, start: np.ndarray, rounds: int = 12) -> np.ndarray:
@@ -107,8 +120,21 @@ def language_sets(words: np.ndarray, start: np.ndarray, share: np.ndarray) -> tu
     return order, np.argmax(fit - np.arange(share.shape[1]) * np.log(size + 1)[:, None], axis=1) + 1
 
 
+def familiar(logs: np.ndarray, letters: np.ndarray, start: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Whether each text is in learnt languages, by its words' log-likelihoods; texts begin at ``start``.
+
+    Each word counts by its letters and under its best language, from 0 for usual n-grams to 1 for random
+    ones and no further, so a text with some foreign words stays familiar.
+    """
+    best = logs.argmax(1)
+    found = np.take_along_axis(logs, best[:, None], 1)[:, 0] / letters
+    off = np.minimum((model.usual[best] - found) / (model.usual - model.random)[best], 1)
+    size = np.add.reduceat(letters, start)
+    return np.add.reduceat(off * letters, start) / size <= FOREIGN + CHANCE / np.sqrt(size)
+
+
 def _predict(texts: list[str], model: LanguageModel) -> pd.DataFrame:
-    out = pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "languages": [[] for _ in texts]})
+    out = pd.DataFrame({"lang": [UNKNOWN] * len(texts), "score": 0.0, "languages": [[] for _ in texts], "familiar": False})
     at, word, gram = grams(texts)
     if not len(at) or not model.languages:
         return out
@@ -123,6 +149,7 @@ def _predict(texts: list[str], model: LanguageModel) -> pd.DataFrame:
     names = np.array(model.languages, dtype=object)
     found = at[begin][start]
     out.loc[found, "lang"] = names[order[:, 0]]
+    out.loc[found, "familiar"] = familiar(logs, np.diff(np.r_[begin, len(gram)]), start, model)
     out.loc[found, "score"] = np.minimum(ranked[:, 0] / ranked.sum(1), 1).astype(float)
     for k, row, n in zip(found.tolist(), order, needed, strict=True):
         out.at[k, "languages"] = names[row[:n]].tolist()
@@ -132,15 +159,16 @@ def _predict(texts: list[str], model: LanguageModel) -> pd.DataFrame:
 def with_language(docs: DataFrame, model: LanguageModel, text: str = "text", into: str = "language") -> DataFrame:
     """Add ``into``: the main language of each whole text, its share of the text, and all languages it needs.
 
-    A null text, one without a letter, or a model without languages gives ``und``, share 0 and
-    no languages. Of equal shares the alphabetically first language wins. Rows stay where they
+    ``familiar`` is false if most of the text is in none of the learnt languages; the others then name
+    the nearest ones. A null text, one without a letter, or a model without languages gives ``und``,
+    share 0, no languages and false. Of equal shares the alphabetically first language wins. Rows stay where they
     are; a column of the same name is replaced.
     """
     ship_library(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     limit = BATCH_CHARS * 4 // (4 + len(model.languages))
 
-    @F.pandas_udf("lang string, score double, languages array<string>")
+    @F.pandas_udf("lang string, score double, languages array<string>, familiar boolean")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in slices(batch, limit):

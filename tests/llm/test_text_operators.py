@@ -12,6 +12,7 @@ import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from pitlane.llm import (components, languages, mixing, pieces, simhash, site_quality, term_prints, tool_calls, top_k,
                          url_rules, warc)
 
@@ -108,6 +109,20 @@ def test_languages(docs, empty, spark):
     assert languages.with_language(docs, languages.learn_languages(empty)).where("language.lang = 'und'").count() == 11
 
 
+def test_texts_in_other_languages_are_left_out(spark):
+    # invented words of two languages; the texts asked about have no label, so nothing is learnt from them
+    r = random.Random(7)
+    say = lambda parts, n: " ".join("".join(r.choices(parts, k=3)) for _ in range(n))
+    north, south = ["sk", "jo", "rn", "ta", "ve"], ["la", "ro", "mi", "ce", "du"]
+    taught = [(i, say(south if i % 2 else north, 60), None, "xs" if i % 2 else "xn", "", "") for i in range(200)]
+    known = [say(north, 1), say(south, 2), say(north, 50), say(north, 40) + " все люди рождаются свободными"]
+    foreign = ["Все люди рождаются свободными и равными", "Όλοι οι άνθρωποι γεννιούνται ελεύθεροι", "人人生而自由,在尊严和权利上一律平等",
+               " ".join("".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(40)), "12 !?", None]
+    asked = [(1000 + i, t, None, None, "", "") for i, t in enumerate(known + foreign)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(taught + asked, DOCS), "")
+    assert {x.doc_id for x in kept.select("doc_id").collect()} == {*range(200), *range(1000, 1000 + len(known))}
+
+
 def test_mix_meets_its_targets(docs, empty, spark):
     rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.expr("repeat('w ', int(id % 37))").alias("text"),
                                     F.expr("CASE WHEN id % 3 = 0 THEN 'a' WHEN id % 7 > 0 THEN 'b' END").alias("source"))
