@@ -27,3 +27,31 @@ def slices(texts: pd.Series, limit: int = BATCH_CHARS) -> Iterator[pd.Series]:
     piece = (np.cumsum(sizes) - sizes) // limit
     for _, part in texts.groupby(piece, sort=True):
         yield part
+
+
+class Lists:
+    """Many short lists of numbers, end to end in flat arrays that double when they are full."""
+
+    def __init__(self, dtype: type = np.int64):
+        self.count = self.held = 0
+        self.start, self.size, self.values = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, dtype)
+
+    def add(self, values: np.ndarray, size: np.ndarray) -> None:
+        """Add lists of the given sizes, whose values follow each other."""
+        self.start = _filled(self.start, self.count, self.held + np.cumsum(size) - size)
+        self.size = _filled(self.size, self.count, size)
+        self.values = _filled(self.values, self.held, values)
+        self.count, self.held = self.count + len(size), self.held + len(values)
+
+    def joined(self, numbers: np.ndarray) -> np.ndarray:
+        """The values of the lists with these numbers, one list after the other."""
+        size = self.size[numbers]
+        ends = np.cumsum(size)
+        return self.values[np.repeat(self.start[numbers] - ends + size, size) + np.arange(size.sum())]
+
+
+def _filled(store: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+    if used + len(more) > len(store):
+        store = np.r_[store[:used], np.empty(used + len(more), store.dtype)]
+    store[used:used + len(more)] = more
+    return store
