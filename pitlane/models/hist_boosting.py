@@ -1,160 +1,243 @@
-"""Regularized gradient boosting trained level by level over a distributed table.
-
-Following Chen and Guestrin (2016): squared-error loss started at the label mean,
-features cut into quantile bins once, and for every tree level one grouped
-aggregation of gradient sums per (node, feature, bin). Only those histograms (at most
-``2^level x features x bins`` rows) reach the Spark driver, which picks each node's
-split by ``G_L^2/(H_L+l2) + G_R^2/(H_R+l2) - G^2/(H+l2)`` and sets leaf values to
-``-G / (H + l2)``. Node membership and tree outputs are built-in column expressions
-over the bin columns; the running prediction is materialized and checkpointed every
-few trees so the plan stays short.
+"""Regularized gradient boosting over a distributed table, with missing values as a case of their own.
+
+Following Chen and Guestrin (2016): squared-error loss started at the label mean, features cut
+into quantile bins once, and for every tree level one grouped sum of gradients per node, feature
+and bin. Missing values have a bin of their own, and each split sends them to the side that fits
+training better. Rows that fall into the same bins are one row with a count and a label sum, so
+the table shrinks before the first tree. Only gradient sums (at most ``2^level x features x
+bins`` rows) reach the Spark driver, which picks the splits. Sums over a few thousand such rows
+take less time than a Spark job needs to start, so up to ``CELLS_AT_HAND`` of them are summed where
+the splits are picked; beyond that, every level is a job over the stored table.
+
+:class:`BoostedTrees` and :class:`BoostedTreesModel` are Spark ML stages: they fit into a
+``Pipeline``, and a saved model gives the same predictions when it is loaded again.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import json
+import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
+from pyspark import keyword_only
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-@dataclass
-class Node:
-    G: float
-    H: float
-    feature: int = -1
-    bin: int = 0
-    left: int = -1
-    right: int = -1
-
-    def value(self, l2: float) -> float:
-        return -self.G / (self.H + l2) if self.H + l2 > 0 else 0.0
-
-
-@dataclass
-class HistBoostModel:
-    features: list[str]
-    thresholds: list[list[float]]
-    base: float
-    rate: float
-    l2: float
-    trees: list[dict] = field(default_factory=list)
-    importance: list[float] = field(default_factory=list)
-
-    def bin_column(self, i: int) -> Column:
-        """Bin index of feature ``i``: how many cut points lie below the value."""
-        x = F.col(self.features[i])
-        expr = F.lit(0)
-        for t in self.thresholds[i]:
-            expr = expr + F.when(x > F.lit(t), 1).otherwise(0)
-        return expr
-
-    def tree_column(self, tree: dict, bins: list[Column]) -> Column:
-        def walk(nid: int) -> Column:
-            n = tree[nid]
-            if n.feature < 0:
-                return F.lit(n.value(self.l2))
-            return F.when(bins[n.feature] <= n.bin, walk(n.left)).otherwise(walk(n.right))
-        return walk(0)
-
-    def prediction(self, bins: list[Column] | None = None) -> Column:
-        """Model output as a column expression over the raw feature columns."""
-        bins = bins or [self.bin_column(i) for i in range(len(self.features))]
-        out = F.lit(self.base)
-        for tree in self.trees:
-            out = out + F.lit(self.rate) * self.tree_column(tree, bins)
-        return out
-
-
-def _assign(tree: dict, bins: list[Column]) -> Column:
-    """Current node id of each row in a partly grown tree."""
-    def walk(nid: int) -> Column:
-        n = tree[nid]
-        if n.feature < 0:
-            return F.lit(nid)
-        return F.when(bins[n.feature] <= n.bin, walk(n.left)).otherwise(walk(n.right))
-    return walk(0)
-
-
-def _grow(binned: DataFrame, g: Column, n_features: int, n_bins: list[int], depth: int, l2: float,
-          importance: list[float]) -> dict:
-    bins = [F.col(f"_b{i}") for i in range(n_features)]
-    tree: dict[int, Node] = {}
-    frontier = [0]
-    for level in range(depth):
-        node = _assign(tree, bins) if tree else F.lit(0)
-        hist = (binned.select(node.alias("node"), g.alias("g"),
-                              F.posexplode(F.array(*bins)).alias("f", "bin"))
-                .where(F.col("node").isin(frontier))
-                .groupBy("node", "f", "bin").agg(F.sum("g").alias("G"), F.count(F.lit(1)).alias("H")))
-        sums: dict = {}
-        for r in hist.collect():
-            sums.setdefault(r["node"], {}).setdefault(r["f"], {})[r["bin"]] = (r["G"], float(r["H"]))
-        if level == 0:
-            first = sums.get(0, {}).get(0, {})
-            tree[0] = Node(sum(v[0] for v in first.values()), sum(v[1] for v in first.values()))
-        next_frontier = []
-        for nid in frontier:
-            n = tree[nid]
-            parent = n.G * n.G / (n.H + l2) if n.H + l2 > 0 else 0.0
-            best = (1e-12, -1, 0, 0.0, 0.0)
-            for f, per_bin in sums.get(nid, {}).items():
-                gl = hl = 0.0
-                for b in range(n_bins[f] - 1):
-                    if b in per_bin:
-                        gl, hl = gl + per_bin[b][0], hl + per_bin[b][1]
-                    gr, hr = n.G - gl, n.H - hl
-                    if hl == 0 or hr == 0:
-                        continue
-                    gain = gl * gl / (hl + l2) + gr * gr / (hr + l2) - parent
-                    if gain > best[0]:
-                        best = (gain, f, b, gl, hl)
-            gain, f, b, gl, hl = best
-            if f < 0:
-                continue
-            importance[f] += gain
-            left, right = len(tree), len(tree) + 1
-            tree[left] = Node(gl, hl)
-            tree[right] = Node(n.G - gl, n.H - hl)
-            n.feature, n.bin, n.left, n.right = f, b, left, right
-            next_frontier += [left, right]
-        frontier = next_frontier
+from pitlane.runtime import checkpoint_root, ship_library
+
+TREES_PER_STEP = 10
+CELLS_AT_HAND = 100_000  # some 10 MB
+
+
+def _leaf_values(tree: list[list], x: np.ndarray) -> np.ndarray:
+    """What a written tree adds to each row of feature values."""
+    node = np.zeros(len(x), np.int64)
+    for i, (feature, cut, missing_left, left, right, _) in enumerate(tree):  # children follow their parents
+        if feature is not None:
+            own, value = node == i, x[:, feature]
+            low = np.ones(len(x), bool) if cut is None else value <= cut
+            node[own] = np.where(np.where(np.isnan(value), missing_left, low), left, right)[own]
+    return np.array([n[5] for n in tree])[node]
+
+
+class _Columns(Params):
+    featureCols = Param(Params._dummy(), "featureCols", "numeric columns; null and NaN are missing", TypeConverters.toListString)
+    predictionCol = Param(Params._dummy(), "predictionCol", "column for the prediction", TypeConverters.toString)
+
+
+class BoostedTreesModel(Model, _Columns, DefaultParamsReadable, DefaultParamsWritable):
+    """Fitted trees. A node is ``[feature, cut, missing goes left, left, right, value]``; a leaf has no feature."""
+
+    forest = Param(Params._dummy(), "forest", "base value and trees as JSON", TypeConverters.toString)
+
+    def prediction(self) -> Column:
+        """The model's value for a row's feature columns; null if there were no training rows."""
+        content = json.loads(self.getOrDefault("forest"))
+        if content["base"] is None:
+            return F.lit(None).cast("double")
+        names = self.getOrDefault("featureCols")
+
+        @F.pandas_udf("double")
+        def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+            for columns in batches:
+                x = np.column_stack([c.to_numpy(dtype=float, na_value=np.nan) for c in columns])
+                yield pd.Series(np.full(len(x), content["base"]) + sum(_leaf_values(tree, x) for tree in content["trees"]))
+
+        return score(*[F.col(c).cast("double") for c in names])
+
+    @property
+    def importance(self) -> list[float]:
+        """Each feature's share of the training gain."""
+        return json.loads(self.getOrDefault("forest"))["importance"]
+
+    def first_trees(self, count: int) -> BoostedTreesModel:
+        """The model as it was after ``count`` trees."""
+        content = json.loads(self.getOrDefault("forest"))
+        return self.copy({self.forest: json.dumps({**content, "trees": content["trees"][:count]})})
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        ship_library(dataset.sparkSession)
+        return dataset.withColumn(self.getOrDefault("predictionCol"), self.prediction())
+
+
+class BoostedTrees(Estimator, _Columns, DefaultParamsReadable, DefaultParamsWritable):
+    """Learner of :class:`BoostedTreesModel`; rows without a label take no part."""
+
+    labelCol = Param(Params._dummy(), "labelCol", "column with the label", TypeConverters.toString)
+    trees = Param(Params._dummy(), "trees", "number of trees", TypeConverters.toInt)
+    rate = Param(Params._dummy(), "rate", "share of each tree that counts", TypeConverters.toFloat)
+    depth = Param(Params._dummy(), "depth", "levels of splits", TypeConverters.toInt)
+    l2 = Param(Params._dummy(), "l2", "weight that draws leaf values to zero", TypeConverters.toFloat)
+    bins = Param(Params._dummy(), "bins", "quantile bins of a feature", TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, *, featureCols=None, labelCol="label", predictionCol="prediction", trees=100, rate=0.05, depth=3, l2=1.0, bins=32):
+        super().__init__()
+        self._setDefault(labelCol="label", predictionCol="prediction", trees=100, rate=0.05, depth=3, l2=1.0, bins=32)
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    def _fit(self, dataset: DataFrame) -> BoostedTreesModel:
+        features, depth, l2, rate, bins = (self.getOrDefault(n) for n in ("featureCols", "depth", "l2", "rate", "bins"))
+        ship_library(dataset.sparkSession)
+        checkpoint_root(dataset.sparkSession)
+        label = F.col(self.getOrDefault("labelCol")).cast("double")
+        rows = dataset.where(label.isNotNull()).select(label.alias("_y"), *[
+            F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(f"_x{i}") for i, c in enumerate(features)])
+        cuts = rows.approxQuantile([f"_x{i}" for i in range(len(features))], [i / bins for i in range(1, bins)], 1 / (4 * bins))
+        cuts = [sorted(set(c)) for c in cuts]
+        base = rows.agg(F.avg("_y")).first()[0]
+        forest, gains = [], np.zeros(len(features))
+        if base is not None:
+            last, recent = [len(c) + 1 for c in cuts], []
+            cells = _cells(rows, cuts).withColumn("p", F.lit(base)).checkpoint().cache()
+            if cells.count() <= CELLS_AT_HAND:
+                stored, cells = cells, cells.toPandas()
+                stored.unpersist()
+            for _ in range(self.getOrDefault("trees")):
+                tree = _grow(cells, recent, cuts, depth, l2, rate, gains)
+                forest.append(tree)
+                recent.append(tree)
+                if isinstance(cells, pd.DataFrame):
+                    cells, recent = next(_stepped(recent, last)([cells])), []
+                elif len(recent) == TREES_PER_STEP:
+                    stepped = cells.mapInPandas(_stepped(recent, last), cells.schema).checkpoint().cache()
+                    cells.unpersist()
+                    cells, recent = stepped, []
+            if isinstance(cells, DataFrame):
+                cells.unpersist()
+        written = [[[f, None if f is None or b == len(cuts[f]) else cuts[f][b], m, left, right, v] for f, b, m, left, right, v in tree]
+                   for tree in forest]
+        total = float(gains.sum())
+        content = {"base": base, "trees": written, "importance": [float(g) / total if total else 0.0 for g in gains]}
+        return BoostedTreesModel()._set(featureCols=features, predictionCol=self.getOrDefault("predictionCol"), forest=json.dumps(content))
+
+
+def _cells(rows: DataFrame, cuts: list[list[float]]) -> DataFrame:
+    """Rows summed by their bins: ``bins``, ``n`` and ``y``. A missing value is in the bin after the last."""
+    def place(i: int) -> Column:
+        x, below = F.col(f"_x{i}"), F.lit(0)
+        for cut in cuts[i]:
+            below = below + (x > F.lit(cut)).cast("int")
+        return F.when(x.isNull(), len(cuts[i]) + 1).otherwise(below)
+
+    return rows.groupBy(F.array(*map(place, range(len(cuts)))).alias("bins")).agg(F.count("*").cast("double").alias("n"), F.sum("_y").alias("y"))
+
+
+def _nodes(tree: list, bins: np.ndarray, last: list[int]) -> np.ndarray:
+    """The leaf that each cell falls into."""
+    node = np.zeros(len(bins), np.int64)
+    for i, (feature, cut, missing_left, left, right, _) in enumerate(tree):  # children follow their parents
+        if feature is not None:
+            own = node == i
+            value = bins[:, feature]
+            node[own] = np.where(np.where(value == last[feature], missing_left, value <= cut), left, right)[own]
+    return node
+
+
+def _after(rows: pd.DataFrame, bins: np.ndarray, trees: list[list], last: list[int]) -> np.ndarray:
+    """Predictions with ``trees`` added."""
+    p = rows["p"].to_numpy(dtype=float, copy=True)
+    for tree in trees:
+        p += np.array([node[5] for node in tree])[_nodes(tree, bins, last)]
+    return p
+
+
+def _stepped(trees: list[list], last: list[int]):
+    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                yield rows.assign(p=_after(rows, np.stack(rows["bins"].to_numpy()), trees, last))
+    return step
+
+
+def _gradient_sums(cells: DataFrame | pd.DataFrame, recent: list[list], tree: list, frontier: list[int], last: list[int]) -> np.ndarray:
+    """Sums ``[node, feature, bin, (gradient, rows)]`` of the nodes in ``frontier``."""
+    width = max(last) + 1
+    shape = (len(frontier), len(last), width, 2)
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = np.zeros((2, len(frontier) * len(last) * width))
+        for rows in batches:
+            if len(rows):
+                bins = np.stack(rows["bins"].to_numpy())
+                n = rows["n"].to_numpy()
+                g = n * _after(rows, bins, recent, last) - rows["y"].to_numpy()
+                place = np.searchsorted(frontier, node := _nodes(tree, bins, last))
+                own = np.isin(node, frontier)
+                for f in range(len(last)):
+                    at = ((place * len(last) + f) * width + bins[:, f])[own]
+                    for k, weight in enumerate((g, n)):
+                        sums[k] += np.bincount(at, weight[own], sums.shape[1])
+        at = np.flatnonzero(sums[1])
+        yield pd.DataFrame({"at": at, "g": sums[0, at], "n": sums[1, at]})
+
+    found = np.zeros((math.prod(shape[:3]), 2))
+    if isinstance(cells, pd.DataFrame):
+        sums = next(add(iter([cells])))
+    else:
+        sums = cells.mapInPandas(add, "at long, g double, n double").groupBy("at").agg(F.sum("g").alias("g"), F.sum("n").alias("n")).toPandas()
+    found[sums["at"].to_numpy(dtype=np.int64)] = sums[["g", "n"]].to_numpy()
+    return found.reshape(shape)
+
+
+def _grow(cells: DataFrame | pd.DataFrame, recent: list[list], cuts: list[list[float]], depth: int, l2: float, rate: float, gains: np.ndarray) -> list:
+    """One tree, level by level; ``gains`` collects what each feature's splits gained."""
+    last = [len(c) + 1 for c in cuts]
+    tree, frontier = [[None, None, None, None, None, 0.0]], [0]
+    for _ in range(depth):
+        sums, deeper = _gradient_sums(cells, recent, tree, frontier, last), []
+        for node, own in zip(frontier, sums, strict=True):
+            total = own[0].sum(0)
+            worth = lambda s: s[..., 0] ** 2 / (s[..., 1] + l2)
+            tree[node][5] = -rate * total[0] / (total[1] + l2)
+            best = (1e-12, None)
+            for f, by_bin in enumerate(own):
+                missing, low = by_bin[last[f]], np.cumsum(by_bin[:last[f]], axis=0)
+                for missing_left in (True, False):
+                    left = low + missing if missing_left else low
+                    right = total - left
+                    gain = np.where((left[:, 1] > 0.5) & (right[:, 1] > 0.5), worth(left) + worth(right) - worth(total), 0.0)
+                    b = int(gain.argmax())
+                    if gain[b] > best[0]:
+                        best = (gain[b], (f, b, missing_left, left[b], right[b]))
+            if best[1]:
+                f, b, missing_left, left, right = best[1]
+                gains[f] += best[0]
+                tree[node][:5] = [f, b, missing_left, len(tree), len(tree) + 1]
+                deeper += [len(tree), len(tree) + 1]
+                tree += [[None, None, None, None, None, float(-rate * s[0] / (s[1] + l2))] for s in (left, right)]
+        frontier = deeper
         if not frontier:
             break
-    if not tree:
-        tree[0] = Node(0.0, 0.0)
     return tree
 
 
-def fit_hist_boost(train: DataFrame, features: list[str], label: str, trees: int = 100, rate: float = 0.05,
-                   depth: int = 3, l2: float = 1.0, bins: int = 32, checkpoint_every: int = 10) -> HistBoostModel:
-    """Fit the booster on ``train`` (rows with a non-null label); returns the model."""
-    probs = [i / bins for i in range(1, bins)]
-    cuts = train.approxQuantile(features, probs, 1.0 / (4 * bins))
-    thresholds = [sorted(set(c)) for c in cuts]
-    base = train.agg(F.avg(label)).first()[0]
-    model = HistBoostModel(features, thresholds, float(base), rate, l2, [], [0.0] * len(features))
-    n_bins = [len(t) + 1 for t in thresholds]
-    binned = (train.select(F.col(label).alias("_y"),
-                           *[model.bin_column(i).alias(f"_b{i}") for i in range(len(features))])
-              .withColumn("_p", F.lit(float(base))).checkpoint().cache())
-    bins = [F.col(f"_b{i}") for i in range(len(features))]
-    pending: list[dict] = []
-    for _ in range(trees):
-        pred = F.col("_p")
-        for tr in pending:
-            pred = pred + F.lit(rate) * model.tree_column(tr, bins)
-        tree = _grow(binned, pred - F.col("_y"), len(features), n_bins, depth, l2, model.importance)
-        model.trees.append(tree)
-        pending.append(tree)
-        if len(pending) >= checkpoint_every:
-            step = F.col("_p")
-            for tr in pending:
-                step = step + F.lit(rate) * model.tree_column(tr, bins)
-            nxt = binned.withColumn("_p", step).checkpoint().cache()
-            binned.unpersist()
-            binned, pending = nxt, []
-    binned.unpersist()
-    total = sum(model.importance)
-    model.importance = [v / total if total > 0 else 0.0 for v in model.importance]
-    return model
+def fit_hist_boost(train: DataFrame, features: list[str], label: str, trees: int = 100, rate: float = 0.05, depth: int = 3,
+                   l2: float = 1.0) -> BoostedTreesModel:
+    """Fit :class:`BoostedTrees` with these settings."""
+    return BoostedTrees(featureCols=features, labelCol=label, trees=trees, rate=rate, depth=depth, l2=l2).fit(train)

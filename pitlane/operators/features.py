@@ -43,17 +43,20 @@ PRESETS = {
 
 
 def impute_median(df: DataFrame, cols: list[str], by: str = "race_id", approximate: bool = False,
-                  keep_empty: tuple[str, ...] = ()) -> DataFrame:
+                  unless_empty: dict[str, str] | None = None) -> DataFrame:
     """Fill nulls with the group's median (exact, or a sketch for very large groups).
 
-    A group without any value gets 0, or stays null in the columns of ``keep_empty``.
+    A group without any value gets 0. A column in ``unless_empty`` stays null instead where the
+    group has no value in the column named there either.
     """
     med = (lambda c: F.percentile_approx(c, 0.5, 10000)) if approximate else F.median
-    stats = df.groupBy(by).agg(*[med(c).alias(f"_med_{c}") for c in cols])
+    source = unless_empty or {}
+    stats = df.groupBy(by).agg(*[med(c).alias(f"_med_{c}") for c in cols], *[F.count(source[c]).alias(f"_set_{c}") for c in source])
     out = df.join(stats, by, "left")
     for c in cols:
-        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_med_{c}"), F.lit(None if c in keep_empty else 0.0)))
-    return out.drop(*[f"_med_{c}" for c in cols])
+        empty = F.when(F.col(f"_set_{c}") > 0, 0.0) if c in source else F.lit(0.0)
+        out = out.withColumn(c, F.coalesce(F.col(c), F.col(f"_med_{c}"), empty))
+    return out.drop(*[f"_med_{c}" for c in cols], *[f"_set_{c}" for c in source])
 
 
 def race_features(history: DataFrame, results: DataFrame, entries: DataFrame, schedule: DataFrame,
@@ -62,7 +65,8 @@ def race_features(history: DataFrame, results: DataFrame, entries: DataFrame, sc
     """Feature and label table: one row per valid entry of every race.
 
     ``history`` holds the newest row of every lap. In a race that timed nobody in
-    qualifying, ``qualifying_s`` stays null, so that no model takes it for a time.
+    qualifying, ``qualifying_s`` stays null, so that no model takes it for a time. A race that
+    did set times keeps numbers: 0 for all where likely rain meets no known wet factor.
     """
     sched = schedule.select("race_id", "series", "season", "round", "event_name")
     penalized = q_ops.dnf_penalty(q_ops.parse_entries(entries))
@@ -89,9 +93,8 @@ def race_features(history: DataFrame, results: DataFrame, entries: DataFrame, sc
             .join(scores, keys, "left").join(order, keys, "left"))
     factor = F.col("wet_factor") if preset.missing_wet_factor is None else \
         F.coalesce(F.col("wet_factor"), F.lit(preset.missing_wet_factor))
-    rows = rows.withColumn("qualifying_s", F.when(F.col("rain_probability") >= rain_threshold,
-                                                  F.col("qualifying_s") * factor)
-                           .otherwise(F.col("qualifying_s")))
-    return impute_median(rows, FEATURES, keep_empty=("qualifying_s",)).select(
+    adjusted = F.when(F.col("rain_probability") >= rain_threshold, F.col("qualifying_s") * factor).otherwise(F.col("qualifying_s"))
+    rows = rows.withColumns({"_timed_s": F.col("qualifying_s"), "qualifying_s": adjusted})
+    return impute_median(rows, FEATURES, unless_empty={"qualifying_s": "_timed_s"}).select(
         "race_id", "series", "season", "round", "event_name", "entry_id", "driver", "team", "entry_order",
         "is_dnf", *FEATURES, "total_sector_s", "label_s")

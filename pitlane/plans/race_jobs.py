@@ -17,6 +17,7 @@ from pitlane.plans.entry_jobs import penalized_entries
 from pitlane.plans.history import newest_laps
 from pitlane.plans.prediction_jobs import COMPARED, features_for, predictions, split_for
 from pitlane.runtime import materialize, run_folder
+from pitlane.sources import lap_store
 from pitlane.sources.tables import Tables, for_races, select_races
 
 PREDICTED = "entry_id long, race_id long, driver string, is_dnf boolean, is_test boolean, label_s double, " \
@@ -47,14 +48,37 @@ def features_of_races(races: DataFrame, laps: DataFrame, entries: DataFrame, pay
                          for_races(payloads, races), PRESETS["web"])
 
 
+def latest_race(schedule: DataFrame) -> DataFrame:
+    """``race_id`` of the race that starts last; of several, the highest."""
+    return (race_start_times(schedule).orderBy(F.desc_nulls_last("race_start"), F.desc("race_id"))
+            .select("race_id").limit(1))
+
+
+def history_session_laps(spark: SparkSession, root: str, store: str | None = None, series: str | None = None,
+                         season: int | None = None, round: int | None = None, session_type: str = "Q") -> DataFrame:
+    """Laps of one session of the lap archive that :func:`pitlane.plans.ingest_jobs.ingest_laps` keeps under ``store``.
+
+    What isn't given comes from the race that starts last: its series and round, one season
+    earlier. Without ``store`` the archive is made first. A session without laps gives no rows.
+    """
+    t = Tables(spark, root)
+    race = t.schedule.join(latest_race(t.schedule), "race_id", "left_semi").first()
+    if race:
+        series, season, round = series or race["series"], season or race["season"] - 1, round or race["round"]
+    if store is None:
+        store = f"{run_folder(spark, 'history_session_laps')}/laps"
+        lap_store.merge_laps(t.laps, t.results, t.schedule, store)
+    return lap_store.read_session(spark, store, series, season, round, session_type).select(
+        "lap_id", "race_id", "driver", "driver_number", "lap_number", "lap_s", "sector1_s", "sector2_s", "sector3_s",
+        "is_accurate", "compound")
+
+
 def predict_chosen_race(spark: SparkSession, root: str, series: str | None = None, season: int | None = None,
                         round: int | None = None) -> DataFrame:
     """Predicted order of one race: the latest of those that fit ``series``, ``season`` and ``round``."""
     t = Tables(spark, root)
     fitting = select_races(t.schedule, series=series, season=season, rounds=None if round is None else [round])
-    latest = (race_start_times(fitting).orderBy(F.desc_nulls_last("race_start"), F.desc("race_id"))
-              .select("race_id").limit(1))
-    race = t.schedule.join(latest, "race_id", "left_semi")
+    race = t.schedule.join(latest_race(fitting), "race_id", "left_semi")
     return predicted_races(features_of_races(race, t.laps, t.entries, t.forecast_payloads, t))
 
 

@@ -117,6 +117,13 @@ def read_clean_laps(spark: SparkSession, path: str) -> DataFrame:
                     ms_to_s("pit_out_ms").alias("pit_out_s"), "is_accurate", "compound", "recorded_at")
 
 
+def read_session(spark: SparkSession, path: str, series: str, season: int, round: int, session_type: str) -> DataFrame:
+    """Clean laps of one session. Only its own folder of the store is read, since all four values are partitions."""
+    return read_clean_laps(spark, path).where(
+        (F.col("series") == F.lit(series)) & (F.col("season") == F.lit(season)) & (F.col("round") == F.lit(round))
+        & (F.col("session_type") == F.lit(session_type)))
+
+
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Rejected laps with their reason."""
     return (spark.read.schema(STORE).parquet(path)
