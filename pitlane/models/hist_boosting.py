@@ -60,15 +60,13 @@ class BoostedTreesModel(Model, _Columns, DefaultParamsReadable, DefaultParamsWri
         content = json.loads(self.getOrDefault("forest"))
         if content["base"] is None:
             return F.lit(None).cast("double")
-        names = self.getOrDefault("featureCols")
-
         @F.pandas_udf("double")
-        def score(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-            for columns in batches:
-                x = np.column_stack([c.to_numpy(dtype=float, na_value=np.nan) for c in columns])
+        def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            for rows in batches:
+                x = rows.to_numpy(dtype=float, na_value=np.nan)
                 yield pd.Series(np.full(len(x), content["base"]) + sum(_leaf_values(tree, x) for tree in content["trees"]))
 
-        return score(*[F.col(c).cast("double") for c in names])
+        return score(F.struct(*[F.col(c).cast("double") for c in self.getOrDefault("featureCols")]))
 
     @property
     def importance(self) -> list[float]:
