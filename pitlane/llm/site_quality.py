@@ -34,7 +34,7 @@ WITH_STEMS = "concat({0}, transform({0}, w -> left(w, 4)), transform({0}, w -> l
 class QualityModel(NamedTuple):
     """The text model with the names of its tests, the posterior rate of each site, and that of all labelled documents."""
 
-    text_model: PipelineModel
+    text_model: PipelineModel | None
     tests: list[str]
     sites: DataFrame
     rate: float
@@ -100,8 +100,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
     """Learn from ``labels``: a ``doc_id`` and one column for each test, 1 if passed, else 0; rows with a null are left out.
 
     The text model sees at most about ``labelled_at_most`` labelled documents, picked by a hash
-    of their id; the site records count all of them. Without documents of both kinds
-    the text model can't be learnt, and a ``ValueError`` says so.
+    of their id; the site records count all of them. Without documents of both kinds nothing
+    can be learnt: every text and site then gets 0.5, and every document is kept.
     """
     tests = [c for c in labels.columns if c != "doc_id"]
     labels = labels.dropna().groupBy("doc_id").agg(*[F.max(test).cast("double").alias(test) for test in tests])
@@ -111,7 +111,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Column,
                                                           F.coalesce(F.sum("good"), F.lit(0.0)).alias("good")), "sites")
     n, good = paths.agg(F.sum("labelled"), F.sum("good")).first()
     if not n or good in (0, n):
-        raise ValueError("labels need documents of both kinds")
+        return QualityModel(None, tests, paths.select("host", "path", F.lit(0.5).alias("site_rate")), 0.5)
     rate = good / n
     hosts = paths.groupBy("host").agg(F.sum("labelled").alias("labelled"), F.sum("good").alias("good"))
     prior = _strength(hosts, F.lit(rate))
@@ -136,9 +136,12 @@ def with_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colum
     """
     whole = docs.drop(into).select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"),
                                    host.alias("of_host"), path.alias("of_path"))
-    passes = reduce(mul, [vector_to_array(f"passes_{test}")[1] for test in model.tests])
-    likely = F.least(F.greatest(passes, F.lit(1e-12)), F.lit(1 - 1e-12))
-    scored = model.text_model.transform(whole).withColumn("odds", _logit(likely))
+    if model.text_model is None:
+        scored = whole.withColumn("odds", F.lit(0.0))
+    else:
+        passes = reduce(mul, [vector_to_array(f"passes_{test}")[1] for test in model.tests])
+        likely = F.least(F.greatest(passes, F.lit(1e-12)), F.lit(1 - 1e-12))
+        scored = model.text_model.transform(whole).withColumn("odds", _logit(likely))
     near = F.col("of_host").eqNullSafe(F.col("host")) & F.col("of_path").eqNullSafe(F.col("path"))
     site = F.coalesce("site_rate", F.lit(model.rate))
     joint = 1 / (1 + F.exp(-(F.col("odds") + _logit(site) - _logit(F.lit(model.rate)))))

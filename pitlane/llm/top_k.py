@@ -73,12 +73,12 @@ def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20) -> Data
 
     Both tables have ``vec_id`` and ``vector``, an array of doubles. A query never finds its own id.
     Vectors that are null, empty or hold a null or a non-finite number take no part, and only
-    vectors of equal length meet. Scores are exact for whole numbers below 2**53. Blocks of
+    vectors of equal length meet. Rows with the same id count once, with the smallest of their vectors. Scores are exact for whole numbers below 2**53. Blocks of
     queries meet blocks of vectors, each pair in a task's memory, and a second pass merges them.
     """
     ship_library(vectors.sparkSession)
     sound = F.expr("vector IS NOT NULL AND size(vector) > 0 AND forall(vector, x -> x IS NOT NULL AND abs(x) < 'Infinity'::double)")
-    queries, vectors = (t.select("vec_id", "vector").where(sound) for t in (queries, vectors))
+    queries, vectors = (t.where(sound).groupBy("vec_id").agg(F.min("vector").alias("vector")) for t in (queries, vectors))
     rows, columns = (max(1, -(-t.count() // size)) for t, size in ((queries, QUERIES), (vectors, VECTORS)))
     block = lambda n: F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

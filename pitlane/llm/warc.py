@@ -37,20 +37,24 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", uri))
 
 
-def record(page: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """A response with its payload, or a revisit of an earlier page with the HTTP header only."""
+def record(page: str | None, url: str | None, payload: bytes, refers_to: str | None, date: str) -> bytes:
+    """A response with its payload, or a revisit of an earlier page with the HTTP header only.
+
+    A page without an id gets a random record id.
+    """
+    name = f"urn:page:{page}" if page is not None else uuid.uuid4().urn
     digest = base64.b32encode(hashlib.sha1(payload).digest())
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
     head = [b"WARC/1.1", b"WARC-Type: " + (b"revisit" if refers_to is not None else b"response"),
-            b"WARC-Record-ID: <urn:page:%d>" % page, b"WARC-Date: " + date.encode(),
+            b"WARC-Record-ID: <%s>" % name.encode(), b"WARC-Date: " + date.encode(),
             b"Content-Type: application/http; msgtype=response", b"WARC-Payload-Digest: sha1:" + digest,
             b"Content-Length: %d" % len(block)]
     if url:
         # white space and control characters would end the header line
         head.append(b"WARC-Target-URI: " + re.sub(rb"[\x00-\x20\x7f]", lambda m: b"%%%02X" % m[0][0], url.encode()))
     if refers_to is not None:
-        head += [b"WARC-Refers-To: <urn:page:%d>" % refers_to,
+        head += [b"WARC-Refers-To: <urn:page:%s>" % refers_to.encode(),
                  b"WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
     return CRLF.join([*head, b"", block, b"", b""])
 
@@ -139,21 +143,23 @@ def write_archives(pages: DataFrame, folder: str, date: str) -> DataFrame:
                         yield pd.DataFrame({"archive": [path]})
                     path, size = f"{root}/{uuid.uuid4().hex}.stream.warc.gz", 0
                     out = store.open_output_stream(path, compression="gzip")
-                refers = None if pd.isna(row.refers_to) else int(row.refers_to)
-                out.write(record(row.page_id, row.url, bytes(row.payload), refers, date))
+                out.write(record(row.page_id, row.url, bytes(row.payload), row.refers_to, date))
                 size += len(row.payload)
         if out is not None:
             out.close()
             yield pd.DataFrame({"archive": [path]})
 
-    return pages.select("page_id", "url", "payload", "refers_to").mapInPandas(write, "archive string")
+    # ids travel as text, since pandas would turn those of a batch with a null into inexact numbers
+    named = pages.select(F.col("page_id").cast("string"), "url", "payload", F.col("refers_to").cast("string"))
+    return named.mapInPandas(write, "archive string")
 
 
 def archive_pages(pages: DataFrame, folder: str, least: int = 0, date: str = "2025-01-01T00:00:00Z") -> DataFrame:
     """Archive ``page_id, url, payload`` under ``folder`` and return ``archive``, the path of each seekable file.
 
     Of equal payloads of at least ``least`` bytes, the page with the smallest id keeps the payload and
-    the others refer to it. A null payload counts as empty. Page ids must be unique and not null.
+    the others refer to it. A null payload counts as empty. A page with a null id is always written with its payload, and no
+    page refers to it. Rows that share an id each have their record.
     """
     ship_library(pages.sparkSession)
     pages = pages.select("page_id", "url", F.coalesce("payload", F.lit(b"")).alias("payload"))
@@ -182,7 +188,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                     rows, size = [], 0
                     for entry in map(json.loads, io.TextIOWrapper(index)):
                         fields, http, payload = read_record(file, entry["offset"], entry["length"])
-                        number = lambda name, fields=fields: int(fields[name][10:-1]) if name in fields else None
+                        number = lambda name, fields=fields: int(fields[name][10:-1]) if "<urn:page:" in fields.get(name, "") else None
                         rows.append((number("WARC-Record-ID"), fields.get("WARC-Target-URI"), fields["WARC-Type"],
                                      number("WARC-Refers-To"), int(http["Content-Length"]),
                                      fields["WARC-Payload-Digest"].removeprefix("sha1:"), payload))
@@ -197,8 +203,8 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"])
-    return frame.astype({"refers_to": "Int64"})
+    frame = pd.DataFrame(rows, columns=["page_id", "url", "record_type", "refers_to", "payload_bytes", "payload_digest", "payload"], dtype=object)
+    return frame.astype({"page_id": "Int64", "refers_to": "Int64"})
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

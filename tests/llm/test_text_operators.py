@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import os
 import random
 import tempfile
@@ -156,6 +158,8 @@ def test_top_k_equals_a_full_search(spark):
         expected += [(q, n + 1, i, vectors[q] @ vectors[i]) for n, i in enumerate(order)]
     assert sorted(map(tuple, rows)) == expected
     assert top_k.nearest_vectors(table.limit(0), table.limit(0)).count() == 0
+    thrice = table.union(table).union(table)
+    assert sorted(map(tuple, top_k.nearest_vectors(thrice.where("vec_id % 20 = 0"), thrice, 5).collect())) == expected
 
 
 def test_url_rules(spark):
@@ -177,9 +181,20 @@ def test_archives_round_trip(spark):
     assert [r.refers_to for r in rows] == [None, 0, None, 2, None, None]
     assert [bytes(r.payload) for r in rows if r.record_type == "response"] == [bodies[0], b"", bodies[4], bodies[5]]
     assert [r.payload_bytes for r in rows] == [len(b or b"") for b in bodies]
+    assert all(r.payload_digest == base64.b32encode(hashlib.sha1(b or b"").digest()).decode() for r, b in zip(rows, bodies, strict=True))
     assert warc.read_archives(warc.archive_pages(pages.limit(0), folder), folder).count() == 0
 
 
+def test_archived_pages_without_an_id_keep_their_payload(spark):
+    large = 2**60 + 1  # not exact as a floating-point number
+    pages = spark.createDataFrame([(None, "u", b"x"), (None, "u", b"x"), (large, "u", b"x"), (large + 1, "u", b"x"), (large + 1, "u", b"x")],
+                                  "page_id long, url string, payload binary")
+    folder = tempfile.mkdtemp(prefix="warc-test-")
+    rows = warc.read_archives(warc.archive_pages(pages.coalesce(1), folder), folder).collect()
+    assert sorted((r.page_id or 0, r.refers_to or 0, len(r.payload)) for r in rows) == [
+        (0, 0, 1), (0, 0, 1), (large, 0, 1), (large + 1, large, 0), (large + 1, large, 0)]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # an invented chat: the second call waits for the first, whose result was logged late
     turns = [(1, 1, "user", "hi", None, None, None, None), (1, 2, "assistant", None, "a", "add", '{"y": 2, "x": 1}', None),
@@ -235,8 +250,10 @@ def test_quality_on_held_out_texts(docs, empty, spark):
     scored = site_quality.with_quality(table, model, *site).where("doc_id >= 200")
     assert scored.count() == 100 and scored.where(right).count() >= 98
     assert site_quality.with_quality(docs, model, *site).count() == 11
-    with pytest.raises(ValueError, match="both kinds"):
-        site_quality.fit_quality(empty, labels, *site)
+    # nothing to learn from: every document is kept
+    for rows, known in ((empty, labels), (docs, labels.limit(0)), (docs, labels.withColumn("good", F.lit(1)))):
+        kept = site_quality.with_quality(rows, site_quality.fit_quality(rows, known, *site), *site)
+        assert kept.where("quality.keep AND quality.score = 0.5").count() == rows.count()
 
 
 def test_quality_tests_are_judged_apart(spark):
