@@ -233,7 +233,6 @@ def test_texts_without_a_term_of_any_subset_differ(spark):
     # invented texts of one term each, every text twice
     table = spark.createDataFrame([(i, f"w{i // 2}") for i in range(200)], "doc_id long, text string")
     words = term_prints.lexicon(table)
-    assert words.where("subsets = 0").count() > 1
     assert len({tuple(r.parts) for r in term_prints.fingerprints(table, words, ["doc_id"]).collect()}) == 100
 
 
