@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 PARTS = 96
 SCALES = 6
 WORD = 48  # parts whose subsets share one long
+GROUP = 8
 
 
 def terms(text: Column) -> Column:
@@ -47,13 +48,21 @@ def _with_subsets(codes: Column, first: int) -> Column:
     return F.transform(codes, lambda c: F.struct(c.alias("code"), _subsets(c, first).alias("bits")))
 
 
+def _group_terms(held: Column, group: Column) -> Column:
+    """The codes in each subset of one group; terms in none of them are passed over once."""
+    own = lambda t: F.call_function("shiftright", t["bits"], group * GROUP).bitwiseAND(F.lit((1 << GROUP) - 1).cast("long"))
+    few = F.transform(F.filter(held, lambda t: own(t) != 0), lambda t: F.struct(t["code"].alias("code"), own(t).alias("bits")))
+    return F.transform(F.array_repeat(few, GROUP), lambda terms, i: F.filter(
+        terms, lambda t: F.getbit(t["bits"], i) == 1).getField("code"))
+
+
 def _parts(codes: Column) -> Column:
     """A hash of the sorted codes in each subset; null where there are none."""
     parts = []
     for first in range(0, PARTS, WORD):
-        held = _with_subsets(F.array_sort(codes), first)  # repeated, so that it is computed once and not for each subset
-        parts.append(F.transform(F.array_repeat(held, WORD), lambda terms, i: F.filter(
-            terms, lambda t: F.getbit(t["bits"], i) == 1).getField("code")))
+        # arrays are repeated, so that they are computed once and not for each subset
+        held = _with_subsets(F.array_sort(codes), first)
+        parts.append(F.flatten(F.transform(F.array_repeat(held, WORD // GROUP), _group_terms)))
     return F.transform(F.concat(*parts), lambda own: F.when(F.size(own) > 0, F.hash(own)))
 
 
