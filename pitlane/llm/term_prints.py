@@ -2,9 +2,12 @@
 
 Terms that few or that most documents have say little about likeness, so the lexicon keeps a
 band of document frequency. Each fingerprint has a part for each of many random subsets of
-the lexicon, from one in 8 of its terms to one in 256, so that long and short documents both have
-parts with one to three terms. A part is the hash of a document's sorted terms of its subset: two
-documents with equal terms there agree in it, and the share of agreeing parts tells how alike they are.
+the lexicon, from one in 16 of its terms to one in 256, so that long and short documents both have
+parts with one to three terms. A part hashes the set of a document's terms in its subset: two documents
+with equal sets agree in it, and the share of agreeing parts tells how alike they are.
+
+A set's hash is the exclusive-or of its distinct terms' hashes, which does not depend on their
+order: it names a set as the hash of the sorted terms would, and tasks can add it up row by row.
 """
 
 from __future__ import annotations
@@ -12,10 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PARTS = 96
-SCALES = 6
-WORD = 48  # parts whose subsets share one long
-GROUP = 8
+PARTS = 63  # subsets share one long
+SCALES = 5
 
 
 def terms(text: Column) -> Column:
@@ -24,7 +25,7 @@ def terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, text: str = "text", least: float = 0.002, most: float = 0.1) -> DataFrame:
-    """Terms that more than ``least`` and at most ``most`` of the documents have, with their hash.
+    """Terms that more than ``least`` and at most ``most`` of the documents have, with their hash and subsets.
 
     All documents count. There are at most (distinct terms of an average document) / ``least`` such
     terms, however many documents there are, so the table can be sent to every executor.
@@ -32,60 +33,29 @@ def lexicon(docs: DataFrame, text: str = "text", least: float = 0.002, most: flo
     n = docs.count()
     kept = (docs.select(F.explode(terms(F.col(text))).alias("term")).where("term != ''").groupBy("term").count()
             .where((F.col("count") > least * n) & (F.col("count") <= most * n)))
-    return kept.select("term", F.hash("term").alias("code"))
-
-
-def _subsets(code: Column, first: int) -> Column:
-    """Bits of the subsets ``first`` to ``first + WORD`` that have the term: one in 8 to one in 256 terms each."""
-    bits = F.lit(-1).cast("long")
-    for halving in range(2 + SCALES):
-        spared = sum(1 << i for i in range(WORD) if i % SCALES + 3 <= halving)
-        bits = bits.bitwiseAND(F.xxhash64(code, F.lit(first + halving)).bitwiseOR(F.lit(spared).cast("long")))
-    return bits
-
-
-def _with_subsets(codes: Column, first: int) -> Column:
-    return F.transform(codes, lambda c: F.struct(c.alias("code"), _subsets(c, first).alias("bits")))
-
-
-def _group_terms(held: Column, group: Column) -> Column:
-    """The codes in each subset of one group; terms in none of them are passed over once."""
-    own = lambda t: F.call_function("shiftright", t["bits"], group * GROUP).bitwiseAND(F.lit((1 << GROUP) - 1).cast("long"))
-    few = F.transform(F.filter(held, lambda t: own(t) != 0), lambda t: F.struct(t["code"].alias("code"), own(t).alias("bits")))
-    return F.transform(F.array_repeat(few, GROUP), lambda terms, i: F.filter(
-        terms, lambda t: F.getbit(t["bits"], i) == 1).getField("code"))
-
-
-def _parts(codes: Column) -> Column:
-    """A hash of the sorted codes in each subset; null where there are none."""
-    parts = []
-    for first in range(0, PARTS, WORD):
-        # arrays are repeated, so that they are computed once and not for each subset
-        held = _with_subsets(F.array_sort(codes), first)
-        parts.append(F.flatten(F.transform(F.array_repeat(held, WORD // GROUP), _group_terms)))
-    return F.transform(F.concat(*parts), lambda own: F.when(F.size(own) > 0, F.hash(own)))
+    subsets = F.lit(0).cast("long")
+    for part in range(PARTS):
+        chosen = F.pmod(F.xxhash64("term", F.lit(part)), F.lit(16 << part % SCALES)) == 0
+        subsets = subsets.bitwiseOR(F.when(chosen, F.lit(1 << part)).otherwise(F.lit(0)).cast("long"))
+    return kept.select("term", F.xxhash64("term").alias("code"), subsets.alias("subsets"))
 
 
-def fingerprints(docs: DataFrame, words: DataFrame, keys: list[str], texts: dict[str, str] | None = None) -> DataFrame:
-    """``keys`` and a fingerprint of each of a row's texts: an array of ints, null where it has no term of a subset.
+def fingerprints(docs: DataFrame, words: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
+    """``keys`` and ``parts``, an array of ints, of each text; null where a text has no term of a subset.
 
-    ``texts`` names each text column and the column for its fingerprint (``text`` into ``parts`` unless
-    given). A text without a term of any subset (null and empty texts too) gets the hash of the whole text
-    in all parts, so that only equal ones agree. ``keys`` must name a row, nulls included; rows with equal
-    keys and texts become one. An empty table gives no rows.
+    A text without a term of any subset (null and empty texts too) gets the hash of the whole text in
+    all parts, so that only equal ones agree. ``keys`` must name a row; rows with equal keys and texts
+    become one.
     """
-    texts = texts or {"text": "parts"}
-    each = F.array(*[F.struct(F.lit(i).alias("which"), terms(F.col(c)).alias("terms")) for i, c in enumerate(texts)])
-    whole = [F.hash(F.coalesce(F.col(c), F.lit(""))).alias(f"_whole{i}") for i, c in enumerate(texts)]
-    names = [f"_whole{i}" for i in range(len(texts))]
-    rows = docs.select(*keys, *whole, F.inline(each)).select(*keys, *names, "which", F.explode_outer("terms").alias("term"))
+    whole = F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("whole")
+    rows = docs.select(*keys, whole, F.explode_outer(terms(F.col(text))).alias("term"))
     found = rows.join(F.broadcast(words), "term", "left")  # bounded, see lexicon()
-    gathered = found.groupBy(*keys, *names).agg(*[
-        F.collect_list(F.when(F.col("which") == i, F.col("code"))).alias(f"_codes{i}") for i in range(len(texts))])
-    hashed = gathered.select(*keys, *names, *[_parts(F.col(f"_codes{i}")).alias(f"_parts{i}") for i in range(len(texts))])
-    filled = lambda i: F.exists(f"_parts{i}", lambda p: p.isNotNull())
-    return hashed.select(*keys, *[F.when(filled(i), F.col(f"_parts{i}")).otherwise(F.array_repeat(f"_whole{i}", PARTS)).alias(into)
-                                  for i, into in enumerate(texts.values())])
+    part = [F.bit_xor(F.when(F.col("subsets").bitwiseAND(F.lit(1 << i)) != 0, F.col("code"))).alias(f"part{i}")
+            for i in range(PARTS)]
+    sums = found.groupBy(*keys, "whole").agg(F.bit_or("subsets").alias("met"), *part)
+    code = [F.shiftright(F.when(F.coalesce("met", F.lit(0)) == 0, F.col("whole")).otherwise(F.col(f"part{i}")), 32).cast("int")
+            for i in range(PARTS)]
+    return sums.select(*keys, F.array(*code).alias("parts"))
 
 
 def as_text(parts: Column) -> Column:
