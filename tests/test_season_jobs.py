@@ -136,3 +136,20 @@ def test_merged_medians_stay_within_their_error(spark, tmp_path):
 def test_exported_tables_replace_earlier_ones(spark, feed, tmp_path):
     first = pace_jobs.pace_table_export(spark, data_dir("sf0.001"), store=str(tmp_path)).count()
     assert first > 1 and pace_jobs.pace_table_export(spark, feed, store=str(tmp_path)).where("kind <> 'wet_only'").count() == 1
+
+
+def test_live_order_ends_like_the_season_forecast(spark, tmp_path):
+    root, names = data_dir("sf0.001"), ("laps", "results", "schedule", "roster", "team_points", "forecast_payloads")
+    expected = season_jobs.newest_season_forecast(spark, root, f"{tmp_path}/season")
+    newest = tables.read_table(spark, root, "schedule").orderBy(F.desc("season")).first().season
+    expected = expected.join(tables.read_table(spark, root, "schedule").where(F.col("season") == newest), "race_id", "left_semi")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    for name in names:
+        (feed / f"{name}.parquet").symlink_to(f"{root}/{name}.parquet")
+    entries = tables.read_table(spark, root, "entries").withColumn("part", F.crc32(F.col("entry_id").cast("string")) % 2)
+    for part in (1, 0):  # the second half arrives after a stop, in the middle of every race
+        entries.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{feed}/entries.parquet")
+        found = season_jobs.live_predicted_order(spark, str(feed), f"{tmp_path}/season", f"{tmp_path}/live")
+        assert found.count() == found.select("entry_id").distinct().count() > 0
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.select(found.columns).collect()))
