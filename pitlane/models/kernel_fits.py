@@ -30,7 +30,7 @@ BLOCK_ROWS = 4096
 FAN_IN = 32  # sums that are added up in one go
 FAR_ROWS = 16  # rows that a pass may add to a group's pivots
 REMAINDER = 1e-8  # a row with a larger one becomes a pivot
-DAMPING = 0.07  # curvature lent to the straight parts of the loss, so that steps don't overshoot
+DAMPING = 0.4  # curvature first lent to the straight parts of the loss; it grows when a step overshoots, and with 1 none does
 C, GAMMA, EPS = 100.0, 0.1, 0.1
 
 SUMS = "sums binary, far binary"
@@ -66,8 +66,8 @@ def features_from(pivots: np.ndarray) -> np.ndarray:
 def first_state(x: np.ndarray, y: np.ndarray) -> dict:
     pivots, middle = choose_pivots(x), np.median(y)
     theta = np.append(np.zeros(len(pivots)), middle)
-    return {"pivots": pivots, "theta": theta, "before": theta, "value": np.inf, "width": max(2 * np.abs(y - middle).mean(), 1e-3),
-            "rows": 0, "loss": np.inf, "mae": np.nan, "bound": 0.0, "done": False}
+    return {"pivots": pivots, "theta": theta, "before": theta, "value": np.inf, "drop": 0.0,
+            "width": max(2 * np.abs(y - middle).mean(), 1e-3), "damping": DAMPING, "rows": 0, "loss": np.inf, "mae": np.nan, "bound": 0.0, "done": False}
 
 
 def add_pivots(state: dict, far: np.ndarray) -> dict:
@@ -92,7 +92,7 @@ def block_sums(state: dict, to_features: np.ndarray, x: np.ndarray, y: np.ndarra
     error = y - u @ state["theta"]
     over = np.maximum(np.abs(error) - EPS, 0)
     slope = C * np.minimum(over / width, 1)
-    curve = np.where(over < width, 1 / width, DAMPING / np.maximum(over, width)) * (over > 0)
+    curve = np.where(over < width, 1 / width, state["damping"] / np.maximum(over, width)) * (over > 0)
     rounded = np.where(over < width, over ** 2 / (2 * width), over - width / 2)
     sides = [np.concatenate([[s @ y, s @ rest, s @ s], s @ u]) for s in (slope * (error > 0), slope * (error < 0))]
     far = np.argsort(-rest)[:FAR_ROWS]
@@ -115,7 +115,7 @@ def lower_bound(up: np.ndarray, down: np.ndarray, rest: float) -> float:
 
 
 def improve(state: dict, sums: np.ndarray, gap: float) -> dict:
-    """The state after one Newton step, or after halving the last one if it made things worse."""
+    """The state after one Newton step, or after shortening the last one if it made things worse."""
     theta, size = state["theta"], len(state["theta"])
     rows, absolute, over, rounded, rest = sums[:5]
     up, down = sums[5:8 + size], sums[8 + size:11 + 2 * size]
@@ -126,14 +126,21 @@ def improve(state: dict, sums: np.ndarray, gap: float) -> dict:
         new |= {"loss": loss, "mae": absolute / rows}
     if new["loss"] <= (1 + gap) * new["bound"] or new["loss"] < 1e-4:
         return new | {"done": True}
+    # never so narrow that rounding off is not the smaller part of the gap: narrow bends are hard to follow
+    narrower = {"width": max(state["width"] / 4, min(state["width"], gap * over / (2 * rows))), "value": np.inf}
     if value > state["value"]:
-        return new | {"theta": (theta + state["before"]) / 2}
+        rise = value - state["value"] + state["drop"]
+        part = min(max(state["drop"] / (2 * rise), 0.1), 0.6)  # where a parabola through both values is lowest
+        new |= {"theta": state["before"] + part * (theta - state["before"]), "drop": part * state["drop"],
+                "damping": min(2 * state["damping"], 1.0)}
+        return new if new["drop"] > 1e-6 * value else new | narrower
     slope = np.append(theta[:-1], 0) - up[3:] + down[3:]
     curve = C * sums[11 + 2 * size:].reshape(size, size) + np.diag(np.append(np.ones(size - 1), 1e-6 * rows))
     step = np.linalg.solve(curve, -slope)
-    new |= {"theta": theta + step, "before": theta, "value": value}
-    if -slope @ step < 0.02 * gap * value:  # nearly the best for this width
-        new |= {"width": state["width"] / 4, "value": np.inf}
+    new |= {"theta": theta + step, "before": theta, "value": value, "drop": -slope @ step,
+            "damping": max(0.7 * state["damping"], DAMPING / 4)}
+    if new["drop"] < 0.005 * gap * value:  # nearly the best for this width
+        new |= narrower
     return new
 
 
