@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pitlane.runtime import run_folder
 from pitlane.sources import lap_store
 from pitlane.sources.tables import LAPS
 
@@ -33,10 +34,11 @@ def start_lap_ingest(stream: DataFrame, results: DataFrame, schedule: DataFrame,
                      checkpoint: str, available_now: bool = True,
                      processing_time: str | None = None) -> StreamingQuery:
     """Start upserting lap deliveries into the store at ``store``; returns the running query."""
+    stage = run_folder(stream.sparkSession, "lap-merges")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         if not batch.isEmpty():
-            lap_store.merge_laps(batch, results, schedule, store)
+            lap_store.merge_laps(batch, results, schedule, store, stage)
 
     w = stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "30 seconds")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 from datetime import datetime
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from pitlane.plans import ingest_jobs
 from pitlane.sources import lap_store, lap_versions
-from pitlane.sources.tables import Tables
+from pitlane.sources.tables import LAPS, RESULTS, Tables
 from tests.conftest import data_dir
 
 
@@ -73,3 +74,44 @@ def test_lap_moved_to_other_session_keeps_one_row(spark):
     lap_store.merge_laps(later, results, schedule, store)
     assert sorted((r.lap_id, r.session_type) for r in lap_store.read_clean_laps(spark, store).collect()) == \
         [(1, "R"), (2, "R")]
+
+
+def _many_races(spark, races):
+    """Made-up feed: two laps in each session of many races."""
+    rows = spark.range(races * 4).select(
+        F.col("id").alias("lap_id"), F.expr("id div 4").alias("race_id"),
+        F.expr("if(id % 2 = 0, 'Q', 'R')").alias("session_type"), F.lit("AAA").alias("driver"),
+        F.lit("1").alias("driver_number"), F.expr("CAST(1 + id % 4 AS INT)").alias("lap_number"),
+        F.lit(90000).cast("long").alias("lap_time_ms"), F.lit(True).alias("is_accurate"),
+        F.lit(datetime(2024, 5, 4)).cast("timestamp_ntz").alias("recorded_at"))
+    laps = rows.select(*[F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in LAPS])
+    schedule = spark.range(races).select(
+        F.col("id").alias("race_id"), F.concat(F.lit("S"), F.expr("id div 20")).alias("series"),
+        F.lit(2024).alias("season"), F.expr("CAST(id % 20 AS INT)").alias("round"))
+    return laps, schedule
+
+
+def _folders(path):
+    return {f.parent for f in Path(path).rglob("*.parquet")}
+
+
+def test_store_folders_stay_few_for_many_races(spark, tmp_path):
+    laps, schedule = _many_races(spark, 400)
+    store = f"{tmp_path}/laps"
+    lap_store.merge_laps(laps, spark.createDataFrame([], RESULTS), schedule, store)
+    assert len(_folders(store)) <= 2 * lap_store.BUCKETS
+    assert lap_store.read_clean_laps(spark, store).count() == 1600
+    found = lap_store.read_session(spark, store, "S3", 2024, 7, "Q").collect()
+    assert sorted(r.lap_id for r in found) == [268, 270]
+
+
+def test_merge_keeps_other_races_of_its_partitions(spark, tmp_path):
+    laps, schedule = _many_races(spark, 100)
+    results, store = spark.createDataFrame([], RESULTS), f"{tmp_path}/laps"
+    lap_store.merge_laps(laps, results, schedule, store)
+    later = (laps.where("race_id = 5").withColumn("lap_time_ms", F.lit(80000).cast("long"))
+             .withColumn("recorded_at", F.lit(datetime(2024, 5, 5)).cast("timestamp_ntz")))
+    lap_store.merge_laps(later, results, schedule, store)
+    clean = lap_store.read_clean_laps(spark, store)
+    assert clean.count() == clean.select("lap_id").distinct().count() == 400
+    assert {r.race_id for r in clean.where("lap_s = 80").collect()} == {5} and clean.where("lap_s = 80").count() == 4

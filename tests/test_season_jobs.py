@@ -114,9 +114,14 @@ def test_one_session_reads_its_own_partition(spark, tmp_path):
     found = race_jobs.history_session_laps(spark, root, store, **pick)
     whole = lap_store.read_clean_laps(spark, store).where((F.col("race_id") == race.race_id) & (F.col("session_type") == "R"))
     assert found.count() == whole.count() > 0
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")  # filters are shown whole
     scan = lap_store.read_session(spark, store, *pick.values())._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
     filters = scan.split("PartitionFilters: ")[1].split("]")[0]
-    assert all(f"{name}#" in filters for name in pick)
+    # series and round pick the bucket, and their rows in it
+    assert all(f"({name}#" in filters for name in ("season", "bucket", "session_type"))
+    pushed = scan.split("PushedFilters: ")[1].split("]")[0]
+    assert all(f"EqualTo({name}," in pushed for name in ("series", "round"))
     assert race_jobs.history_session_laps(spark, root, store, series="none").count() == 0
 
 
