@@ -8,14 +8,15 @@ A board is kept current in three steps per micro-batch:
    late rows are never dropped. The state is spread over the high-cardinality lap key
    and runs JVM-side; no group of laps has to fit in one task.
 2. The laps that changed in the batch are merged into a newest-lap table partitioned
-   by ``race_id``; only the races the batch touches are read and rewritten.
+   by a hash bucket of ``race_id``, so its folders stay few however many races there
+   are; only the buckets the batch touches are read and rewritten.
 3. The board rows of the touched races are recomputed from that table with built-in
    grouped aggregates (partial aggregation before the shuffle, so a race or session
    that holds a large share of all laps is summed by many tasks) and appended to an
    update log tagged with the batch id.
 
 The board is the newest update per group. A micro-batch replayed after a restart
-rewrites the same race partitions and appends the same rows under the same batch id,
+rewrites the same partitions and appends the same rows under the same batch id,
 so the board does not change.
 """
 
@@ -28,11 +29,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pitlane.functions.columns import QUICK_RATIO_DEN, QUICK_RATIO_NUM, is_wet_lap
-from pitlane.runtime import materialize, run_folder
+from pitlane.runtime import materialize, run_folder, state_on_disk
 
 # lap fields carried with the newest version of each lap
 LAP_FIELDS = ["race_id", "session_type", "driver_number", "lap_number", "lap_time_ms", "compound"]
-PARTITION = "race_id"
+PARTITION = "bucket"
+BUCKETS = 64
 
 
 def newest_lap_updates(stream: DataFrame) -> DataFrame:
@@ -63,19 +65,23 @@ def merge_newest(changed: DataFrame, path: str, stage: str) -> DataFrame:
     the result so a group that lost all its laps to corrections still gets an update.
     """
     spark = changed.sparkSession
-    cols = ["lap_id", "recorded_at", *LAP_FIELDS]
-    touched = changed.select(PARTITION).distinct()
-    rows = changed.select(*cols)
+    cols = ["lap_id", "recorded_at", *LAP_FIELDS, PARTITION]
+    rows = changed.withColumn(PARTITION, F.pmod(F.xxhash64("race_id"), F.lit(BUCKETS)).cast("int")).select(*cols)
     # the stored table is read with the batch's types, partition column included
     existing = _read_or_none(spark, path, rows.schema)
     if existing is not None:
+        touched = rows.select(PARTITION).distinct()
         rows = rows.unionByName(existing.join(touched, PARTITION, "left_semi").select(*cols))
     newest_first = Window.partitionBy("lap_id").orderBy(F.col("recorded_at").desc())
     # stored before the overwrite, which replaces the files this plan reads
     versions = materialize(rows.withColumn("_newest", F.row_number().over(newest_first) == 1), path=stage)
     (versions.where("_newest").drop("_newest").hint("rebalance", PARTITION).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
-    return versions
+    if existing is None:
+        return versions.drop(PARTITION)
+    # races with a new version, or with one that no longer counts
+    races = changed.select("race_id").union(versions.where("NOT _newest").select("race_id")).distinct()
+    return versions.drop(PARTITION).join(races, "race_id", "left_semi")
 
 
 def board_stream(stream: DataFrame, folder: str, summarize: Callable[[DataFrame], DataFrame],
@@ -100,7 +106,8 @@ def board_stream(stream: DataFrame, folder: str, summarize: Callable[[DataFrame]
     w = (newest_lap_updates(stream).writeStream.outputMode("update").foreachBatch(refresh)
          .option("checkpointLocation", f"{folder}/_checkpoint"))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "5 seconds")
-    return w.start()
+    with state_on_disk(stream.sparkSession):
+        return w.start()
 
 
 def latest_board(updates: DataFrame, keys: list[str]) -> DataFrame:
