@@ -10,19 +10,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.functions.columns import ms_to_s
-from pitlane.runtime import run_folder
+from pitlane.runtime import run_folder, table_state
 from pitlane.sources import lap_store
-from pitlane.sources.tables import Tables
+from pitlane.sources.tables import Tables, table_path
 from pitlane.streaming import live
 from pitlane.streaming.ingest import lap_stream, start_lap_ingest
 
 FILES_PER_BATCH = 64
+BACKLOG_BATCHES = 4
+
+
+def files_per_batch(files: int) -> int:
+    """Files that a micro-batch takes from a backlog of ``files``.
+
+    Each micro-batch rewrites the stored partitions that it touches, which can be all of them. So a
+    large backlog comes in larger batches, not in more, and the work grows with the laps alone.
+    """
+    return max(FILES_PER_BATCH, -(-files // BACKLOG_BATCHES))
 
 
 def delivered_laps(spark: SparkSession, root: str) -> DataFrame:
     """The lap feed as a stream, whether its table is one file or a folder of part files."""
+    state = table_state(spark, table_path(root, "laps"))
     # a stream reads a single file only through a pattern
-    return lap_stream(spark, f"{root.rstrip('/')}/[l]aps.parquet", max_files_per_trigger=FILES_PER_BATCH)
+    return lap_stream(spark, f"{root.rstrip('/')}/[l]aps.parquet",
+                      max_files_per_trigger=files_per_batch(state[1] if state else 0))
 
 
 def stream_lap_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -7,6 +7,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from pitlane.plans import stream_jobs
 from pitlane.sources.tables import LAPS
 from pitlane.streaming import live
 from pitlane.streaming.ingest import lap_stream
@@ -83,3 +84,20 @@ def test_boards_follow_corrections_and_restarts(spark):
     w10 = wet.where("race_id = 10").first()
     # lap 3 is no longer on wet tyres but at 120 s it is slower than the 110 s wet-lap rule
     assert (w10["laps"], w10["wet_laps"], w10["first_wet_lap"]) == (4, 1, 1)
+
+
+def test_newest_lap_table_has_few_folders_and_keeps_other_races(spark, tmp_path):
+    # made-up laps of 300 races, then a correction in one of them
+    rows = [_lap(i, i, "R", "1", 1, 90000, "SOFT", 1) for i in range(300)]
+    cols = ["lap_id", "recorded_at", *live.LAP_FIELDS]
+    live.merge_newest(spark.createDataFrame(rows, LAPS).select(*cols), f"{tmp_path}/laps", f"{tmp_path}/stage")
+    assert len({f.parent for f in (tmp_path / "laps").rglob("*.parquet")}) <= live.BUCKETS
+    later = spark.createDataFrame([_lap(7, 7, "R", "1", 1, 80000, "SOFT", 9)], LAPS).select(*cols)
+    touched = live.merge_newest(later, f"{tmp_path}/laps", f"{tmp_path}/stage")
+    assert {r.race_id for r in touched.collect()} == {7}
+    stored = spark.read.parquet(f"{tmp_path}/laps")
+    assert stored.count() == 300 and stored.where("lap_time_ms = 80000").count() == 1
+
+
+def test_large_backlog_comes_in_larger_batches():
+    assert [stream_jobs.files_per_batch(n) for n in (1, 256, 1200)] == [64, 64, 300]
