@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitlane.runtime import materialize
+
 BUCKETS = 64
+WRITERS = 8  # tasks that a bucket may be spread over
 VALUE_COLUMNS = ["race_id", "driver_number", "lap_number", "lap_time_ms"]
 
 STORE = T.StructType([
@@ -29,32 +32,36 @@ STORE = T.StructType([
 ])
 
 
-def _bucket(col: str = "lap_id", buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
+def _bucket(buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64("lap_id"), F.lit(buckets)).cast("int")
 
-def _collapse(rows: DataFrame, buckets: int = BUCKETS) -> DataFrame:
-    """One row per lap: newest version (ties are identical copies) and per-batch counts."""
-    entries = rows.select("lap_id", F.explode("batches").alias("b"))
-    counts = (entries.groupBy("lap_id", F.col("b.batch").alias("batch")).agg(F.max("b.n").alias("n"))
-              .groupBy("lap_id").agg(F.sort_array(F.collect_list(F.struct("batch", "n"))).alias("batches")))
-    newest = (rows.groupBy("lap_id")
-              .agg(F.max(F.struct("recorded_at", *VALUE_COLUMNS)).alias("v"))
-              .select("lap_id", "v.*"))
-    return newest.join(counts, "lap_id").withColumn("bucket", _bucket(buckets=buckets))
 
+def _merged(batch: DataFrame, current: DataFrame | None, batch_id: str, buckets: int = BUCKETS) -> DataFrame:
+    """One row per lap: newest version (ties are identical copies) and per-batch counts.
 
-def _batch_rows(batch: DataFrame, batch_id: str) -> DataFrame:
-    agg = (batch.groupBy("lap_id")
-           .agg(F.max(F.struct("recorded_at", *VALUE_COLUMNS)).alias("v"), F.count(F.lit(1)).alias("n")))
-    return agg.select("lap_id", "v.*", F.array(F.struct(F.lit(batch_id).alias("batch"),
-                                                        F.col("n").alias("n"))).alias("batches"))
+    A single shuffle brings deliveries and stored laps together and also places them for
+    writing. Each bucket is spread over several tasks, so none has to hold a whole one.
+    """
+    version = F.struct("recorded_at", *VALUE_COLUMNS).alias("v")
+    rows = batch.where(F.col("lap_id").isNotNull()).select(
+        "lap_id", _bucket(buckets).alias("bucket"), version, F.lit(None).cast(STORE["batches"].dataType).alias("batches"))
+    if current is not None:
+        rows = rows.unionByName(current.select("lap_id", "bucket", version, "batches"))
+    part = F.pmod(F.hash("lap_id"), F.lit(WRITERS))
+    laps = (rows.withColumn("_part", part).repartition("bucket", "_part").groupBy("bucket", "_part", "lap_id")
+            .agg(F.max("v").alias("v"), F.count_if(F.col("batches").isNull()).alias("_n"),
+                 F.first("batches", ignorenulls=True).alias("_stored")))
+    stored = F.coalesce("_stored", F.array().cast(STORE["batches"].dataType))
+    # a batch that carries the lap replaces the count that an earlier run of it left
+    others = F.filter(stored, lambda b: b["batch"] != F.lit(batch_id))
+    own = F.array(F.struct(F.lit(batch_id).alias("batch"), F.col("_n").alias("n")))
+    return laps.select("lap_id", "v.*", F.when(F.col("_n") > 0, F.sort_array(F.concat(others, own))).otherwise(stored)
+                       .alias("batches"), "bucket")
 
 
 def merge_deliveries(batch: DataFrame, path: str, batch_id: str, buckets: int = BUCKETS) -> None:
     """Merge one batch of raw lap rows into the table at ``path`` under the name ``batch_id``."""
     spark = batch.sparkSession
-    incoming = _batch_rows(batch, batch_id)
     try:
         existing = spark.read.schema(STORE).parquet(path)
         existing.limit(1).collect()
@@ -63,16 +70,13 @@ def merge_deliveries(batch: DataFrame, path: str, batch_id: str, buckets: int =
             raise
         existing = None
     if existing is None:
-        merged = _collapse(incoming, buckets)
+        merged = _merged(batch, None, batch_id, buckets)
     else:
-        touched = incoming.select(_bucket(buckets=buckets).alias("bucket")).distinct()
-        current = existing.join(touched, "bucket", "left_semi").drop("bucket")
+        touched = batch.select(_bucket(buckets).alias("bucket")).distinct()
+        current = existing.join(touched, "bucket", "left_semi")
         # cut lineage to the files about to be replaced before overwriting them
-        merged = _collapse(incoming.unionByName(current), buckets).checkpoint(eager=True)
-    # one bucket is 1/buckets of the table; rebalancing lets adaptive execution spread a
-    # large bucket over several writers instead of one task per bucket
-    (merged.hint("rebalance", "bucket").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(path))
+        merged = materialize(_merged(batch, current, batch_id, buckets), "merged-laps")
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
 def read_lap_versions(spark: SparkSession, path: str) -> DataFrame:

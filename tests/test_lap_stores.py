@@ -115,3 +115,15 @@ def test_merge_keeps_other_races_of_its_partitions(spark, tmp_path):
     clean = lap_store.read_clean_laps(spark, store)
     assert clean.count() == clean.select("lap_id").distinct().count() == 400
     assert {r.race_id for r in clean.where("lap_s = 80").collect()} == {5} and clean.where("lap_s = 80").count() == 4
+
+
+def test_upsert_shuffles_its_laps_once(spark):
+    laps, _ = _many_races(spark, 10)
+    stored = spark.createDataFrame([(1, datetime(2024, 5, 6), 0, "1", 1, 95000, [("a", 2), ("b", 3)], 0)], lap_versions.STORE)
+    stored = stored.withColumn("bucket", lap_versions._bucket())
+    merged = lap_versions._merged(laps, stored, "b")
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 1
+    rows = {r.lap_id: r for r in merged.collect()}
+    assert len(rows) == 40 and rows[1].lap_time_ms == 95000 and rows[2].lap_time_ms == 90000
+    assert [tuple(b) for b in rows[1].batches] == [("a", 2), ("b", 1)]
