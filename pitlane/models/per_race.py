@@ -1,8 +1,9 @@
-"""Per-race model fits for all races in one job (``groupBy(race_id).applyInPandas``).
+"""Per-race model fits for all races in one job.
 
 Each race trains its own models on its own training entrants, as the original
-predictor does for one race at a time; Spark runs the races in parallel and a race's
-group is its grid (tens of rows). One pass returns, per race, model and entrant, the
+predictor does for one race at a time. Spark spreads the races over its tasks; each
+takes some dozens of races (grids of tens of rows) at a time, whose boosted trees grow
+side by side. One pass returns, per race, model and entrant, the
 prediction plus the race's model importances (normalized split gains for boosted
 trees, absolute coefficients for ridge) and permutation importances (mean drop in R²
 over seeded shuffles of one feature among all labeled entrants).
@@ -13,6 +14,8 @@ predictions instead of failing the batch.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -30,6 +33,8 @@ DEFAULT_PARAMS = {
     "svr": {"C": 100.0, "gamma": 0.1, "eps": 0.1},
 }
 
+GROUP_ROWS = 2048
+
 OUT = T.StructType([
     T.StructField("race_id", T.LongType()),
     T.StructField("model", T.StringType()),
@@ -42,17 +47,21 @@ OUT = T.StructType([
 ])
 
 
-def _fit(model: str, params: dict, Xtr: np.ndarray, ytr: np.ndarray):
-    """Fitted predictor, its importances, and the gains and numbers of a boosted model's splits."""
+def _fit(model: str, params: dict, data: list[tuple[np.ndarray, np.ndarray]]) -> list[tuple]:
+    """For each race's ``(X, y)``: predictor, importances, and the gains and numbers of a boosted model's splits."""
     if model == "ridge":
-        b, w = sl.ridge_fit(Xtr, ytr, params["alpha"])
-        return (lambda X: b + X @ w), np.abs(w), None, None
+        def ridge(X, y):
+            b, w = sl.ridge_fit(X, y, params["alpha"])
+            return (lambda rows: b + rows @ w), np.abs(w), None, None
+        return [ridge(X, y) for X, y in data]
     if model in ("gbt", "regularized_gbt"):
-        m = sl.boost_fit(Xtr, ytr, params["trees"], params["rate"], params["depth"], params["l2"])
-        return m.predict, m.importance, m.gains, m.splits
+        fitted = sl.boost_fit_many(data, params["trees"], params["rate"], params["depth"], params["l2"]) if data else []
+        return [(m.predict, m.importance, m.gains, m.splits) for m in fitted]
     if model == "svr":
-        m = sl.svr_fit(sl.standardize_from(Xtr, Xtr), ytr, params["C"], params["gamma"], params["eps"])
-        return (lambda X: m.predict(sl.standardize_from(Xtr, X))), None, None, None
+        def svr(X, y):
+            m = sl.svr_fit(sl.standardize_from(X, X), y, params["C"], params["gamma"], params["eps"])
+            return (lambda rows: m.predict(sl.standardize_from(X, rows))), None, None, None
+        return [svr(X, y) for X, y in data]
     raise ValueError(f"unknown learner {model}")
 
 
@@ -78,32 +87,64 @@ def _permutation(predict, X: np.ndarray, y: np.ndarray, repeats: int, rng: np.ra
     return [float(np.mean(drops[f * repeats:(f + 1) * repeats])) for f in range(X.shape[1])]
 
 
-def _race_fn(models: list[str], params: dict, repeats: int, seed: int, features: list[str]):
-    def fit_race(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("entry_id", kind="stable")
-        race = int(pdf["race_id"].iloc[0])
-        X = pdf[features].to_numpy(dtype=float)
-        y = pdf["label_s"].to_numpy(dtype=float)
-        labeled = ~np.isnan(y)
-        train = labeled & ~pdf["is_test"].to_numpy(dtype=bool)
-        out = []
+def _whole_races(batches: Iterator[pd.DataFrame]) -> Iterator[list[pd.DataFrame]]:
+    """Groups of whole races from rows sorted by race; their grids, padded to the longest, stay within ``GROUP_ROWS``."""
+    def races() -> Iterator[pd.DataFrame]:
+        parts: list[pd.DataFrame] = []  # of the race that the next batch may go on with
+        for batch in batches:
+            ids = batch["race_id"].to_numpy()
+            cuts = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1), len(ids)]
+            for start, end in zip(cuts, cuts[1:]):
+                if parts and end > start and parts[0]["race_id"].iloc[0] != ids[start]:
+                    yield pd.concat(parts)
+                    parts = []
+                if end > start:
+                    parts.append(batch.iloc[start:end])
+        if parts:
+            yield pd.concat(parts)
+
+    group: list[pd.DataFrame] = []
+    longest = 0
+    for race in races():
+        longest = max(longest, len(race))
+        if group and longest * (len(group) + 1) > GROUP_ROWS:
+            yield group
+            group, longest = [], len(race)
+        group.append(race)
+    if group:
+        yield group
+
+
+def _races_fn(models: list[str], params: dict, repeats: int, seed: int, features: list[str]):
+    def fit_group(group: list[pd.DataFrame]) -> pd.DataFrame:
+        grids = []
+        for pdf in group:
+            X, y = pdf[features].to_numpy(dtype=float), pdf["label_s"].to_numpy(dtype=float)
+            labeled = ~np.isnan(y)
+            train = labeled & ~pdf["is_test"].to_numpy(dtype=bool)
+            grids.append((int(pdf["race_id"].iloc[0]), pdf["entry_id"].to_numpy(), X, y, labeled, train,
+                          train.any() and not np.isnan(X).any()))
+        out = {f.name: [] for f in OUT.fields}
         for model in models:
-            if not train.any() or np.isnan(X).any():
-                preds, imp, perm, gains, splits = np.full(len(pdf), np.nan), None, None, None, None
-            else:
-                predict, imp, gains, splits = _fit(model, params[model], X[train], y[train])
-                preds = predict(X)
-                rng = np.random.default_rng([seed, race])
-                perm = _permutation(predict, X[labeled], y[labeled], repeats, rng)
-            out.append(pd.DataFrame({
-                "race_id": race, "model": model, "entry_id": pdf["entry_id"].to_numpy(),
-                "pred_s": preds,
-                "importance": [None if imp is None else [float(v) for v in imp]] * len(pdf),
-                "perm_importance": [perm] * len(pdf),
-                "gains": [gains] * len(pdf), "splits": [splits] * len(pdf),
-            }))
-        return pd.concat(out, ignore_index=True)
-    return fit_race
+            fits = iter(_fit(model, params[model], [(X[train], y[train]) for _, _, X, y, _, train, fit in grids if fit]))
+            for race, entries, X, y, labeled, _, fit in grids:
+                preds, imp, perm, gains, splits = np.full(len(entries), np.nan), None, None, None, None
+                if fit:
+                    predict, imp, gains, splits = next(fits)
+                    preds = predict(X)
+                    perm = _permutation(predict, X[labeled], y[labeled], repeats, np.random.default_rng([seed, race]))
+                    imp = None if imp is None else [float(v) for v in imp]
+                for name, values in (("entry_id", entries), ("pred_s", preds)):
+                    out[name].extend(values)
+                for name, v in (("race_id", race), ("model", model), ("importance", imp), ("perm_importance", perm),
+                                ("gains", gains), ("splits", splits)):
+                    out[name].extend([v] * len(entries))
+        return pd.DataFrame(out)
+
+    def fit_races(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in _whole_races(batches):
+            yield fit_group(group)
+    return fit_races
 
 
 def fit_per_race(features: DataFrame, split: DataFrame, models: list[str], params: dict | None = None,
@@ -115,9 +156,9 @@ def fit_per_race(features: DataFrame, split: DataFrame, models: list[str], param
     rows = (features.select("race_id", "entry_id", "label_s", *cols)
             .join(split.select("entry_id", "is_test"), "entry_id", "inner")
             # an explicit partition count keeps adaptive execution from merging the races
-            # into one Python task; the grouping below reuses this partitioning
-            .repartition(parallelism(features.sparkSession), "race_id"))
-    return rows.groupBy("race_id").applyInPandas(_race_fn(models, params, repeats, seed, cols), OUT)
+            # into one Python task
+            .repartition(parallelism(features.sparkSession), "race_id").sortWithinPartitions("race_id", "entry_id"))
+    return rows.mapInPandas(_races_fn(models, params, repeats, seed, cols), OUT)
 
 
 def importance_table(fits: DataFrame, column: str = "importance", feature_cols: list[str] | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Learners for one race's entrants (tens of rows), used inside grouped pandas functions.
 
-Spark distributes the races; each group fits on its own entrants with NumPy:
+Spark distributes the races; each fits on its own entrants with NumPy:
 
 * ridge regression with an unpenalized intercept (closed form);
 * gradient-boosted regression trees on squared error, started at the label mean,
@@ -13,7 +13,7 @@ Spark distributes the races; each group fits on its own entrants with NumPy:
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -31,101 +31,14 @@ def ridge_fit(X: np.ndarray, y: np.ndarray, alpha: float = 1.0) -> tuple[float,
 
 # ---------------------------------------------------------------- boosted trees
 
-@dataclass
-class Tree:
-    feature: list = field(default_factory=list)
-    threshold: list = field(default_factory=list)
-    left: list = field(default_factory=list)
-    right: list = field(default_factory=list)
-    value: list = field(default_factory=list)
-
-    def add(self) -> int:
-        for a in (self.feature, self.threshold, self.left, self.right, self.value):
-            a.append(-1 if a is not self.value and a is not self.threshold else 0.0)
-        return len(self.value) - 1
-
-    def freeze(self) -> "Tree":
-        """Turn the node lists into arrays once growing is done."""
-        self.feature, self.threshold = np.asarray(self.feature, dtype=int), np.asarray(self.threshold, dtype=float)
-        self.left, self.right = np.asarray(self.left, dtype=int), np.asarray(self.right, dtype=int)
-        self.value = np.asarray(self.value, dtype=float)
-        return self
-
-    def predict(self, X: np.ndarray) -> np.ndarray:
-        node = np.zeros(len(X), dtype=int)
-        rows = np.arange(len(X))
-        while True:
-            f = self.feature[node]
-            inner = f >= 0
-            if not inner.any():
-                return self.value[node]
-            go_left = X[rows, np.maximum(f, 0)] <= self.threshold[node]
-            node = np.where(inner, np.where(go_left, self.left[node], self.right[node]), node)
-
-
-def _best_split(X, g, h, l2):
-    """Best (gain, feature, threshold) over all features; feature -1 when no split gains.
-
-    All features are scored at once on column-wise sorted copies; the winner is the
-    first feature, in column order, whose best gain beats the ones before it.
-    """
-    G, H = g.sum(), h.sum()
-    parent = G * G / (H + l2) if H + l2 > 0 else 0.0
-    order = np.argsort(X, axis=0, kind="stable")
-    xs = np.take_along_axis(X, order, axis=0)
-    gl, hl = np.cumsum(g[order], axis=0)[:-1], np.cumsum(h[order], axis=0)[:-1]
-    valid = xs[:-1] != xs[1:]
-    gr, hr = G - gl, H - hl
-    with np.errstate(divide="ignore", invalid="ignore"):
-        gain = np.where(valid, gl * gl / (hl + l2) + gr * gr / (hr + l2) - parent, -np.inf)
-    ks = np.argmax(gain, axis=0)
-    best = (0.0, -1, 0.0)
-    for f in range(X.shape[1]):
-        k = int(ks[f])
-        if valid[k, f] and gain[k, f] > best[0] + 1e-12:
-            best = (float(gain[k, f]), f, float((xs[k, f] + xs[k + 1, f]) / 2))
-    return best
-
-
-def fit_tree(X: np.ndarray, g: np.ndarray, h: np.ndarray, depth: int, l2: float,
-             gains: np.ndarray, splits: np.ndarray, leaf_of: np.ndarray | None = None) -> Tree:
-    """Grow one regression tree on gradients ``g`` and hessians ``h``.
-
-    Each split adds its gain to ``gains`` and one to ``splits`` at its feature.
-
-    When ``leaf_of`` is given it receives, per row of ``X``, the value of the leaf the
-    row ends in, so boosting needs no separate scoring pass over its training rows.
-    """
-    tree = Tree()
-
-    def grow(rows: np.ndarray, level: int) -> int:
-        node = tree.add()
-        G, H = g[rows].sum(), h[rows].sum()
-        value = float(-G / (H + l2)) if H + l2 > 0 else 0.0
-        tree.value[node] = value
-        if level < depth and len(rows) >= 2:
-            gain, f, thr = _best_split(X[rows], g[rows], h[rows], l2)
-            if f >= 0:
-                gains[f] += gain
-                splits[f] += 1
-                mask = X[rows, f] <= thr
-                tree.feature[node], tree.threshold[node] = f, float(thr)
-                tree.left[node] = grow(rows[mask], level + 1)
-                tree.right[node] = grow(rows[~mask], level + 1)
-                return node
-        if leaf_of is not None:
-            leaf_of[rows] = value
-        return node
-
-    grow(np.arange(len(X)), 0)
-    return tree.freeze()
-
-
 @dataclass
 class Boosted:
+    """Boosted trees of one race. Node ``i`` of a tree (a row of each array) has the children ``2i + 1`` and ``2i + 2``."""
     base: float
     rate: float
-    trees: list
+    feature: np.ndarray  # -1 at a leaf
+    threshold: np.ndarray
+    value: np.ndarray
     gains: np.ndarray
     splits: np.ndarray
 
@@ -136,26 +49,101 @@ class Boosted:
         return self.gains / total if total > 0 else self.gains
 
     def predict(self, X: np.ndarray) -> np.ndarray:
-        out = np.full(len(X), self.base)
-        for t in self.trees:
-            out += self.rate * t.predict(X)
-        return out
+        trees, nodes = self.feature.shape
+        columns = np.arange(len(X)) * X.shape[1]
+        first = np.arange(trees)[:, None] * nodes  # of each tree, with all arrays laid flat
+        feature, threshold, cells = self.feature.ravel(), self.threshold.ravel(), X.ravel()
+        node = np.zeros((trees, len(X)), dtype=int)
+        while True:
+            f = feature.take(first + node)
+            inner = f >= 0
+            if not inner.any():
+                return self.base + self.rate * self.value.ravel().take(first + node).sum(axis=0)
+            right = cells.take(columns + np.maximum(f, 0)) > threshold.take(first + node)
+            node = np.where(inner, 2 * node + 1 + right, node)
+
+
+def _best_splits(xs, order, g, slot, slots, G, H, l2):
+    """Best gain, feature and threshold of every race's nodes; feature -1 where no split gains.
+
+    ``xs`` and ``order`` hold each feature's sorted values and their rows, ``slot`` each row's
+    node. The winner is the first feature, in column order, whose best gain beats the ones before it.
+    """
+    races, features, n = xs.shape
+    race = np.arange(races)[:, None, None]
+    own = slot[race, order][:, None] == np.arange(slots)[:, None, None]
+    gl, hl = np.cumsum(np.where(own, g[race, order][:, None], 0.0), axis=-1), np.cumsum(own, axis=-1)
+    # the next value of the same node
+    later = np.minimum.accumulate(np.where(own, xs[:, None], np.inf)[..., ::-1], axis=-1)[..., ::-1]
+    after = np.concatenate([later[..., 1:], np.full((races, slots, features, 1), np.inf)], axis=-1)
+    valid = own & (after < np.inf) & (after != xs[:, None])
+    G, H = G[..., None, None], H[..., None, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        parent = np.where(H + l2 > 0, G * G / (H + l2), 0.0)
+        gain = np.where(valid, gl * gl / (hl + l2) + (G - gl) ** 2 / (H - hl + l2) - parent, -np.inf)
+    k = np.argmax(gain, axis=-1)[..., None]
+    top = np.take_along_axis(gain, k, axis=-1)[..., 0]
+    with np.errstate(invalid="ignore"):
+        cut = (np.take_along_axis(np.broadcast_to(xs[:, None], gain.shape), k, axis=-1)
+               + np.take_along_axis(after, k, axis=-1))[..., 0] / 2
+    best, feature, threshold = np.zeros((races, slots)), np.full((races, slots), -1), np.zeros((races, slots))
+    for f in range(features):
+        better = top[..., f] > best + 1e-12
+        best, threshold = np.where(better, top[..., f], best), np.where(better, cut[..., f], threshold)
+        feature = np.where(better, f, feature)
+    return best, feature, threshold
+
+
+def boost_fit_many(data: list[tuple[np.ndarray, np.ndarray]], trees: int = 100, rate: float = 0.05, depth: int = 3,
+                   l2: float = 0.0) -> list[Boosted]:
+    """Squared-error boosting from the label mean, for the ``(X, y)`` of each of several races.
+
+    The races don't share anything. Their trees grow side by side, level by level, so that one
+    array operation serves them all; shorter races are padded with rows that belong to no node.
+    """
+    races, n, features = len(data), max(len(y) for _, y in data), data[0][0].shape[1]
+    X, y, real = np.full((races, n, features), np.inf), np.zeros((races, n)), np.zeros((races, n), dtype=bool)
+    for i, (Xi, yi) in enumerate(data):
+        X[i, :len(yi)], y[i, :len(yi)], real[i, :len(yi)] = Xi, yi, True
+    base = np.array([float(yi.mean()) for _, yi in data])
+    columns = X.transpose(0, 2, 1)
+    order = np.argsort(columns, axis=-1, kind="stable")
+    xs = np.take_along_axis(columns, order, axis=-1)
+    nodes = 2 ** (depth + 1) - 1
+    feature, threshold = np.full((races, trees, nodes), -1), np.zeros((races, trees, nodes))
+    value = np.zeros((races, trees, nodes))
+    gains, splits = np.zeros((races, features)), np.zeros((races, features), dtype=int)
+    pred, each, rows = np.repeat(base[:, None], n, axis=1), np.arange(races), np.arange(n)
+    for t in range(trees):
+        g = np.where(real, pred - y, 0.0)
+        slot, leaf = np.where(real, 0, -1), np.zeros((races, n))
+        for level in range(depth + 1):
+            slots, first = 2 ** level, 2 ** level - 1
+            own = slot[:, None] == np.arange(slots)[:, None]
+            G, H = np.where(own, g[:, None], 0.0).sum(axis=-1), own.sum(axis=-1)
+            v = np.where(H > 0, -G / np.maximum(H + l2, 1), 0.0)
+            value[:, t, first:first + slots] = v
+            active = slot >= 0
+            leaf = np.where(active, v[each[:, None], slot], leaf)
+            if level == depth:
+                break
+            gain, f, cut = _best_splits(xs, order, g, slot, slots, G, H, l2)
+            feature[:, t, first:first + slots], threshold[:, t, first:first + slots] = f, cut
+            for s in range(slots):
+                split = np.flatnonzero(f[:, s] >= 0)
+                gains[split, f[split, s]] += gain[split, s]
+                splits[split, f[split, s]] += 1
+            by = f[each[:, None], slot]
+            right = X[each[:, None], rows, np.maximum(by, 0)] > cut[each[:, None], slot]
+            slot = np.where(active & (by >= 0), 2 * slot + right, -1)
+        pred = pred + rate * leaf
+    return [Boosted(float(base[i]), rate, feature[i], threshold[i], value[i], gains[i], splits[i]) for i in range(races)]
 
 
 def boost_fit(X: np.ndarray, y: np.ndarray, trees: int = 100, rate: float = 0.05, depth: int = 3,
               l2: float = 0.0) -> Boosted:
     """Squared-error boosting from the label mean."""
-    base = float(y.mean())
-    pred = np.full(len(y), base)
-    gains, splits = np.zeros(X.shape[1]), np.zeros(X.shape[1], dtype=int)
-    fitted = []
-    h = np.ones(len(y))
-    leaf = np.empty(len(y))
-    for _ in range(trees):
-        t = fit_tree(X, pred - y, h, depth, l2, gains, splits, leaf)
-        fitted.append(t)
-        pred = pred + rate * leaf
-    return Boosted(base, rate, fitted, gains, splits)
+    return boost_fit_many([(X, y)], trees, rate, depth, l2)[0]
 
 
 # ---------------------------------------------------------------- support-vector regression

@@ -79,3 +79,17 @@ def test_permutation_importance_is_per_race_and_seeded(spark):
     assert a[3] is None and len(a[1]) == len(FEATURES)
     # the feature the label does not depend on barely moves R²; the leading one does
     assert a[1][0] > abs(a[1][2])
+
+
+def test_races_fitted_together_equal_races_fitted_alone():
+    rng = np.random.default_rng(5)
+    data = [(rng.normal(size=(n, 3)).round(1), rng.normal(80, 2, n)) for n in (1, 2, 7, 14, 20)]
+    for (X, y), m in zip(data, sl.boost_fit_many(data, trees=30, l2=1.0)):
+        alone = sl.boost_fit(X, y, trees=30, l2=1.0)
+        assert np.allclose(m.predict(X), alone.predict(X), atol=1e-9) and (m.splits == alone.splits).all()
+
+
+def test_races_stay_whole_across_batches():
+    rows = pd.DataFrame({"race_id": np.repeat([3, 5, 8, 9], [4, 1, 2500, 3])})
+    groups = list(per_race._whole_races(iter([rows.iloc[:2], rows.iloc[2:4], rows.iloc[4:900], rows.iloc[900:]])))
+    assert [[(g.race_id.iloc[0], len(g)) for g in group] for group in groups] == [[(3, 4), (5, 1)], [(8, 2500)], [(9, 3)]]
