@@ -39,6 +39,11 @@ def test_scan_reads_only_needed_columns(spark):
     assert laps_scan and all("sector1_ms" not in line and "compound" not in line for line in laps_scan)
 
 
+def test_laps_are_sorted_only_after_their_shuffle(spark):
+    plan = _plan(pace.newest_history_laps(Tables(spark, data_dir("sf0.001")).laps))
+    assert plan.count("Exchange ") == 1 and "Sort " not in plan.split("Exchange ")[1]
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     t = Tables(spark, data_dir("odd"))
     a = sorted(pace.wet_pace_factors(t.laps, t.results, t.schedule).collect())
