@@ -57,10 +57,16 @@ def _read_or_none(spark: SparkSession, path: str, schema) -> DataFrame | None:
         raise
 
 
+def _store_newest(rows: DataFrame, path: str) -> None:
+    (rows.hint("rebalance", PARTITION).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
+
+
 def merge_newest(changed: DataFrame, path: str, stage: str) -> DataFrame:
     """Merge changed laps into the newest-lap table at ``path``.
 
-    Returns every stored and changed version of the touched races' laps with
+    ``changed`` is a stored table with one row per lap, so the first merge has nothing to
+    compare and writes it as it is. Returns every stored and changed version of the touched races' laps with
     ``_newest`` marking the one version that counts per lap; older versions stay in
     the result so a group that lost all its laps to corrections still gets an update.
     """
@@ -69,16 +75,15 @@ def merge_newest(changed: DataFrame, path: str, stage: str) -> DataFrame:
     rows = changed.withColumn(PARTITION, F.pmod(F.xxhash64("race_id"), F.lit(BUCKETS)).cast("int")).select(*cols)
     # the stored table is read with the batch's types, partition column included
     existing = _read_or_none(spark, path, rows.schema)
-    if existing is not None:
-        touched = rows.select(PARTITION).distinct()
-        rows = rows.unionByName(existing.join(touched, PARTITION, "left_semi").select(*cols))
+    if existing is None:
+        _store_newest(rows, path)
+        return changed.select(*cols[:-1], F.lit(True).alias("_newest"))
+    touched = rows.select(PARTITION).distinct()
+    rows = rows.unionByName(existing.join(touched, PARTITION, "left_semi").select(*cols))
     newest_first = Window.partitionBy("lap_id").orderBy(F.col("recorded_at").desc())
     # stored before the overwrite, which replaces the files this plan reads
     versions = materialize(rows.withColumn("_newest", F.row_number().over(newest_first) == 1), path=stage)
-    (versions.where("_newest").drop("_newest").hint("rebalance", PARTITION).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
-    if existing is None:
-        return versions.drop(PARTITION)
+    _store_newest(versions.where("_newest").drop("_newest"), path)
     # races with a new version, or with one that no longer counts
     races = changed.select("race_id").union(versions.where("NOT _newest").select("race_id")).distinct()
     return versions.drop(PARTITION).join(races, "race_id", "left_semi")

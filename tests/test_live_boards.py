@@ -99,5 +99,14 @@ def test_newest_lap_table_has_few_folders_and_keeps_other_races(spark, tmp_path)
     assert stored.count() == 300 and stored.where("lap_time_ms = 80000").count() == 1
 
 
+def test_first_merge_stores_laps_without_a_second_copy(spark, tmp_path):
+    # made-up laps
+    rows = [_lap(i, i, "R", "1", 1, 90000, "SOFT", 1) for i in range(10)]
+    cols = ["lap_id", "recorded_at", *live.LAP_FIELDS]
+    versions = live.merge_newest(spark.createDataFrame(rows, LAPS).select(*cols), f"{tmp_path}/laps", f"{tmp_path}/stage")
+    assert not (tmp_path / "stage").exists()
+    assert versions.where("_newest").count() == 10 and spark.read.parquet(f"{tmp_path}/laps").count() == 10
+
+
 def test_large_backlog_comes_in_larger_batches():
     assert [stream_jobs.files_per_batch(n) for n in (1, 256, 1200)] == [64, 64, 300]
