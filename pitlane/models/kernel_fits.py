@@ -3,7 +3,8 @@
 For one group, ``f(x) = b + sum a_i K(x_i, x)`` with ``K(x, z) = exp(-gamma |x - z|^2)`` is sought that
 minimizes ``0.5 a'Ka + C sum max(0, |y - f(x)| - eps)``. A group's rows lie in blocks of about ``BLOCK_ROWS``
 on all executors. Each pass sums one Newton step over the blocks and solves it once for each group, so
-one group may be as large as all others together.
+one group may be as large as all others together. A group of a single block has nothing to add up: the
+task that holds it makes all its passes, and its sums, which are much larger than its rows, stay there.
 
 *Features.* Some rows of a group serve as pivots (pivoted Cholesky). The kernel between pivots and a row
 gives the row's features; what these miss of ``K(x, x)`` is its remainder. The first pivots come from one
@@ -34,7 +35,7 @@ DAMPING = 0.4  # curvature first lent to the straight parts of the loss; it grow
 C, GAMMA, EPS = 100.0, 0.1, 0.1
 
 SUMS = "sums binary, far binary"
-STATE = "done boolean, training_rows long, loss double, lower_bound double, mae double, state binary"
+STATE = "done boolean, alone boolean, training_rows long, loss double, lower_bound double, mae double, state binary"
 
 
 class NotConverged(RuntimeError):
@@ -63,11 +64,11 @@ def features_from(pivots: np.ndarray) -> np.ndarray:
     return np.linalg.inv(np.linalg.cholesky(kernel(pivots, pivots) + 1e-12 * np.eye(len(pivots)))).T
 
 
-def first_state(x: np.ndarray, y: np.ndarray) -> dict:
+def first_state(x: np.ndarray, y: np.ndarray, alone: bool = False) -> dict:
     pivots, middle = choose_pivots(x), np.median(y)
     theta = np.append(np.zeros(len(pivots)), middle)
     return {"pivots": pivots, "theta": theta, "before": theta, "value": np.inf, "drop": 0.0,
-            "width": max(2 * np.abs(y - middle).mean(), 1e-3), "damping": DAMPING, "rows": 0, "loss": np.inf, "mae": np.nan, "bound": 0.0, "done": False}
+            "width": max(2 * np.abs(y - middle).mean(), 1e-3), "damping": DAMPING, "rows": 0, "loss": np.inf, "mae": np.nan, "bound": 0.0, "done": False, "alone": alone}
 
 
 def add_pivots(state: dict, far: np.ndarray) -> dict:
@@ -144,9 +145,25 @@ def improve(state: dict, sums: np.ndarray, gap: float) -> dict:
     return new
 
 
+def next_state(state: dict, sums: np.ndarray, far: np.ndarray, gap: float) -> dict:
+    """The state after a pass with these sums and far rows over all of the group's blocks."""
+    state = improve(state, sums, gap)
+    return state if state["done"] or not len(far) else add_pivots(state, far[:, 1:])
+
+
+def fit_block(x: np.ndarray, y: np.ndarray, gap: float, passes: int) -> dict:
+    """All passes of a group whose rows are in one block."""
+    state = first_state(x, y, alone=True)
+    for _ in range(passes):
+        if state["done"]:
+            break
+        state = next_state(state, *block_sums(state, features_from(state["pivots"]), x, y), gap)
+    return state
+
+
 def _row(key: tuple, state: dict) -> pd.DataFrame:
-    return pd.DataFrame([(*key, state["done"], state["rows"], state["loss"], state["bound"], state["mae"], pickle.dumps(state))],
-                        columns=["group", "done", "training_rows", "loss", "lower_bound", "mae", "state"])
+    return pd.DataFrame([(*key, state["done"], state["alone"], state["rows"], state["loss"], state["bound"], state["mae"], pickle.dumps(state))],
+                        columns=["group", "done", "alone", "training_rows", "loss", "lower_bound", "mae", "state"])
 
 
 def _xy(block: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -174,13 +191,15 @@ def fit_groups(rows: DataFrame, group: str, features: list[str], label: str, gap
     scaled = [F.coalesce(F.try_divide(F.col(c) - F.col(f"mean_{c}"), F.col(f"deviation_{c}")), F.lit(0.0)) for c in features]
     blocks = materialize(
         known.withColumn("row", F.monotonically_increasing_id()).join(scales, "group")
-        .groupBy("group", F.expr("row % blocks").alias("block")).agg(F.flatten(F.collect_list(F.array(*scaled, F.col(label)))).alias("xy"))
+        .groupBy("group", F.expr("row % blocks").alias("block")).agg(F.flatten(F.collect_list(F.array(*scaled, F.col(label)))).alias("xy"),
+                                                                   F.first("blocks").alias("blocks"))
         .repartition(parallelism(spark), "group", "block").sortWithinPartitions("group"), "kernel-blocks")
 
     def start(batches):
         for batch in batches:
             for one in batch.itertuples(index=False):
-                yield _row((one.group,), first_state(*_xy(one.xy, width)))
+                xy = _xy(one.xy, width)
+                yield _row((one.group,), fit_block(*xy, gap, passes) if one.blocks == 1 else first_state(*xy))
 
     def sums(batches):
         last, state, total, far = None, None, 0.0, []
@@ -205,16 +224,17 @@ def fit_groups(rows: DataFrame, group: str, features: list[str], label: str, gap
         if parts.empty:  # this fit is done
             return states
         total, far = _added(parts)
-        state = improve(pickle.loads(states["state"].iloc[0]), total, gap)
-        return _row(key, state if state["done"] or not len(far) else add_pivots(state, far[:, 1:]))
+        return _row(key, next_state(pickle.loads(states["state"].iloc[0]), total, far, gap))
 
-    fits = materialize(blocks.where("block = 0").select("group", "xy").mapInPandas(start, f"group string, {STATE}"), "kernel-fits")
+    fits = materialize(blocks.where("block = 0").select("group", "blocks", "xy").mapInPandas(start, f"group string, {STATE}"), "kernel-fits")
     for _ in range(passes):
-        going = fits.where("NOT done").select("group", "state")
+        going = fits.where("NOT done AND NOT alone").select("group", "state")
         if going.isEmpty():
-            return fits.select(F.col("group").alias(group), "training_rows", "loss", "lower_bound", "mae")
+            break
         parts = (blocks.join(going, "group").mapInPandas(sums, f"group string, {SUMS}")
                  .withColumn("part", F.floor(F.spark_partition_id() / FAN_IN))
                  .groupBy("group", "part").applyInPandas(add, f"group string, {SUMS}"))
         fits = materialize(fits.groupBy("group").cogroup(parts.groupBy("group")).applyInPandas(step, f"group string, {STATE}"), "kernel-fits")
+    if fits.where("NOT done").isEmpty():
+        return fits.select(F.col("group").alias(group), "training_rows", "loss", "lower_bound", "mae")
     raise NotConverged(f"{fits.where('NOT done').count()} fits are not within {gap} of their lower bound after {passes} passes")

@@ -54,3 +54,11 @@ def test_no_rows_and_too_few_passes(spark):
     assert kernel_fits.fit_groups(table.limit(0), "g", ["a"], "y").count() == 0
     with pytest.raises(kernel_fits.NotConverged, match="1 fits"):
         kernel_fits.fit_groups(table, "g", ["a"], "y", passes=2)
+
+
+def test_small_groups_need_no_passes_over_the_table(spark, monkeypatch):
+    stored, store = [], kernel_fits.materialize
+    monkeypatch.setattr(kernel_fits, "materialize", lambda rows, name: stored.append(name) or store(rows, name))
+    table = spark.createDataFrame([(g, float(i), float(i % 3)) for g in "ab" for i in range(9)], "g string, a double, y double")
+    assert kernel_fits.fit_groups(table, "g", ["a"], "y").count() == 2
+    assert stored.count("kernel-fits") == 1
