@@ -169,8 +169,10 @@ def _pair_step(bi, bj, gi, gj, eta, C, eps):
     if hi <= lo:
         return 0.0
 
+    slope = gi - gj
+
     def phi(t):
-        return 0.5 * eta * t * t + (gi - gj) * t + eps * (abs(bi + t) + abs(bj - t))
+        return 0.5 * eta * t * t + slope * t + eps * (abs(bi + t) + abs(bj - t))
 
     cands = {lo, hi, 0.0}
     for t in (-bi, bj):
@@ -190,21 +192,23 @@ def svr_fit(X: np.ndarray, y: np.ndarray, C: float = 100.0, gamma: float = 0.1,
     """Minimize ``0.5 b'Kb - y'b + eps |b|_1`` subject to ``sum(b) = 0``, ``|b| <= C``."""
     n = len(y)
     K = rbf(X, X, gamma)
-    beta = np.zeros(n)
-    grad = -y.astype(float).copy()  # K beta - y
+    # steps look at single numbers, which plain lists hand out many times faster than arrays do
+    k, columns = K.tolist(), K.T.tolist()
+    beta, grad = [0.0] * n, (-y.astype(float)).tolist()  # grad: K beta - y
     for _ in range(sweeps):
         moved = False
         for i in range(n):
             for j in range(i + 1, n):
-                eta = K[i, i] + K[j, j] - 2 * K[i, j]
+                eta = k[i][i] + k[j][j] - 2 * k[i][j]
                 t = _pair_step(beta[i], beta[j], grad[i], grad[j], eta, C, eps)
                 if t != 0.0:
                     beta[i] += t
                     beta[j] -= t
-                    grad += t * (K[:, i] - K[:, j])
+                    grad = [g + t * (a - b) for g, a, b in zip(grad, columns[i], columns[j])]
                     moved = True
         if not moved:
             break
+    beta = np.array(beta)
     r = y - K @ beta
     free = (np.abs(beta) > 1e-9) & (np.abs(beta) < C - 1e-9)
     if free.any():
