@@ -17,16 +17,15 @@ from pitlane.streaming import live
 from pitlane.streaming.ingest import lap_stream, start_lap_ingest
 
 FILES_PER_BATCH = 64
-BACKLOG_BATCHES = 4
 
 
 def files_per_batch(files: int) -> int:
     """Files that a micro-batch takes from a backlog of ``files``.
 
     Each micro-batch rewrites the stored partitions that it touches, which can be all of them. So a
-    large backlog comes in larger batches, not in more, and the work grows with the laps alone.
+    backlog comes in one batch, however large, and no lap is compared and stored again for later ones.
     """
-    return max(FILES_PER_BATCH, -(-files // BACKLOG_BATCHES))
+    return max(FILES_PER_BATCH, files)
 
 
 def delivered_laps(spark: SparkSession, root: str) -> DataFrame:

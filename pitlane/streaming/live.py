@@ -62,27 +62,28 @@ def _store_newest(rows: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION).parquet(path))
 
 
-def merge_newest(changed: DataFrame, path: str, stage: str) -> DataFrame:
-    """Merge changed laps into the newest-lap table at ``path``.
+def merge_newest(batch: DataFrame, path: str, stage: str) -> DataFrame:
+    """Merge a batch's changed laps, one row each, into the newest-lap table at ``path``.
 
-    ``changed`` is a stored table with one row per lap, so the first merge has nothing to
-    compare and writes it as it is. Returns every stored and changed version of the touched races' laps with
+    The first merge has nothing to compare, so its laps go straight into the table. ``batch`` is
+    evaluated once. Returns every stored and changed version of the touched races' laps with
     ``_newest`` marking the one version that counts per lap; older versions stay in
     the result so a group that lost all its laps to corrections still gets an update.
     """
-    spark = changed.sparkSession
+    spark = batch.sparkSession
     cols = ["lap_id", "recorded_at", *LAP_FIELDS, PARTITION]
-    rows = changed.withColumn(PARTITION, F.pmod(F.xxhash64("race_id"), F.lit(BUCKETS)).cast("int")).select(*cols)
+    rows = batch.withColumn(PARTITION, F.pmod(F.xxhash64("race_id"), F.lit(BUCKETS)).cast("int")).select(*cols)
     # the stored table is read with the batch's types, partition column included
     existing = _read_or_none(spark, path, rows.schema)
     if existing is None:
         _store_newest(rows, path)
-        return changed.select(*cols[:-1], F.lit(True).alias("_newest"))
+        return spark.read.schema(rows.schema).parquet(path).select(*cols[:-1], F.lit(True).alias("_newest"))
+    rows = changed = materialize(rows, path=f"{stage}/changed")
     touched = rows.select(PARTITION).distinct()
     rows = rows.unionByName(existing.join(touched, PARTITION, "left_semi").select(*cols))
     newest_first = Window.partitionBy("lap_id").orderBy(F.col("recorded_at").desc())
     # stored before the overwrite, which replaces the files this plan reads
-    versions = materialize(rows.withColumn("_newest", F.row_number().over(newest_first) == 1), path=stage)
+    versions = materialize(rows.withColumn("_newest", F.row_number().over(newest_first) == 1), path=f"{stage}/versions")
     _store_newest(versions.where("_newest").drop("_newest"), path)
     # races with a new version, or with one that no longer counts
     races = changed.select("race_id").union(versions.where("NOT _newest").select("race_id")).distinct()
@@ -93,18 +94,16 @@ def board_stream(stream: DataFrame, folder: str, summarize: Callable[[DataFrame]
                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
     """Start a board: state and progress in ``folder/_checkpoint``, updates in ``folder/updates``.
 
-    The newest-lap table lives in ``folder/laps``; each micro-batch replaces its two
-    stage tables under ``folder/_stage``.
+    The newest-lap table lives in ``folder/laps``; each micro-batch after the first replaces
+    two stage tables under ``folder/_stage``.
 
     ``summarize`` turns the touched races' lap versions (with ``_newest``) into board rows.
     """
 
     def refresh(batch: DataFrame, batch_id: int) -> None:
-        # the batch's state update runs once, into files the merge then reads twice
-        changed = materialize(batch, path=f"{folder}/_stage/changed")
-        if changed.isEmpty():
+        versions = merge_newest(batch, f"{folder}/laps", f"{folder}/_stage")
+        if versions.isEmpty():
             return
-        versions = merge_newest(changed, f"{folder}/laps", f"{folder}/_stage/versions")
         (summarize(versions).withColumn("batch_id", F.lit(batch_id).cast("long"))
          .write.mode("append").parquet(f"{folder}/updates"))
 

@@ -109,4 +109,12 @@ def test_first_merge_stores_laps_without_a_second_copy(spark, tmp_path):
 
 
 def test_large_backlog_comes_in_larger_batches():
-    assert [stream_jobs.files_per_batch(n) for n in (1, 256, 1200)] == [64, 64, 300]
+    assert [stream_jobs.files_per_batch(n) for n in (1, 256, 1200)] == [64, 256, 1200]
+
+
+def test_board_stores_its_first_laps_once(spark, tmp_path):
+    # made-up laps
+    spark.createDataFrame(FIRST, LAPS).coalesce(1).write.parquet(f"{tmp_path}/deliveries")
+    live.board_stream(lap_stream(spark, f"{tmp_path}/deliveries"), f"{tmp_path}/board", live.summarize_sessions).awaitTermination()
+    assert not (tmp_path / "board" / "_stage").exists()
+    assert live.latest_board(spark.read.parquet(f"{tmp_path}/board/updates"), live.SESSION_KEYS).count() == 3
