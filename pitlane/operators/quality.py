@@ -11,9 +11,9 @@ from pitlane.functions.columns import key_text
 def lap_quality_report(laps: DataFrame, late_after_hours: float = 6.0) -> DataFrame:
     """Per (race_id, session_type): deliveries, repeats, corrections, missing values, late rows.
 
-    Rows equal in ``lap_id`` and ``recorded_at`` are copies of one version. They are counted
-    before the shuffle, and all figures come from the versions; only the first delivery of
-    each session needs a second, narrow scan.
+    Rows equal in ``lap_id`` and ``recorded_at`` are copies of one version. One sort by lap, which
+    can use the disk, tells the first row of each lap and version, so no task keeps a table of laps
+    in memory. Late rows are counted in a second, narrow scan.
     """
     session = ["race_id", "session_type"]
     flags = {
@@ -23,23 +23,21 @@ def lap_quality_report(laps: DataFrame, late_after_hours: float = 6.0) -> DataFr
         "inaccurate": ~F.col("is_accurate"),
         "null_compound": F.col("compound").isNull(),
     }
-    versions = (laps.select("lap_id", *session, "recorded_at", *[f.alias(name) for name, f in flags.items()])
-                .groupBy("lap_id", *session, "recorded_at")
-                .agg(F.count(F.lit(1)).alias("_copies"), *[F.max(name).alias(name) for name in flags]))
-    newest = F.max("recorded_at").over(Window.partitionBy("lap_id"))  # a lap has few versions
+    by_age = Window.partitionBy("lap_id", *session).orderBy("recorded_at")
+    rows = (laps.select("lap_id", *session, "recorded_at", *[f.alias(name) for name, f in flags.items()]).repartition("lap_id")
+            .withColumns({"_row": F.row_number().over(by_age), "_rank": F.rank().over(by_age), "_version": F.dense_rank().over(by_age)})
+            .withColumn("_newest", F.max("recorded_at").over(Window.partitionBy("lap_id"))))
+    first = F.col("_row") == F.col("_rank")  # of the copies of a version
+    newest = first & (F.col("recorded_at") == F.col("_newest"))
+    counts = rows.groupBy(*session).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("_row") == 1).alias("laps"), F.count_if(~first).alias("exact_repeats"),
+        F.count_if(first & (F.col("_version") == 2)).alias("corrected_laps"),
+        *[F.count_if(newest & F.col(name)).alias(name) for name in flags])
     first_seen = laps.groupBy(*session).agg(F.min("recorded_at").alias("_first"))
     limit = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(late_after_hours * 3600.0))
-    late = F.col("recorded_at") > F.col("_first") + limit
-    per_lap = (versions.withColumn("_newest", F.col("recorded_at") == newest).join(first_seen, session)
-               .groupBy("lap_id", *session)
-               .agg(F.sum("_copies").alias("_rows"), F.count(F.lit(1)).alias("_versions"),
-                    F.sum(F.when(late, F.col("_copies")).otherwise(0)).alias("_late"),
-                    *[F.max(F.col("_newest") & F.col(name)).alias(name) for name in flags]))
-    return (per_lap.groupBy(*session)
-            .agg(F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("laps"),
-                 F.sum(F.col("_rows") - F.col("_versions")).alias("exact_repeats"),
-                 F.count_if(F.col("_versions") > 1).alias("corrected_laps"),
-                 *[F.count_if(name).alias(name) for name in flags], F.sum("_late").alias("late_rows")))
+    late = (laps.select(*session, "recorded_at").join(first_seen, session).groupBy(*session)
+            .agg(F.count_if(F.col("recorded_at") > F.col("_first") + limit).alias("late_rows")))
+    return counts.join(late, session)
 
 
 def round_coverage(schedule: DataFrame, laps: DataFrame) -> DataFrame:

@@ -51,6 +51,15 @@ def test_quality_counts_are_never_null(spark):
         assert None not in row
 
 
+def test_quality_report_keeps_no_table_of_laps_in_memory(spark):
+    # made-up laps: one delivered twice and then corrected, one delivered once
+    laps = spark.createDataFrame([_lap(1, "R", 90000, 1), _lap(1, "R", 90000, 1), _lap(1, "R", None, 2), _lap(2, "R", 91000, 3)], LAPS)
+    report = quality.lap_quality_report(laps)
+    assert "Aggregate(keys=[lap_id" not in report._jdf.queryExecution().executedPlan().toString()
+    row = report.first()
+    assert (row["rows"], row["laps"], row["exact_repeats"], row["corrected_laps"], row["null_lap_time"]) == (4, 2, 1, 1, 1)
+
+
 def test_failing_key_check_fails_for_count_too(spark):
     keys = quality.duplicate_keys(spark.createDataFrame([(1,), (1,)], "k int"), "t", "k", ["k"])
     with pytest.raises(Exception, match="duplicate dimension key"):
