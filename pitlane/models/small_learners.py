@@ -165,26 +165,28 @@ class SVR:
 
 
 def _pair_step(bi, bj, gi, gj, eta, C, eps):
+    """The step ``t`` that lowers the loss most when ``bi`` grows by it and ``bj`` shrinks by it; 0 if none does."""
     lo, hi = max(-C - bi, bj - C), min(C - bi, bj + C)
     if hi <= lo:
         return 0.0
-
     slope = gi - gj
-
-    def phi(t):
-        return 0.5 * eta * t * t + slope * t + eps * (abs(bi + t) + abs(bj - t))
-
-    cands = {lo, hi, 0.0}
-    for t in (-bi, bj):
-        if lo <= t <= hi:
-            cands.add(t)
+    # the loss is convex, and its slope jumps by 2 eps where either coefficient changes sign
+    first, last = (-bi, bj) if -bi < bj else (bj, -bi)
     if eta > 1e-12:
-        for si in (-1.0, 1.0):
-            for sj in (-1.0, 1.0):
-                t = -(gi - gj + eps * si - eps * sj) / eta
-                cands.add(min(max(t, lo), hi))
-    best = min(cands, key=phi)
-    return best if phi(best) < phi(0.0) - 1e-12 else 0.0
+        t = (2 * eps - slope) / eta
+        if t >= first:
+            t = max(-slope / eta, first)
+            if t >= last:
+                t = max((-2 * eps - slope) / eta, last)
+    elif slope > 2 * eps:
+        t = lo
+    elif slope < -2 * eps:
+        t = hi
+    else:
+        t = first if slope > 0 else last if slope < 0 else min(max(0.0, first), last)
+    t = min(max(t, lo), hi)
+    gain = 0.5 * eta * t * t + slope * t + eps * (abs(bi + t) + abs(bj - t) - abs(bi) - abs(bj))
+    return t if gain < -1e-12 else 0.0
 
 
 def svr_fit(X: np.ndarray, y: np.ndarray, C: float = 100.0, gamma: float = 0.1, eps: float = 0.1,
