@@ -69,22 +69,25 @@ def _permutation(predict, X: np.ndarray, y: np.ndarray, repeats: int, rng: np.ra
     """Mean drop in R² per feature over ``repeats`` seeded shuffles of that feature's column.
 
     All shuffled copies are scored in one call, so a boosted model walks its trees once
-    per race instead of once per shuffle.
+    per race instead of once per shuffle. A feature with one value in the whole race is the
+    same after any shuffle, so its drop is 0 and no copy is scored for it.
     """
     if repeats <= 0:
         return None
     base = sl.r2_score(y, predict(X))
     if base is None:
         return None
-    copies = []
-    for f in range(X.shape[1]):
-        for _ in range(repeats):
-            Xp = X.copy()
-            Xp[:, f] = X[rng.permutation(len(X)), f]
-            copies.append(Xp)
-    scored = predict(np.vstack(copies)).reshape(len(copies), len(X))
-    drops = [base - sl.r2_score(y, p) for p in scored]
-    return [float(np.mean(drops[f * repeats:(f + 1) * repeats])) for f in range(X.shape[1])]
+    n, features = X.shape
+    orders = np.array([[rng.permutation(n) for _ in range(repeats)] for _ in range(features)])
+    varied = np.flatnonzero((X != X[0]).any(axis=0))
+    drops = np.zeros(features)
+    if len(varied):
+        copies = np.tile(X, (len(varied), repeats, 1, 1))
+        for i, f in enumerate(varied):
+            copies[i, :, :, f] = X[orders[f], f]
+        scored = predict(copies.reshape(-1, features)).reshape(len(varied), repeats, n)
+        drops[varied] = (base - (1 - ((y - scored) ** 2).mean(axis=-1) / np.var(y))).mean(axis=-1)
+    return drops.tolist()
 
 
 def _whole_races(batches: Iterator[pd.DataFrame]) -> Iterator[list[pd.DataFrame]]:
@@ -96,7 +99,7 @@ def _whole_races(batches: Iterator[pd.DataFrame]) -> Iterator[list[pd.DataFrame]
             cuts = [0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1), len(ids)]
             for start, end in zip(cuts, cuts[1:]):
                 if parts and end > start and parts[0]["race_id"].iloc[0] != ids[start]:
-                    yield pd.concat(parts)
+                    yield parts[0] if len(parts) == 1 else pd.concat(parts)
                     parts = []
                 if end > start:
                     parts.append(batch.iloc[start:end])
@@ -155,9 +158,9 @@ def fit_per_race(features: DataFrame, split: DataFrame, models: list[str], param
     cols = feature_cols or FEATURES
     rows = (features.select("race_id", "entry_id", "label_s", *cols)
             .join(split.select("entry_id", "is_test"), "entry_id", "inner")
-            # an explicit partition count keeps adaptive execution from merging the races
-            # into one Python task
-            .repartition(parallelism(features.sparkSession), "race_id").sortWithinPartitions("race_id", "entry_id"))
+            # an explicit partition count keeps adaptive execution from merging the races into few
+            # Python tasks; by race_id itself, Spark would leave out the step where rows lie so already
+            .repartition(parallelism(features.sparkSession), F.xxhash64("race_id")).sortWithinPartitions("race_id", "entry_id"))
     return rows.mapInPandas(_races_fn(models, params, repeats, seed, cols), OUT)
 
 

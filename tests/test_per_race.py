@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from pitlane.models import per_race
 from pitlane.models import small_learners as sl
@@ -93,3 +95,23 @@ def test_races_stay_whole_across_batches():
     rows = pd.DataFrame({"race_id": np.repeat([3, 5, 8, 9], [4, 1, 2500, 3])})
     groups = list(per_race._whole_races(iter([rows.iloc[:2], rows.iloc[2:4], rows.iloc[4:900], rows.iloc[900:]])))
     assert [[(g.race_id.iloc[0], len(g)) for g in group] for group in groups] == [[(3, 4), (5, 1)], [(8, 2500)], [(9, 3)]]
+
+
+def test_features_with_one_value_are_not_scored_again():
+    X, y, asked = np.array([[1.0, 5.0], [2.0, 5.0], [3.0, 5.0]]), np.array([1.0, 2.0, 3.0]), []
+
+    def predict(rows):
+        asked.append(len(rows))
+        return rows[:, 0]
+
+    drops = per_race._permutation(predict, X, y, 4, np.random.default_rng(1))
+    assert asked == [3, 4 * 3] and drops[0] > 0 and drops[1] == 0
+
+
+def test_races_are_spread_over_tasks_wherever_their_rows_lie(spark):
+    pdf = _entrants()
+    rows = spark.createDataFrame(pdf.drop(columns="is_test"))
+    dealt = rows.withColumn("n", F.count("*").over(Window.partitionBy("race_id")))
+    split = F.broadcast(spark.createDataFrame(pdf[["entry_id", "is_test"]]))
+    plan = per_race.fit_per_race(dealt, split, ["ridge"], repeats=0)._jdf.queryExecution().executedPlan().toString()
+    assert "REPARTITION_BY_NUM" in plan
