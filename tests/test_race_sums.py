@@ -7,7 +7,7 @@ import pytest
 from pitlane.operators import pace as pace_ops
 from pitlane.plans import sums_jobs
 from pitlane.plans.history import newest_laps
-from pitlane.plans.pace_jobs import read_season_table
+from pitlane.plans.pace_jobs import read_season_table, store_seasons
 from pitlane.sources import pace_files
 from pitlane.sources.tables import Tables
 from tests.conftest import data_dir
@@ -34,3 +34,12 @@ def test_sums_do_not_depend_on_the_runs_and_give_the_season_tables(spark, tmp_pa
             known = [v is not None for v in b]
             assert a[:3] == b[:3] and [v is not None for v in a] == known
             assert [v for v in a[3:] if v is not None] == pytest.approx([v for v in b[3:] if v is not None], rel=1e-12)
+
+
+def test_many_seasons_are_written_by_several_tasks(spark, tmp_path):
+    seasons = spark.range(60).selectExpr("concat('S', id) AS series", "2024 AS season")
+    table = seasons.selectExpr("*", "'AAA' AS driver", "80.5D AS clean_air_pace_s", "9L AS laps", "1 AS pace_rank")
+    stored = store_seasons(table, seasons, str(tmp_path / "pace"), pace_files.PACE)
+    assert _rows(stored) == _rows(table)
+    files = [f.name for f in (tmp_path / "pace").glob("series=*/season=*/*.parquet")]
+    assert len(files) == 60 and len({name.split("-")[1] for name in files}) > 1
