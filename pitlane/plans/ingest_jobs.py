incremental_pace_refresh: read the laps twice per refresh, not four times

Symptom: each refresh of the pace table scanned the laps four times and deduplicated the laps of changed seasons twice.
Evidence: over 5 million laps the four refreshes read 90.2 million rows and shuffled 338 MB, with 73 exchanges in the plans.
Fix: store the changed races (one row each) and the newest race laps of their seasons once per refresh; all later steps start from these.
Effect: at 1 GB of input CPU 1145 -> 901 s, shuffle 3.95 -> 2.59 GB, spill 0.00 -> 0.00 GB, read 8.54 -> 4.99 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 3310 -> 3291 s, shuffle 24.55 -> 16.23 GB, spill 0.00 -> 0.00 GB, read 51.26 -> 30.86 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 642 -> 676 MB; with hot keys, at 1 GB of input CPU 897 -> 1004 s, shuffle 4.54 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 8.83 -> 5.38 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitlane.operators import pace as pace_ops
+from pitlane.operators.laps import latest_laps, session_laps
 from pitlane.plans.pace_jobs import PACE_COLUMNS, read_season_table, write_season_partitions
-from pitlane.runtime import run_folder
+from pitlane.runtime import materialize, run_folder
 from pitlane.sources import lap_store, lap_versions, pace_files
 from pitlane.sources.tables import Tables
 
+# lap columns that clean-air pace reads
+PACE_LAPS = ["race_id", "session_type", "driver", "lap_time_ms", "pit_in_ms", "pit_out_ms", "is_accurate"]
+
 
 def ingest_laps(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Load the delivered lap files into the clean lap table and return it.
@@ -56,15 +60,19 @@ def refresh_pace(laps: DataFrame, schedule: DataFrame, store: str, upto: datetim
     delivered = laps if upto is None else laps.where(F.col("recorded_at") <= F.lit(upto))
     new = delivered if done is None else delivered.where(F.col("recorded_at") > F.lit(done))
     races = schedule.select("race_id", "series", "season")
-    touched = new.select("race_id").distinct().join(races, "race_id").select("series", "season").distinct()
+    # stored, as every step below starts from it: one row per race, in place of another scan of the laps
+    changed = materialize(new.groupBy("race_id").agg(F.max("recorded_at").alias("newest")), "changed-races")
+    touched = changed.join(races, "race_id").select("series", "season").distinct()
     touched_rows = touched.collect()  # one row per changed series season
     if touched_rows:
         season_races = races.join(touched, ["series", "season"], "left_semi").select("race_id")
         scope = delivered.join(season_races, "race_id", "left_semi")
+        # stored, as fastest laps and pace both read it
+        newest = materialize(session_laps(latest_laps(scope, PACE_LAPS), "R"), "season-laps")
         # a season left without clean laps gets a row without a driver, which replaces its old rows
-        fresh = touched.join(pace_ops.clean_air_pace(scope, schedule), ["series", "season"], "left")
+        fresh = touched.join(pace_ops.clean_air_pace(newest, schedule, deduplicated=True), ["series", "season"], "left")
         write_season_partitions(fresh.select(*PACE_COLUMNS), f"{store}/pace")
-    mark = delivered.agg(F.max("recorded_at").alias("upto")) if upto is None else \
+    mark = changed.agg(F.max("newest").alias("upto")) if upto is None else \
         spark.createDataFrame([(upto,)], "upto timestamp_ntz")
     mark.write.mode("append").parquet(progress_path)
     return touched_rows

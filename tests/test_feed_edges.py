@@ -7,6 +7,7 @@ import tempfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from pitlane.operators import quality, ranking, weather
 from pitlane.plans import ingest_jobs, stream_jobs
@@ -77,6 +78,22 @@ def test_season_without_clean_laps_leaves_the_stored_table(spark):
     assert stored() == 0
 
 
+def test_refresh_reads_the_laps_twice_and_remembers_all_of_them(spark):
+    schedule, store = spark.createDataFrame([RACE], SCHEDULE), tempfile.mkdtemp(prefix="refresh-reads-")
+    assert ingest_jobs.refresh_pace(spark.createDataFrame([], LAPS), schedule, store, None) == []
+    read = spark.sparkContext.accumulator(0)
+    seen = F.udf(lambda _: read.add(1) or True, "boolean").asNondeterministic()
+    laps = spark.createDataFrame([_lap(1, "R", 90000, 1), _lap(1, "R", 91000, 2), _lap(1, "R", 91000, 2),
+                                  _lap(2, "R", 92000, 3), _lap(3, "Q", 70000, 4), _lap(4, "R", 80000, 9, race=99)], LAPS)
+    assert len(ingest_jobs.refresh_pace(laps.where(seen("lap_id")), schedule, store, None)) == 1
+    assert read.value == 2 * 6  # once for the changed races, once for the laps of their seasons
+    stored = read_season_table(spark, f"{store}/pace", pace_files.PACE).where("driver IS NOT NULL").collect()
+    assert [(r.clean_air_pace_s, r.laps) for r in stored] == [(91.5, 2)]
+    # the newest delivery was of a race that is not in the schedule; it counts as seen as well
+    assert spark.read.parquet(f"{store}/_progress").agg(F.max("upto")).first() == laps.agg(F.max("recorded_at")).first()
+    assert ingest_jobs.refresh_pace(laps, schedule, store, None) == []
+
+
 def test_pace_from_a_stored_lap_table_matches_a_fresh_one(spark):
     root, store = data_dir("sf0.001"), tempfile.mkdtemp(prefix="lap-table-")
     ingest_jobs.ingest_laps(spark, root, store)
