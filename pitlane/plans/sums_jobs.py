driver_race_sums: shuffle only the laps of changed races

Symptom: each run scanned the laps up to five times, and shuffled every delivered lap with all its columns to refresh the sums of a few races.
Evidence: three runs over 5 million laps read 74.8 million rows, shuffled 686 MB and took 83.6 CPU seconds; one task used up to 185 MB.
Fix: find the few laps whose versions lie in several races first; all other laps can be picked by their race before the shuffle. Columns that no sum uses stay behind, and the first run deduplicates the laps directly.
Effect: at 1 GB of input CPU 1397 -> 1222 s, shuffle 8.04 -> 4.37 GB, spill 0.00 -> 0.00 GB, read 7.21 -> 5.09 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 543 -> 403 MB; at 6 GB of input CPU 6806 -> 5208 s, shuffle 50.09 -> 28.10 GB, spill 0.00 -> 0.00 GB, read 45.05 -> 31.88 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 948 -> 678 MB; with hot keys, at 1 GB of input CPU 1674 -> 1169 s, shuffle 8.34 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 7.71 -> 5.57 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 543 -> 403 MB.

@@ -22,6 +22,10 @@ from pitlane.sources.tables import Tables, for_races
 SUMS = ["clean_laps", "clean_ms", "wet_laps", "wet_ms", "dry_laps", "dry_ms", "wet_dnfs"]
 STORED = "race_id long, driver string, entered boolean, " + ", ".join(f"{c} long" for c in SUMS) + ", run int"
 
+# lap columns that the sums are made from
+LAP_COLUMNS = ["lap_id", "race_id", "session_type", "driver", "driver_number", "lap_time_ms", "pit_in_ms", "pit_out_ms",
+               "is_accurate", "compound"]
+
 
 def race_sums(newest: DataFrame, results: DataFrame) -> DataFrame:
     """Per race and driver: clean, wet and dry quick laps with their times, and wet retirements; 0 where there are none.
@@ -56,6 +60,14 @@ def season_wet_factors(sums: DataFrame, schedule: DataFrame) -> DataFrame:
     return pace_ops.wet_factors(pace_ops.with_season(named, schedule), pace_ops.SEASON)
 
 
+def moved_laps(laps: DataFrame) -> DataFrame:
+    """Laps whose versions are not all in one race, with the time of their newest delivery."""
+    versions = laps.groupBy("lap_id").agg(
+        F.min("race_id").alias("first"), F.max("race_id").alias("last"), F.bool_or(F.col("race_id").isNull()).alias("lost"),
+        F.max("recorded_at").alias("newest"))
+    return versions.where("first < last OR lost").select("lap_id", "newest")
+
+
 def refresh_sums(t: Tables, store: str, until: datetime | None) -> None:
     """Bring the sums, and the tables of their seasons, up to the laps delivered by ``until`` (all without it)."""
     spark = t.spark
@@ -64,15 +76,19 @@ def refresh_sums(t: Tables, store: str, until: datetime | None) -> None:
     since = spark.read.schema("run int, until timestamp_ntz").parquet(f"{store}/runs").agg(F.max("until")).first()[0]
     last = spark.read.schema(STORED).parquet(f"{store}/races").agg(F.max("run")).first()[0]
     run = 0 if last is None else last + 1
-    laps = t.laps if until is None else t.laps.where(F.col("recorded_at") <= F.lit(until))
-    races = t.schedule
+    laps = (t.laps if until is None else t.laps.where(F.col("recorded_at") <= F.lit(until))).where("lap_id IS NOT NULL")
+    races, touched, delivered = t.schedule, laps, laps
     if since is not None:
+        moved = materialize(moved_laps(laps), "moved-laps")
         # a new version of a lap also touches the race that an older one was in
-        new = laps.where(F.col("recorded_at") > F.lit(since)).select("lap_id").distinct()
-        races = for_races(t.schedule, laps.join(new, "lap_id", "left_semi").select("race_id").distinct())
+        new = laps.join(moved, "lap_id", "left").where(F.coalesce("newest", "recorded_at") > F.lit(since))
+        delivered = materialize(new.groupBy("race_id").agg(F.max("recorded_at").alias("recorded_at")), "delivered-races")
+        races = for_races(t.schedule, delivered)
     races = materialize(races.select("race_id", *pace_ops.SEASON), "changed-races")
-    seen = for_races(laps, races).select("lap_id").distinct()
-    newest = for_races(pace_ops.newest_history_laps(laps.join(seen, "lap_id", "left_semi")), races)
+    if since is not None:
+        # the newest version of a lap that has moved may be in a race that has not changed
+        touched = laps.where(F.col("race_id").isin(races.select("race_id")) | F.col("lap_id").isin(moved.select("lap_id")))
+    newest = for_races(pace_ops.newest_history_laps(touched), races).select(*LAP_COLUMNS)
     sums = race_sums(materialize(newest, "changed-laps"), for_races(t.results, races))
     # a race without rows gets one without a driver, which replaces its older ones
     races.select("race_id").join(sums, "race_id", "left").withColumn("run", F.lit(run)).select(
@@ -81,7 +97,7 @@ def refresh_sums(t: Tables, store: str, until: datetime | None) -> None:
     current = for_races(read_sums(spark, store), seasons)
     store_seasons(season_pace(current, seasons), seasons, f"{store}/pace", pace_files.PACE)
     store_seasons(season_wet_factors(current, seasons), seasons, f"{store}/wet_pace", pace_files.WET)
-    done = until or t.laps.agg(F.max("recorded_at")).first()[0]
+    done = until or delivered.agg(F.max("recorded_at")).first()[0] or since
     spark.createDataFrame([(run, done)], "run int, until timestamp_ntz").coalesce(1).write.mode("append").parquet(f"{store}/runs")
 
 
